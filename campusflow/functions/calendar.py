@@ -119,7 +119,7 @@ def add_years(d, years: int) -> Column:
 def parse_date(text, formats: tuple[str, ...] = ("yyyy-MM-dd",)) -> Column:
     """First format that parses the trimmed text into a real calendar day, else NULL."""
     t = F.trim(_col(text))
-    return F.coalesce(*[F.try_to_date(t, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(t, f) for f in formats])
 
 
 def parse_test_date(text) -> Column:
@@ -132,8 +132,8 @@ def parse_test_date(text) -> Column:
     us_long = t.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$")
     iso = t.rlike(r"^\d{4}-\d{2}-\d{2}$")
     us_short = t.rlike(r"^\d{2}/\d{2}/\d{2}$")
-    return (F.when(us_long, F.try_to_date(t, F.lit("M/d/yyyy")))
-            .when(iso, F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return (F.when(us_long, F.try_to_date(t, "M/d/yyyy"))
+            .when(iso, F.try_to_date(t, "yyyy-MM-dd"))
             .when(us_short, F.try_to_date(
                 F.concat(F.substring(t, 1, 6), F.lit("20"), F.substring(t, 7, 2)),
-                F.lit("MM/dd/yyyy"))))
+                "MM/dd/yyyy")))
