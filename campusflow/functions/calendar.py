@@ -128,7 +128,7 @@ def parse_test_date(text) -> Column:
     Each form is recognised by its shape first, so a two-digit year never
     reads as year 0019 and a malformed day never rolls into the next month.
     """
-    t = F.trim(_col(text))
+    t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
     us_long = t.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$")
     iso = t.rlike(r"^\d{4}-\d{2}-\d{2}$")
     us_short = t.rlike(r"^\d{2}/\d{2}/\d{2}$")
