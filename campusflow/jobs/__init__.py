@@ -6,6 +6,6 @@ states the same result in plain SQL over tables registered under their own
 names; the tests run it in DuckDB and compare.
 """
 
-from campusflow.jobs import attendance, discipline, gradebook, growth, transfers
+from campusflow.jobs import alumni, attendance, discipline, gradebook, growth, transfers
 
-ALL_JOB_MODULES = (attendance, discipline, gradebook, growth, transfers)
+ALL_JOB_MODULES = (alumni, attendance, discipline, gradebook, growth, transfers)
