@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.functions import calendar as cal
 from campusflow.plans import attendance as plan
+from campusflow.sources import sinks
 from campusflow.sources.tables import TableSource
+from campusflow.streaming.refresh import refresh_on_arrival
 
 
 def _days(t: TableSource, yearid=None) -> DataFrame:
@@ -121,6 +125,48 @@ def average_daily_membership(spark: SparkSession, root: str) -> DataFrame:
     return plan.average_daily_membership(t.table("membership"), t.table("schools"))
 
 
+def attendance_report_bundle(spark: SparkSession, root: str, yearid: int | None = None,
+                             path: str | None = None) -> DataFrame:
+    """The nightly attendance job: publish one year's report tables as one named bundle.
+
+    Student days are written first and every other table is built from the
+    written copy, so the membership join runs once.  The manifest is
+    written last; a rerun publishes a new version that replaces the bundle
+    whole for readers.  Returns the manifest: table name and row count.
+    """
+    t = TableSource(spark, root)
+    y = _latest_year(t) if yearid is None else F.lit(int(yearid))
+    writer = sinks.BundleWriter(spark, path or sinks.output_root(spark, "attendance_bundle"))
+    days = writer.write("student_days", _days(t, y))
+    daily = plan.daily_attendance(days)
+    terms = t.table("terms")
+    for grain in ("school", "grade", "home_room"):
+        at_grain = writer.write(f"daily_{grain}", plan.daily_at_grain(daily, grain))
+        calendar = plan.attendance_calendar(at_grain, terms, plan.GRAIN_KEYS[grain])
+        if grain == "school":
+            calendar = writer.write("calendar", calendar)
+        writer.write(f"weekly_{grain}", plan.weekly_ada(calendar, plan.GRAIN_KEYS[grain]))
+    writer.write("student_ada", plan.student_ada(days, t.table("students")))
+    return writer.publish()
+
+
+def refresh_year_on_arrival(spark: SparkSession, root: str, landing: str | None = None,
+                            store: str | None = None, checkpoint: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Daily school attendance kept current from attendance marks read as a stream.
+
+    ``landing`` defaults to the landed attendance table, given as a file
+    pattern so that a single landed file and a folder of files both work;
+    the roster tables are read as static tables.  Returns the stored daily
+    rows.
+    """
+    t = TableSource(spark, root)
+    store = store or sinks.output_root(spark, "attendance_refresh", root)
+    checkpoint = checkpoint or os.path.join(store, "_stream")
+    landing = landing or os.path.join(root, "{attendance.parquet}")
+    return refresh_on_arrival(spark, landing, t.table, store, checkpoint, max_files_per_trigger)
+
+
 # Reference SQL (DuckDB dialect) for each job above, with its default parameters.
 STUDENT_DAYS_SQL = r"""
 WITH m AS (
@@ -349,3 +395,8 @@ WITH d AS (
 )
 SELECT schoolid, yearid, CAST(round_even(avg(n), 0) AS BIGINT) AS adm FROM d GROUP BY schoolid, yearid
 """
+
+REFRESH_YEAR_ON_ARRIVAL_SQL = f"""
+SELECT schoolid, yearid, calendardate, enrolled, present, absent
+FROM ({DAILY_ATTENDANCE_SQL}) WHERE grain = 'school'
+"""

@@ -6,6 +6,7 @@ Writes replace their target instead of appending, so a job can be rerun
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import time
@@ -20,14 +21,18 @@ from campusflow.session import checkpoint_dir
 OUTPUT_DIR_CONF = "spark.campusflow.output.dir"
 
 
-def output_root(spark: SparkSession, name: str) -> str:
+def output_root(spark: SparkSession, name: str, source: str | None = None) -> str:
     """Folder for a job's written output.
 
     ``spark.campusflow.output.dir`` names shared storage for job outputs;
     when it is unset the job writes below the session's checkpoint folder,
-    which a cluster sets to shared storage as well.
+    which a cluster sets to shared storage as well.  Jobs that keep state
+    between runs pass their ``source`` (the input folder), so that runs
+    over different inputs never share a store.
     """
     base = spark.conf.get(OUTPUT_DIR_CONF, None) or os.path.join(checkpoint_dir(spark), "outputs")
+    if source is not None:
+        name = f"{name}-{hashlib.sha1(source.encode('utf-8')).hexdigest()[:12]}"
     return os.path.join(base, name)
 
 
@@ -75,25 +80,50 @@ def write_counted(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     return int(obs.get["rows"])
 
 
+class BundleWriter:
+    """Writes the tables of one bundle version, then publishes its manifest.
+
+    Each table is written to a fresh version folder and can be read back at
+    once, so later tables of the bundle are built from the written ones
+    rather than recomputed from the sources.  ``publish`` writes the
+    manifest last: readers take the newest manifest, so they see either the
+    previous bundle or the new one whole, never a mix, and never a bundle
+    without its manifest.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self.version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        self.counts: dict[str, int] = {}
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write one table of the bundle; return it read back from storage."""
+        target = os.path.join(self.path, self.version, name)
+        self.counts[name] = write_counted(df, target)
+        return self.spark.read.parquet(target)
+
+    def publish(self) -> DataFrame:
+        """Write the manifest; return its rows (table name and row count)."""
+        manifest = json.dumps({"version": self.version, "tables": self.counts})
+        fs, final = _hadoop_path(self.spark, os.path.join(self.path, MANIFESTS, f"{self.version}.json"))
+        _, tmp = _hadoop_path(self.spark, os.path.join(self.path, MANIFESTS, f".{self.version}.json.tmp"))
+        out = fs.create(tmp, True)
+        out.write(bytearray(manifest.encode("utf-8")))
+        out.close()
+        fs.rename(tmp, final)
+        return self.spark.createDataFrame(list(self.counts.items()), "table_name string, rows bigint")
+
+
 def publish_bundle(spark: SparkSession, tables: dict[str, DataFrame], path: str) -> DataFrame:
     """Write a named set of tables as one versioned bundle; its manifest is written last.
 
-    Each run writes a fresh version folder, then a manifest naming it.
-    Readers take the newest manifest, so they see either the previous bundle
-    or the new one whole, never a mix, and never a bundle without its
-    manifest.  Row counts are measured while writing.  Returns the manifest
-    rows (table name and row count).
+    Returns the manifest rows (table name and row count).
     """
-    version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    counts = {name: write_counted(df, os.path.join(path, version, name)) for name, df in tables.items()}
-    manifest = json.dumps({"version": version, "tables": counts})
-    fs, final = _hadoop_path(spark, os.path.join(path, MANIFESTS, f"{version}.json"))
-    _, tmp = _hadoop_path(spark, os.path.join(path, MANIFESTS, f".{version}.json.tmp"))
-    out = fs.create(tmp, True)
-    out.write(bytearray(manifest.encode("utf-8")))
-    out.close()
-    fs.rename(tmp, final)
-    return spark.createDataFrame([(k, v) for k, v in counts.items()], "table_name string, rows bigint")
+    writer = BundleWriter(spark, path)
+    for name, df in tables.items():
+        writer.write(name, df)
+    return writer.publish()
 
 
 def latest_manifest(spark: SparkSession, path: str) -> dict:
