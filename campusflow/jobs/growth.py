@@ -46,6 +46,30 @@ def growth_pairs(spark: SparkSession, root: str) -> DataFrame:
     return plan.growth_pairs(plan.clean_test_events(_results(spark, root)))
 
 
+def _scored(spark: SparkSession, root: str, norms: DataFrame | None) -> DataFrame:
+    pairs = plan.growth_pairs(plan.clean_test_events(_results(spark, root)))
+    return plan.score_growth(pairs, plan.growth_norms(pairs) if norms is None else norms)
+
+
+def growth_summary(spark: SparkSession, root: str, norms: DataFrame | None = None,
+                   school_norms: DataFrame | None = None) -> DataFrame:
+    """Growth shares, medians and percentiles per end year, school, grade, cohort, subject and window.
+
+    Without published norms, norms are derived from the network's own
+    growth pairs (see ``plans.growth.growth_norms``).
+    """
+    return plan.growth_summary(_scored(spark, root, norms), school_norms)
+
+
+def growth_trend(spark: SparkSession, root: str, metric: str = "pct_typical", by: str = "grade",
+                 subject: str | None = None, window: str | None = None, schools: list[str] | None = None,
+                 campus_pattern: str | None = None, grades: tuple[int, int] | None = None,
+                 min_n: int = 35, norms: DataFrame | None = None) -> DataFrame:
+    """One growth metric over years by grade or cohort, per campus, for groups of at least ``min_n``."""
+    summary = plan.growth_summary(_scored(spark, root, norms))
+    return plan.growth_trend(summary, metric, by, subject, window, schools, campus_pattern, grades, min_n)
+
+
 def testing_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Tests in the latest term over current enrollment, per school, grade and subject."""
     t = TableSource(spark, root)

@@ -13,11 +13,11 @@ counts (see ``operators.aggregates.exact_median``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusflow.functions import calendar as cal
-from campusflow.functions import text
+from campusflow.functions import stats, text
 from campusflow.operators.aggregates import exact_median
 from campusflow.operators.joins import bounded_broadcast
 
@@ -179,3 +179,142 @@ def export_term_counts(filed: DataFrame) -> DataFrame:
     """Rows and distinct students per term of an export (NULL term counted on its own)."""
     return (filed.groupBy(F.col("term").alias("termname"))
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("studentid").alias("students")))
+
+
+# Growth against norms -------------------------------------------------------------------------
+
+NORM_BAND = 10  # width of the start-score bands that norms are keyed by
+ACCELERATED_Z = 0.6744897501960817  # accelerated growth: typical growth plus this many spreads (75th percentile)
+SUMMARY_KEYS = ["end_year", "end_schoolname", "end_grade", "cohort", "measurementscale", "window"]
+
+
+def _window_offset(window) -> F.Column:
+    return text.recode(window, {name: offset for name, _, _, offset in GROWTH_WINDOWS})
+
+
+def growth_norms(pairs: DataFrame, band: int = NORM_BAND) -> DataFrame:
+    """Norms derived from the pairs themselves, for use until published norms are supplied.
+
+    Keyed by subject, start grade, window and start-score band: typical
+    growth is the mean growth, ``sd`` its sample spread and the accelerated
+    target typical growth plus ``ACCELERATED_Z`` spreads.  Published norms
+    with the same columns can be passed to ``score_growth`` instead.
+    """
+    return (pairs.withColumn("start_band", (F.floor(F.col("start_score") / band) * band).cast("int"))
+            .groupBy("measurementscale", "start_grade", "window", "start_band")
+            .agg(F.count(F.lit(1)).alias("norm_n"), F.avg("growth").alias("typical"),
+                 F.stddev_samp("growth").alias("sd"))
+            .withColumn("accelerated", F.col("typical") + ACCELERATED_Z * F.col("sd")))
+
+
+def score_growth(pairs: DataFrame, norms: DataFrame, band: int = NORM_BAND) -> DataFrame:
+    """Pairs with their norm, typical, accelerated and negative flags, growth index and percentile.
+
+    The index is ``(growth - typical) / sd`` and the percentile
+    ``100 x Phi(index)``.  A pair without a norm (or with no spread) gets
+    NULL flags, index and percentile.  The norms are a small dimension
+    (subjects x grades x windows x bands), joined with a size-checked
+    broadcast.
+    """
+    n = bounded_broadcast(norms.select("measurementscale", "start_grade", "window", "start_band",
+                                       "typical", "sd", "accelerated"))
+    index = F.try_divide(F.col("growth") - F.col("typical"), F.nullif(F.col("sd"), F.lit(0.0)))
+    offset = _window_offset("window")
+    return (pairs.withColumn("start_band", (F.floor(F.col("start_score") / band) * band).cast("int"))
+            .join(n, ["measurementscale", "start_grade", "window", "start_band"], "left")
+            .withColumn("end_year", (F.col("start_year") + offset + 1).cast("int"))
+            .withColumn("cohort", (F.col("end_year") + 12 - F.col("end_grade")).cast("int"))
+            .withColumn("met_typical", F.when(F.col("typical").isNotNull(), F.col("growth") >= F.col("typical")))
+            .withColumn("met_accelerated",
+                        F.when(F.col("accelerated").isNotNull(), F.col("growth") >= F.col("accelerated")))
+            .withColumn("growth_index", index)
+            .withColumn("growth_percentile", 100.0 * stats.normal_cdf(index)))
+
+
+def _share(flag: F.Column) -> F.Column:
+    return F.avg(flag.cast("double"))
+
+
+def growth_summary(scored: DataFrame, school_norms: DataFrame | None = None) -> DataFrame:
+    """Per end year, school, grade, cohort, subject and window: growth shares, medians and percentiles.
+
+    ``end_year`` is the calendar year in which the end term's school year
+    ends.  Shares are over the pairs that have a norm.  The cohort growth
+    percentile compares the group's mean growth with school-level norms
+    (mean and spread of group mean growth per subject, end grade and window),
+    derived from all groups when none are given.  Medians are exact, from
+    value counts.
+    """
+    k = SUMMARY_KEYS
+    base = (scored.groupBy(*k)
+            .agg(F.count(F.lit(1)).alias("students"),
+                 _share(F.col("met_typical")).alias("pct_typical"),
+                 _share(F.col("met_accelerated")).alias("pct_accelerated"),
+                 _share(F.col("negative")).alias("pct_negative"),
+                 _share(F.col("growth_percentile") >= 50).alias("pct_ge50"),
+                 _share(F.col("growth_percentile") >= 75).alias("pct_ge75"),
+                 F.avg("end_score").alias("mean_end_score"),
+                 F.avg("growth").alias("mean_growth"),
+                 F.avg("growth_percentile").alias("mean_growth_percentile")))
+    metrics = {"median_end_score": "end_score", "median_growth": "growth",
+               "median_growth_index": "growth_index", "median_growth_percentile": "growth_percentile"}
+    long = scored.select(*k, F.inline(F.array(*[
+        F.struct(F.lit(name).alias("metric"), F.col(col).cast("double").alias("value"))
+        for name, col in metrics.items()])))
+    med = (exact_median(long, k + ["metric"], "value", "m")
+           .groupBy(*k).agg(*[F.max(F.when(F.col("metric") == name, F.col("m"))).alias(name) for name in metrics]))
+    out = base.join(med, k, "left")
+    if school_norms is None:
+        school_norms = (out.groupBy("measurementscale", "end_grade", "window")
+                        .agg(F.avg("mean_growth").alias("school_typical"),
+                             F.stddev_samp("mean_growth").alias("school_sd")))
+    sn = bounded_broadcast(school_norms)
+    cohort_index = F.try_divide(F.col("mean_growth") - F.col("school_typical"), F.nullif(F.col("school_sd"), F.lit(0.0)))
+    return (out.join(sn, ["measurementscale", "end_grade", "window"], "left")
+            .withColumn("cohort_growth_percentile", 100.0 * stats.normal_cdf(cohort_index))
+            .select(*k, "students", "pct_typical", "pct_accelerated", "pct_negative", "pct_ge50", "pct_ge75",
+                    "mean_end_score", "median_end_score", "mean_growth", "median_growth", "median_growth_index",
+                    "median_growth_percentile", "mean_growth_percentile", "cohort_growth_percentile"))
+
+
+TREND_METRICS = ["pct_typical", "pct_accelerated", "pct_negative", "pct_ge50", "pct_ge75", "mean_end_score",
+                 "median_end_score", "median_growth", "median_growth_percentile", "mean_growth_percentile",
+                 "cohort_growth_percentile"]
+
+
+def growth_trend(summary: DataFrame, metric: str = "pct_typical", by: str = "grade",
+                 subject: str | None = None, window: str | None = None, schools: list[str] | None = None,
+                 campus_pattern: str | None = None, grades: tuple[int, int] | None = None,
+                 min_n: int = 35) -> DataFrame:
+    """One metric over end years, per campus and grade or cohort, for groups of at least ``min_n`` students.
+
+    The campus is the part of the school name matching ``campus_pattern``
+    (the whole trimmed name without one).  By cohort, each cohort also
+    carries its current grade: the highest end grade it reached.
+    """
+    if metric not in TREND_METRICS:
+        raise ValueError(f"unknown growth metric {metric!r}")
+    s = summary.withColumn("campus", F.regexp_extract("end_schoolname", campus_pattern, 0)
+                           if campus_pattern else F.trim("end_schoolname"))
+    if subject is not None:
+        s = s.where(F.col("measurementscale") == subject)
+    if window is not None:
+        s = s.where(F.col("window") == window)
+    if schools is not None:
+        s = s.where(F.coalesce(F.col("campus").isin(list(schools)), F.lit(False)))
+    if grades is not None:
+        s = s.where(F.col("end_grade").between(grades[0], grades[1]))
+    group = "end_grade" if by == "grade" else "cohort"
+    agg = (s.groupBy("campus", "measurementscale", "window", group, "end_year")
+           .agg(F.sum("students").alias("students"),
+                (F.sum(F.col(metric) * F.col("students")) / F.sum(F.when(F.col(metric).isNotNull(), F.col("students"))))
+                .alias("value")))
+    if by != "grade":
+        agg = agg.withColumn("current_grade", F.max(F.col("end_year") + 12 - F.col("cohort")).over(
+            Window.partitionBy("campus", "measurementscale", "window", "cohort")))
+    else:
+        agg = agg.withColumn("current_grade", F.lit(None).cast("int"))
+    return (agg.where(F.col("students") >= min_n)
+            .select("campus", "measurementscale", "window", F.lit(by).alias("by"),
+                    F.col(group).cast("int").alias("group_value"), "end_year", F.lit(metric).alias("metric"),
+                    "value", "students", F.col("current_grade").cast("int").alias("current_grade")))
