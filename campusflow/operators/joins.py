@@ -68,7 +68,11 @@ def assign_period(df: DataFrame, date_col: str, periods: DataFrame, label: str,
 
 
 def compare_to_scalar(df: DataFrame, col: str, other: DataFrame, agg: Column, op: str) -> DataFrame:
-    """Keep rows whose ``col`` compares (``op``) with one aggregate of another table."""
+    """Keep rows whose ``col`` compares (``op``) with one aggregate of another table.
+
+    The aggregate is a scalar subquery, so it is planned with the query and
+    never passes through the driver.
+    """
     value = other.select(agg).scalar()
     c = F.col(col)
     ops = {"==": c == value, "!=": c != value, "<": c < value, "<=": c <= value,
