@@ -117,7 +117,7 @@ def to_long(df: DataFrame, ids: list[str], values: list[str] | None = None, key:
     """
     values = values or [c for c in df.columns if c not in ids]
     cast = df.select(*[F.col(f"`{c}`") for c in ids], *[F.col(f"`{c}`").cast(value_type).alias(c) for c in values])
-    out = cast.unpivot([F.col(f"`{c}`") for c in ids], values, key, value)
+    out = cast.unpivot([F.col(f"`{c}`") for c in ids], [F.col(f"`{c}`") for c in values], key, value)
     return out.where(F.col(value).isNotNull()) if drop_nulls else out
 
 

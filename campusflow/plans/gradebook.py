@@ -127,3 +127,18 @@ def course_attributes(sections: DataFrame) -> DataFrame:
                     F.when(has_digit, F.regexp_extract(c, "^([^0-9]*)", 1)).otherwise(F.upper(c)).alias("school"),
                     F.regexp_substr(c, F.lit("[0-9]")).cast("int").alias("grade"),
                     F.when(has_digit, F.nullif(subject, F.lit(""))).alias("subject")))
+
+
+def final_grades(grades: DataFrame, enrollments: DataFrame, students: DataFrame) -> DataFrame:
+    """Final stored grades left-joined to section enrollments and to students.
+
+    ``grades``: ``sectionid, studentid, finalgradename, grade, percent``;
+    ``enrollments``: ``sectionid, studentid, schoolid, dateenrolled, dateleft, termid, section_number,
+    course_number``; ``students``: the roster (``id, student_number, lastfirst, grade_level, home_room``).
+    """
+    stu = students.select(F.col("id").alias("studentid"), "student_number", "lastfirst", "grade_level", "home_room")
+    return (grades.select("sectionid", "studentid", "finalgradename", "grade", "percent")
+            .join(enrollments, ["sectionid", "studentid"], "left")
+            .join(stu, "studentid", "left")
+            .select("studentid", "lastfirst", "grade_level", "home_room", "schoolid", "dateenrolled", "dateleft",
+                    "termid", "section_number", "course_number", "finalgradename", "grade", "percent"))
