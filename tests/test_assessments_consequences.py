@@ -1,0 +1,147 @@
+"""Curriculum assessments, the older behaviour system and final grades on small made-up rows built here."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import pytest
+
+from campusflow.plans import assessments as asm
+from campusflow.plans import consequences as con
+from campusflow.plans import gradebook as gb
+from conftest import rows
+
+D, T = dt.date, dt.datetime
+
+
+@pytest.fixture(scope="module")
+def tests_world(spark):
+    assessments = spark.createDataFrame([
+        (1, "SY17-18 Eureka G5 M1 Topic A Quiz"),
+        (2, "SY17-18 Eureka G5 M1 EOM OER (Paper Administration)"),
+        (3, "Wheatley-17-18-G5-MM Checkpoint 2"),
+        (4, "Science unit test"),
+        (5, "SY17-18 Eureka G5 M1 EOM OER")], "assessment_id long, title string")
+    responses = spark.createDataFrame([
+        (100, 1, D(2017, 9, 10), 70.0), (101, 1, D(2017, 9, 11), 50.0), (102, 1, D(2017, 9, 12), 61.0),
+        (100, 2, D(2017, 10, 1), 80.0), (100, 4, D(2017, 10, 1), 90.0), (100, 3, D(2016, 10, 1), 90.0),
+        (101, 5, D(2017, 10, 2), 40.0)],
+        "student_id long, assessment_id long, date_taken date, percent_correct double")
+    roster = spark.createDataFrame([(100, "9001"), (101, "9002"), (102, "x")], "student_id long, local_student_id string")
+    students = spark.createDataFrame([(9001, "Ray, Ana", 5, 1001, "R1"), (9002, "Lin, Bo", 5, 1001, "R1")],
+                                     "student_number long, lastfirst string, grade_level int, schoolid long, home_room string")
+    schools = spark.createDataFrame([(1001, "NS")], "schoolid long, schoolabbreviation string")
+    return assessments, responses, roster, students, schools
+
+
+def test_titles_classified(tests_world):
+    assessments = tests_world[0]
+    got = {r.assessment_id: (r.curriculum, r.type, r.eom_type, r.module, r.type_number)
+           for r in asm.classify_titles(assessments).collect()}
+    assert got[1] == ("Eureka", "TA", None, "M1", "A Quiz")
+    assert got[2] == ("Eureka", "EOM", "OER", "M1", None)
+    assert got[3][:2] == ("Wheatley", "Checkpoint") and got[3][4] == "2"
+    assert 4 not in got
+
+
+def test_classified_summary_and_catalog(tests_world):
+    assessments, responses, roster, students, schools = tests_world
+    c = asm.classify_assessments(responses, assessments, roster, students, D(2017, 8, 1))
+    names = rows(c.select("assessment_id", "test_name").distinct())
+    # A student without a school record has no grade, so that part of the name is skipped.
+    assert names == [(1, "Eureka 5 M1 TA A Quiz"), (1, "Eureka M1 TA A Quiz"), (2, "Eureka 5 M1 EOM OER"),
+                     (5, "Eureka 5 M1 EOM OER")]  # the paper suffix is dropped; last year's test is not here
+    s = asm.assessment_summary(c, schools)
+    by_id = {r.assessment_id: r for r in s.collect()}
+    # Student 102 has no school record, so the test counts two school rows and one NULL-school row dropped by the join.
+    assert (by_id[1].n_students, by_id[1].n_bm, by_id[1].avg_pct_correct) == (2, 1, 60.0)
+    assert 2 not in by_id and 5 in by_id  # one test name at a school and grade keeps the highest id
+    cat = asm.assessment_catalog(s)
+    assert rows(cat["lookup"], "assessment_id", "test_name_short") == [(1, "M1 TA A Quiz"), (5, "M1 EOM OER")]
+    assert rows(cat["order"], "test_name", "test_order")[0][1] in (1, 2)
+
+
+def test_standard_mastery_fractions(spark, tests_world):
+    _, _, roster, students, schools = tests_world
+    sr = spark.createDataFrame([(100, 7, 1, 1, 3, True, 2.0, 3.0, 3), (101, 7, 1, 1, 1, False, 0.0, 3.0, 3),
+                                (102, 7, 1, 1, 1, True, 3.0, 3.0, 3)],
+                               "student_id long, standard_id long, assessment_id long, performance_band_id long, "
+                               "performance_band_level int, mastered boolean, points double, points_possible double, "
+                               "number_of_questions int")
+    standards = spark.createDataFrame([(7, None, 2, "Add fractions", "5.NF.1")],
+                                      "standard_id long, parent_standard_id long, level int, description string, custom_code string")
+    results = asm.standard_results(sr, roster, standards)
+    assert results.count() == 3
+    m = asm.standard_mastery(results, roster, students, schools)
+    r = m.collect()[0]
+    assert (r.n_students, r.sum_mastered, r.pct_mastered, r.pct_correct) == (2, 1, 0.5, 0.3)
+    prof = asm.standard_profile(m, 1, min_n=2)
+    assert rows(prof, "measure", "value") == [("pct_correct", 0.3), ("pct_mastered", 0.5)]
+
+
+def test_matrix_orders_tests_by_median_date(spark):
+    summary = spark.createDataFrame([
+        ("NS", 5, "Eureka", "TA", "late test", D(2017, 11, 1), 20, 0.5),
+        ("NS", 5, "Eureka", "TA", "early test", D(2017, 9, 1), 20, 0.25),
+        ("SS", 5, "Eureka", "TA", "early test", D(2017, 9, 3), 10, 1.0)],
+        "school string, grade_level int, curriculum string, type string, test_name string, date_taken_1 date, "
+        "n_students long, pct_bm double")
+    mat = asm.assessment_matrix(summary, 5, "Eureka", ["TA"])
+    assert mat.columns == ["school", "early test", "late test"]
+    assert rows(mat) == [("NS", 25.0, 50.0)]
+
+
+@pytest.fixture(scope="module")
+def behaviour(spark):
+    participants = spark.createDataFrame([(1, 10, 100, 5), (2, 11, 101, 5), (3, 12, 100, 6)],
+                                         "participant_id long, incident_id long, student_id long, created_by long")
+    incidents = spark.createDataFrame([(10, 9999999, 1), (11, 7810, 1), (12, 7810, 2)],
+                                      "incident_id long, school_site_id long, description_id long")
+    descriptions = spark.createDataFrame([(1, "Fight"), (2, "Defiance")], "code_id long, code_translation string")
+    consequences = spark.createDataFrame([
+        (1, 74, T(2017, 9, 5, 10, 0), 2.0, None), (2, 75, T(2017, 11, 2, 10, 0), 1.0, None),
+        (3, 74, T(2017, 11, 20, 9, 0), 1.0, T(2017, 11, 21, 0, 0)),   # deleted
+        (3, 99, T(2017, 11, 20, 9, 0), 1.0, None)],                    # not a suspension code
+        "participant_id long, consequence_type_id long, date_assigned timestamp_ntz, assigned_duration_days double, "
+        "deleted_at timestamp_ntz")
+    codes = spark.createDataFrame([(74, "OSS", "Suspension"), (75, "ISS", "In school"), (99, "DT", "Detention")],
+                                  "code_id long, code_key string, code_translation string")
+    roster = spark.createDataFrame([(100, "9001", "Ana", "Ray", "5", 400146), (101, "9002", "Bo", "Lin", "6", 7810)],
+                                   "student_id long, local_student_id string, stu_first_name string, "
+                                   "stu_last_name string, grade_level string, school_id long")
+    users = spark.createDataFrame([(5, "Sam", "Dean"), (6, "Kim", "Doe")], "user_id long, first_name string, last_name string")
+    return participants, incidents, descriptions, consequences, codes, roster, users
+
+
+def test_consequence_facts_trend_and_history(spark, behaviour):
+    facts = con.consequence_facts(*behaviour, school_abbreviations={400146: "KCCP", 7810: "KAMS"})
+    got = {(r.student_id, r.code_id): (r.school_site_id, r.school, r.description) for r in facts.collect()}
+    assert got == {(100, 74): (400146, "KCCP", "Fight"), (101, 75): (7810, "KAMS", "Fight")}
+    trend = con.consequence_trend(facts)
+    kccp = sorted(tuple(r) for r in trend.where("school = 'KCCP'").select("month_no", "month", "n", "cum_n").collect())
+    assert kccp[:3] == [(1, "Aug", 0, 0), (2, "Sep", 1, 1), (3, "Oct", 0, 1)] and len(kccp) == 12
+    assert trend.select("sy").distinct().first()[0] == "17-18"
+    rates = spark.createDataFrame([("OSS", 28, 1001, D(2018, 9, 1), 3, 3), ("ISS", 28, 1001, D(2018, 9, 1), 1, 1)],
+                                  "kind string, yearid int, schoolid long, month_start date, events long, running long")
+    names = spark.createDataFrame([(1001, "KAMS")], "schoolid long, school string")
+    hist = con.combined_suspension_history(trend, rates, names)
+    assert hist.where("source = 'older'").select("school").distinct().count() == 1  # ISS rows are left out
+    assert rows(hist.where("source = 'newer'"), "school", "sy", "month", "cum_susps") == [("KAMS", "18-19", "Sep", 3)]
+
+
+def test_term_roster_and_final_grades(spark):
+    students = spark.createDataFrame([(100, "9001", "Ana", "Ray")], "student_id long, local_student_id string, first_name string, last_name string")
+    sessions = spark.createDataFrame([(1, 2016, 7810), (2, 2015, 7810)], "session_id long, academic_year int, site_id long")
+    terms = spark.createDataFrame([(11, 1), (21, 2)], "term_id long, session_id long")
+    aff = spark.createDataFrame([(11, 100, 6), (21, 100, 5)], "term_id long, student_id long, grade_level_id long")
+    grades = spark.createDataFrame([(6, "6"), (5, "5")], "grade_level_id long, short_name string")
+    assert rows(con.term_roster(students, sessions, terms, aff, grades, 2016)) == [(100, "9001", "Ana", "Ray", "6", 7810)]
+    fg = spark.createDataFrame([(1, 7, "Q1", "A", 95.0), (2, 8, "Q1", "B", 85.0)],
+                               "sectionid long, studentid long, finalgradename string, grade string, percent double")
+    cc = spark.createDataFrame([(1, 7, 1001, D(2017, 8, 20), D(2018, 6, 1), 2700, "01", "MATH6")],
+                               "sectionid long, studentid long, schoolid long, dateenrolled date, dateleft date, "
+                               "termid long, section_number string, course_number string")
+    roster = spark.createDataFrame([(7, 9001, "Ray, Ana", 6, "R1")],
+                                   "id long, student_number long, lastfirst string, grade_level int, home_room string")
+    out = {r.studentid: (r.lastfirst, r.course_number, r.grade) for r in gb.final_grades(fg, cc, roster).collect()}
+    assert out == {7: ("Ray, Ana", "MATH6", "A"), 8: (None, None, "B")}
