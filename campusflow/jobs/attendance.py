@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from campusflow.functions import calendar as cal
 from campusflow.plans import attendance as plan
+from campusflow.session import materialize
 from campusflow.sources import sinks
 from campusflow.sources.tables import TableSource
 from campusflow.streaming.refresh import refresh_on_arrival
@@ -72,7 +73,7 @@ def attendance_goal_gap(spark: SparkSession, root: str, goal: float = 0.98,
 def attendance_trend(spark: SparkSession, root: str, as_of=None, goal: float = 0.97,
                      start=None, end=None) -> DataFrame:
     """Recent school days in long form with the goal line and weekly goal flags."""
-    calendar = _school_calendar(TableSource(spark, root))
+    calendar = materialize(_school_calendar(TableSource(spark, root)))
     return plan.attendance_trend(calendar, plan.weekly_ada(calendar), as_of, goal, start, end)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from campusflow.functions import calendar as cal
 from campusflow.plans import growth as plan
+from campusflow.session import materialize
 from campusflow.sources import sinks
 from campusflow.sources.tables import TableSource
 
@@ -47,7 +48,8 @@ def growth_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, root: str, norms: DataFrame | None) -> DataFrame:
-    pairs = plan.growth_pairs(plan.clean_test_events(_results(spark, root)))
+    # The pairs feed both the derived norms and the scoring: compute them once.
+    pairs = materialize(plan.growth_pairs(plan.clean_test_events(_results(spark, root))))
     return plan.score_growth(pairs, plan.growth_norms(pairs) if norms is None else norms)
 
 

@@ -49,22 +49,29 @@ def assign_period(df: DataFrame, date_col: str, periods: DataFrame, label: str,
                   keys: list[str] | None = None, out: str | None = None) -> DataFrame:
     """Label each row with the first closed ``[start, end]`` period holding its date.
 
-    ``periods`` is a small dimension (hinted for broadcast after a size check),
-    optionally matched on equality ``keys`` too.  When periods overlap the one
-    with the earliest start wins; no match gives NULL.  Only the distinct
-    (keys, date) pairs are looked up, so the range join never sees the fact rows.
+    ``periods`` is a small dimension, optionally matched on equality ``keys``
+    too.  It is reduced to one row per key holding its periods as an array
+    sorted by start (then label), joined to the rows with a size-checked
+    broadcast hash join, and each row takes the first period of the array
+    that holds its date; when periods overlap the earliest start wins and no
+    match gives NULL.  The rows are never joined back to themselves and the
+    range test never becomes a nested-loop join.
     """
     keys = keys or []
     out = out or label
-    dates = df.select(*keys, date_col).distinct()
-    p = bounded_broadcast(periods.select(*keys, F.col(start).alias("_ps"),
-                                         F.col(end).alias("_pe"), F.col(label).alias("_pl")))
-    cond = [dates[k] == p[k] for k in keys] + [
-        F.col(date_col).between(F.col("_ps"), F.col("_pe"))]
-    hit = (dates.join(p, reduce(lambda a, b: a & b, cond), "inner")
-           .groupBy(*[dates[k] for k in keys], F.col(date_col))
-           .agg(F.min_by("_pl", F.struct("_ps", "_pl")).alias(out)))
-    return df.join(hit, keys + [date_col], "left")
+    spans = (periods.select(*keys, F.struct(F.col(start).alias("s"), F.col(label).alias("l"),
+                                            F.col(end).alias("e")).alias("_p"))
+             .groupBy(*keys).agg(F.array_sort(F.collect_list("_p")).alias("_periods")))
+    on = keys
+    if not keys:
+        spans = spans.withColumn("_k", F.lit(0))
+        df = df.withColumn("_k", F.lit(0))
+        on = ["_k"]
+    d = F.col(date_col)
+    hit = F.filter("_periods", lambda p: (d >= p["s"]) & (d <= p["e"]))
+    return (df.join(bounded_broadcast(spans), on, "left")
+            .withColumn(out, F.get(hit, 0)["l"])
+            .drop("_periods", *([] if keys else ["_k"])))
 
 
 def compare_to_scalar(df: DataFrame, col: str, other: DataFrame, agg: Column, op: str) -> DataFrame:

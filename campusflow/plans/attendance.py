@@ -14,7 +14,7 @@ day or school week, so a large school never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusflow.functions import calendar as cal
@@ -128,16 +128,16 @@ def attendance_calendar(daily: DataFrame, terms: DataFrame, keys: list[str] | No
     """Daily rows of one grain with fractions, goal flags, Sunday weeks and quarter.
 
     ``school_week`` counts weeks from the Sunday of the group's first date in
-    the year.  The quarter is the Q1-Q4 term of the same year whose closed
-    date range holds the date.
+    the year (a window over the group's daily rows, not a self-join).  The
+    quarter is the Q1-Q4 term of the same year whose closed date range holds
+    the date.
     """
     keys = keys or ["schoolid"]
     quarters = terms.where(F.col("abbreviation").isin(QUARTERS))
     d = daily.select(*keys, "yearid", "calendardate", "enrolled", "present", "absent")
-    first = (d.groupBy(*keys, "yearid")
-             .agg(cal.sunday_floor(F.min("calendardate")).alias("_first_sunday")))
+    first_sunday = cal.sunday_floor(F.min("calendardate").over(Window.partitionBy(*keys, "yearid")))
     pct_present = F.try_divide(F.col("present"), F.col("enrolled"))
-    out = (d.join(first, keys + ["yearid"], "inner")
+    out = (d.withColumn("_first_sunday", first_sunday)
            .withColumn("pct_present", pct_present)
            .withColumn("pct_absent", F.try_divide(F.col("absent"), F.col("enrolled")))
            .withColumn("ge95", F.col("pct_present") >= 0.95)
@@ -162,22 +162,26 @@ def weekly_ada(calendar: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Per group and Sunday-to-Saturday week: the week's, quarter-to-date and year-to-date ADA.
 
     A week is dated by its last school date; its quarter is that date's
-    quarter, and quarter-to-date sums the quarter's dates up to it.  Both
-    running sums run over one row per week, not per day.
+    quarter, and quarter-to-date sums the quarter's dates up to it.  One
+    aggregation gives a row per group, quarter and week (two rows for a week
+    that spans quarters); the week's totals, the running sums and the choice
+    of the week's last row are windows over those few rows per group.
     """
     keys = keys or ["schoolid"]
     part = keys + ["yearid"]
-    weeks = (calendar.groupBy(*part, "monday")
-             .agg(F.max("calendardate").alias("week_end"), F.sum("present").alias("_wp"),
-                  F.sum("enrolled").alias("_we"))
-             .withColumn("ytd_present", F.sum("_wp").over(running(part, ["monday"])))
-             .withColumn("ytd_enrolled", F.sum("_we").over(running(part, ["monday"]))))
     qweeks = (calendar.groupBy(*part, "quarter", "monday")
               .agg(F.max("calendardate").alias("week_end"), F.sum("present").alias("_qp"),
-                   F.sum("enrolled").alias("_qe"))
-              .withColumn("_qtd_p", F.sum("_qp").over(running(part + ["quarter"], ["monday"])))
-              .withColumn("_qtd_e", F.sum("_qe").over(running(part + ["quarter"], ["monday"]))))
-    return (weeks.join(qweeks, part + ["monday", "week_end"], "inner")
+                   F.sum("enrolled").alias("_qe")))
+    week = Window.partitionBy(*part, "monday")
+    order = ["monday", "week_end"]
+    out = (qweeks
+           .withColumn("_wp", F.sum("_qp").over(week)).withColumn("_we", F.sum("_qe").over(week))
+           .withColumn("_last", F.max("week_end").over(week))
+           .withColumn("ytd_present", F.sum("_qp").over(running(part, order)))
+           .withColumn("ytd_enrolled", F.sum("_qe").over(running(part, order)))
+           .withColumn("_qtd_p", F.sum("_qp").over(running(part + ["quarter"], order)))
+           .withColumn("_qtd_e", F.sum("_qe").over(running(part + ["quarter"], order))))
+    return (out.where(F.col("week_end") == F.col("_last"))
             .select(*part, "monday", "week_end", "quarter",
                     _ada(F.col("_wp"), F.col("_we")).alias("week_ada"),
                     _ada(F.col("_qtd_p"), F.col("_qtd_e")).alias("qtd_ada"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -49,3 +49,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    For a small intermediate result that several branches of a job read
+    (say, a school-day calendar aggregated from millions of student days):
+    the branches then read the checkpointed files instead of each
+    recomputing the aggregation.  The files go to ``spark.checkpoint.dir``,
+    shared storage on a cluster, so a lost executor does not lose them.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
