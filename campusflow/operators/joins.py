@@ -46,9 +46,12 @@ def filter_in(df: DataFrame, col: str, values, negate: bool = False) -> DataFram
 
 def assign_period(df: DataFrame, date_col: str, periods: DataFrame, label: str,
                   start: str = "firstday", end: str = "lastday",
-                  keys: list[str] | None = None, out: str | None = None) -> DataFrame:
+                  keys: list[str] | None = None, out: str | None = None,
+                  end_inclusive: bool = True) -> DataFrame:
     """Label each row with the first closed ``[start, end]`` period holding its date.
 
+    With ``end_inclusive=False`` periods are half-open, ``[start, end)``.
+
     ``periods`` is a small dimension, optionally matched on equality ``keys``
     too.  It is reduced to one row per key holding its periods as an array
     sorted by start (then label), joined to the rows with a size-checked
@@ -68,7 +71,10 @@ def assign_period(df: DataFrame, date_col: str, periods: DataFrame, label: str,
         df = df.withColumn("_k", F.lit(0))
         on = ["_k"]
     d = F.col(date_col)
-    hit = F.filter("_periods", lambda p: (d >= p["s"]) & (d <= p["e"]))
+    if end_inclusive:
+        hit = F.filter("_periods", lambda p: (d >= p["s"]) & (d <= p["e"]))
+    else:
+        hit = F.filter("_periods", lambda p: (d >= p["s"]) & (d < p["e"]))
     return (df.join(bounded_broadcast(spans), on, "left")
             .withColumn(out, F.get(hit, 0)["l"])
             .drop("_periods", *([] if keys else ["_k"])))

@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from campusflow.operators.joins import bounded_broadcast
+from campusflow.operators.joins import assign_period, bounded_broadcast
 from campusflow.operators.windows import running
 
 # Letter grades by inclusive upper bound of the running weighted average: (lo, hi] bins.
@@ -31,10 +31,14 @@ QUARTERS = ["Q1", "Q2", "Q3", "Q4"]
 
 
 def assignment_scores(scores: DataFrame, sections: DataFrame, students: DataFrame) -> DataFrame:
-    """Distinct score rows of current students with their assignment section and student record."""
+    """Score rows of current students with their assignment section and student record.
+
+    Landed copies of a score share (assignment section, student), so that
+    pair decides the de-duplication.
+    """
     current = students.where(F.col("enroll_status") == 0).select(
         F.col("dcid").alias("studentsdcid"), F.col("id").alias("studentid"), "lastfirst", "schoolid")
-    return (scores.dropDuplicates()
+    return (scores.dropDuplicates(["assignmentsectionid", "studentsdcid"])
             .join(sections, "assignmentsectionid", "inner")
             .join(current, "studentsdcid", "inner")
             .select("assignmentsectionid", "studentsdcid", "studentid", "lastfirst", "schoolid",
@@ -69,12 +73,10 @@ def running_grades(scores: DataFrame, quarters: DataFrame, min_rows: int = MIN_G
     drop (their scores still count in the running sums).  Exempt and
     uncounted work counts.
     """
-    q = bounded_broadcast(quarters)
-    dates = scores.select("duedate").distinct()
-    hit = (dates.join(q, (dates.duedate >= q.q_start.cast("timestamp_ntz"))
-                      & (dates.duedate < q.q_end.cast("timestamp_ntz")), "inner")
-           .groupBy("duedate").agg(F.min_by("quarter", "q_start").alias("quarter")))
-    s = (scores.join(hit, "duedate", "inner").where(F.col("scorepercent").isNotNull()))
+    q = quarters.select("quarter", F.col("q_start").cast("timestamp_ntz").alias("q_start"),
+                        F.col("q_end").cast("timestamp_ntz").alias("q_end"))
+    s = (assign_period(scores, "duedate", q, "quarter", "q_start", "q_end", end_inclusive=False)
+         .where(F.col("quarter").isNotNull() & F.col("scorepercent").isNotNull()))
     keys = ["studentid", "course_number", "quarter"]
     w = running(keys, ["duedate", "assignmentsectionid"])
     both = F.col("scorepoints").isNotNull() & F.col("totalpointvalue").isNotNull() & F.col("weight").isNotNull()
