@@ -101,6 +101,26 @@ def quadratic_projection(spark: SparkSession, root: str, fit_from=None, fit_to=N
     return models.quadratic_projection(series, ["year"], fit_from, fit_to, targets)
 
 
+def first_touch_counts(spark: SparkSession, root: str, start=None, by: str = "counselor") -> DataFrame:
+    """First contacts and first successes since start, counted by date, status and counselor (or class)."""
+    return plan.first_touch_counts(first_touch(spark, root, start), by)
+
+
+def reach_vs_goal(spark: SparkSession, root: str, goal_days: int = 97, per_day: float = 7.7) -> DataFrame:
+    """Cumulative reach of the latest note's calendar year beside the linear goal and the quadratic projection.
+
+    The goal grows ``per_day`` people a day from 1 January over ``goal_days``
+    days; the projection is the quadratic fitted over those same days.
+    """
+    t = TableSource(spark, root)
+    as_of, _ = _dates(t, None)
+    jan1 = as_of.replace(month=1, day=1)
+    reach = plan.cumulative_reach(_facts(t), as_of)
+    goal = models.goal_line(spark, [jan1], goal_days, per_day)
+    projection = quadratic_projection(spark, root, goal_days=goal_days)
+    return plan.reach_against_goal(reach, goal, projection)
+
+
 def _contact_daily_series(t: TableSource) -> DataFrame:
     s = plan.contact_series(_facts(t))
     return s.select("date_c", F.inline(F.array(
@@ -231,3 +251,20 @@ SELECT CAST(year(g.ds) AS INTEGER) AS year, g.ds,
            + c.cc * ((datediff('day', b.lo, g.ds) - c.mid) / c.half) ^ 2 AS yhat
 FROM g CROSS JOIN b LEFT JOIN c ON c.year = year(g.ds)
 """
+
+FIRST_TOUCH_COUNTS_SQL = f"""
+SELECT date_c, status, created_by_id, count(*) AS people FROM ({FIRST_TOUCH_SQL})
+GROUP BY date_c, status, created_by_id
+"""
+
+REACH_VS_GOAL_SQL = f"""
+WITH reach AS ({CUMULATIVE_REACH_SQL}),
+proj AS ({QUADRATIC_PROJECTION_SQL}),
+g AS (SELECT CAST(make_date(year({_AS_OF}), 1, 1) + CAST(i AS INTEGER) AS DATE) AS ds, i * CAST(7.7 AS DOUBLE) AS goal
+      FROM range(0, 97) r(i))
+SELECT CAST(year(g.ds) AS INTEGER) AS year, g.ds, g.goal,
+       coalesce((SELECT max(cumulative) FROM reach WHERE reach.year = year(g.ds) AND reach.date_c <= g.ds), 0)
+         AS cumulative,
+       proj.yhat
+FROM g LEFT JOIN proj ON proj.ds = g.ds
+"""

@@ -82,6 +82,15 @@ def ada_distribution(spark: SparkSession, root: str, yearid: int | None = None)
     return plan.ada_distribution(student_ada(spark, root, yearid))
 
 
+def ada_range_students(spark: SparkSession, root: str, lo: float = 90.0, hi: float = 96.0,
+                       yearid: int | None = None) -> DataFrame:
+    """Current students whose ADA lies in ``[lo, hi]``, best first: the drill-down of the ADA histogram.
+
+    The default range holds students within six points below the 96 goal.
+    """
+    return plan.students_in_ada_range(student_ada(spark, root, yearid), lo, hi)
+
+
 def quarterly_ada_wide(spark: SparkSession, root: str) -> DataFrame:
     """Quarter ADA as columns, per school and year."""
     return plan.quarterly_ada_wide(_school_calendar(TableSource(spark, root)))
@@ -401,3 +410,7 @@ REFRESH_YEAR_ON_ARRIVAL_SQL = f"""
 SELECT schoolid, yearid, calendardate, enrolled, present, absent
 FROM ({DAILY_ATTENDANCE_SQL}) WHERE grain = 'school'
 """
+
+ADA_RANGE_STUDENTS_SQL = f"""
+SELECT * FROM ({STUDENT_ADA_SQL}) WHERE ada BETWEEN 90.0 AND 96.0
+"""

@@ -173,3 +173,27 @@ def contact_volume(notes: DataFrame, as_of, statuses: list[str] | None = None, d
                      & F.col("status").isin(list(statuses))))
     return (recent.groupBy("created_by_id", "date_c").agg(F.count(F.lit(1)).alias("notes"))
             .withColumn("met", F.col("notes") >= F.lit(float(daily_goal))))
+
+
+def first_touch_counts(touches: DataFrame, by: str = "counselor") -> DataFrame:
+    """First touches (first contacts and first successes) counted by date, status and counselor, class or both."""
+    keys = {"counselor": ["created_by_id"], "class": ["hs_class"], "both": ["created_by_id", "hs_class"]}[by]
+    return touches.groupBy("date_c", "status", *keys).agg(F.count(F.lit(1)).alias("people"))
+
+
+def reach_against_goal(reach: DataFrame, goal: DataFrame, projection: DataFrame) -> DataFrame:
+    """Per goal date: the linear goal, the cumulative reach so far that year, and the quadratic projection.
+
+    ``reach`` has a row only on days someone new was reached, so the running
+    count is carried forward to each goal date (0 before the year's first),
+    by a window over the year's days.
+    """
+    g = goal.select(F.year("ds").cast("int").alias("year"), "ds", "goal", F.lit(None).cast("long").alias("_c"))
+    r = reach.select("year", F.col("date_c").alias("ds"), F.lit(None).cast("double").alias("goal"),
+                     F.col("cumulative").alias("_c"))
+    both = g.withColumn("_is_goal", F.lit(True)).unionByName(r.withColumn("_is_goal", F.lit(False)))
+    carried = F.coalesce(F.last("_c", ignorenulls=True).over(
+        running(["year"], ["ds", F.col("_is_goal")])), F.lit(0))
+    out = both.withColumn("cumulative", carried).where("_is_goal").drop("_c", "_is_goal")
+    return (out.join(projection.select("year", "ds", "yhat"), ["year", "ds"], "left")
+            .select("year", "ds", "goal", "cumulative", "yhat"))

@@ -169,3 +169,24 @@ def test_forecast_recovers_planted_effects(spark):
     assert weekly[1] - weekly[4] == pytest.approx(-3.0, abs=0.5)
     lower_ok = fc.where("is_forecast and not (yhat_lower < yhat and yhat < yhat_upper)").count()
     assert lower_ok == 0
+
+
+def test_reach_against_goal_carries_count_forward(spark):
+    reach = spark.createDataFrame([(D(2019, 1, 2), 2019, 2, 2), (D(2019, 1, 4), 2019, 1, 3)],
+                                  "date_c date, year int, reached long, cumulative long")
+    goal = models.goal_line(spark, [D(2019, 1, 1)], days=5, per_day=1.0)
+    proj = spark.createDataFrame([(2019, D(2019, 1, 3), 2.5)], "year int, ds date, yhat double")
+    got = rows(alumni.reach_against_goal(reach, goal, proj), "ds", "cumulative", "yhat")
+    assert got == [(D(2019, 1, 1), 0, None), (D(2019, 1, 2), 2, None), (D(2019, 1, 3), 2, 2.5),
+                   (D(2019, 1, 4), 3, None), (D(2019, 1, 5), 3, None)]
+
+
+def test_first_touch_counts(spark):
+    touches = spark.createDataFrame([("p1", "first", "a", D(2019, 1, 2), "Outreach", "c1", 2020),
+                                     ("p2", "first", "b", D(2019, 1, 2), "Outreach", "c1", 2021),
+                                     ("p1", "first_success", "c", D(2019, 1, 3), "Successful", "c1", 2020)],
+                                    "contact_c string, touch string, note_id string, date_c date, status string, "
+                                    "created_by_id string, hs_class int")
+    assert rows(alumni.first_touch_counts(touches)) == [(D(2019, 1, 2), "Outreach", "c1", 2),
+                                                        (D(2019, 1, 3), "Successful", "c1", 1)]
+    assert len(rows(alumni.first_touch_counts(touches, "both"))) == 3
