@@ -3,16 +3,16 @@
 Written output goes below ``output`` when given, else below the session's
 output folder (see ``campusflow.sources.sinks.output_root``).  Every write
 replaces its folder, so a rerun gives the same folders and never doubled
-rows.  Row counts are measured while writing (``Observation``), so no table
-is scanned twice just to count it.
+rows.  Row counts are read from the committed Parquet files' footers, so
+no table is scanned again just to count it and a retried task never counts
+twice.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.jobs.growth import PARSE_TEST_DATE_EXPR
@@ -72,37 +72,44 @@ def backfill_ranges(spark: SparkSession, root: str, table: str = "membership", k
 
 
 VALIDATED_TABLES = list(plan.TABLE_RULES)
+PASSED = "passed"
 
 
 def validate_landed_tables(spark: SparkSession, root: str, tables: list[str] | None = None,
                            output: str | None = None) -> DataFrame:
     """Check landed tables against their promises; write passing rows and quarantine the rest.
 
-    Passing rows land unchanged in ``<output>/valid/<table>``; failing rows
-    land in ``<output>/quarantine/<table>/rule=<rule>``, once per rule they
-    break.  Returns rows checked and failed per table and rule.
+    Each table is scanned once and written once, partitioned by outcome:
+    passing rows land unchanged in ``<output>/table=<table>/check=passed``,
+    failing rows in ``<output>/table=<table>/check=<rule>``, once per rule
+    they break.  Rows checked come from the landed files' footers and failures
+    from one read of the written partitions, so a retried task never counts
+    twice.  Returns rows checked and failed per table and rule.
     """
     t = TableSource(spark, root)
     output = output or sinks.output_root(spark, "validated")
     schools, codes = t.table("schools"), t.table("attendance_code")
-    report = []
-    for name in tables or VALIDATED_TABLES:
+    names = tables or VALIDATED_TABLES
+    report, written = [], []
+    for name in names:
         flagged = plan.validation_flags(name, t.table(name), schools, codes)
-        rules = plan.TABLE_RULES[name]
-        passed = Observation(f"passed_{uuid.uuid4().hex}")
-        (flagged.where(F.size("failed_rules") == 0).drop("failed_rules")
-         .observe(passed, F.count(F.lit(1)).alias("n"))
-         .write.mode("overwrite").parquet(os.path.join(output, "valid", name)))
-        failed = Observation(f"failed_{uuid.uuid4().hex}")
-        bad = flagged.where(F.size("failed_rules") > 0).observe(
-            failed, F.count(F.lit(1)).alias("n"),
-            *[F.count_if(F.array_contains("failed_rules", r)).alias(r) for r in rules])
-        (bad.select("*", F.explode("failed_rules").alias("rule")).drop("failed_rules")
-         .write.mode("overwrite").partitionBy("rule").parquet(os.path.join(output, "quarantine", name)))
-        f = failed.get
-        checked = int(passed.get["n"]) + int(f["n"])
-        report += [(name, r, checked, int(f[r])) for r in rules]
-    return spark.createDataFrame(report, "table_name string, rule string, checked bigint, failed bigint")
+        outcome = F.when(F.size("failed_rules") == 0, F.array(F.lit(PASSED))).otherwise(F.col("failed_rules"))
+        target = os.path.join(output, f"table={name}")
+        (flagged.select("*", F.explode(outcome).alias("check")).drop("failed_rules")
+         .write.mode("overwrite").partitionBy("check").parquet(target))
+        checked = t.table(name).count()
+        report += [(name, rule, checked) for rule in plan.TABLE_RULES[name]]
+        # Only the partition column is read back: Parquet footers give the counts.
+        written.append(spark.read.schema("check string").parquet(target)
+                       .where(F.col("check") != PASSED)
+                       .groupBy(F.lit(name).alias("table_name"), F.col("check").alias("rule"))
+                       .agg(F.count(F.lit(1)).alias("failed")))
+    failed = written[0]
+    for w in written[1:]:
+        failed = failed.unionByName(w)
+    rules = spark.createDataFrame(report, "table_name string, rule string, checked bigint")
+    return (rules.join(failed, ["table_name", "rule"], "left")
+            .select("table_name", "rule", "checked", F.coalesce("failed", F.lit(0)).cast("bigint").alias("failed")))
 
 
 # Reference SQL ----------------------------------------------------------------------------------

@@ -74,7 +74,14 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def write_counted(df: DataFrame, path: str, fmt: str = "parquet") -> int:
-    """Write ``df`` (replacing ``path``) and return its row count, measured during the write."""
+    """Write ``df`` (replacing ``path``) and return the number of rows written.
+
+    Parquet is counted from the committed files' footers, which holds however
+    often a task was retried; other formats are counted while writing.
+    """
+    if fmt == "parquet":
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.parquet(path).count()
     obs = Observation(f"rows_{uuid.uuid4().hex}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt).save(path)
     return int(obs.get["rows"])

@@ -110,14 +110,14 @@ def test_validation_quarantines_broken_rows(spark, scratch, data_root):
     report = rows(jobs.validate_landed_tables(spark, tables, ["attendance"], out))
     assert report == [("attendance", plan.KNOWN_CODE, 5, 2), ("attendance", plan.KNOWN_SCHOOL, 5, 2),
                       ("attendance", plan.REQUIRED, 5, 1)]
-    valid = spark.read.parquet(os.path.join(out, "valid", "attendance"))
+    valid = spark.read.parquet(os.path.join(out, "table=attendance", "check=passed"))
     assert rows(valid.select("id")) == [(1,), (2,)]
     assert valid.columns == ["id", "studentid", "schoolid", "att_date", "attendance_codeid", "yearid",
                              "att_mode_code", "transaction_ts"]
-    q = spark.read.parquet(os.path.join(out, "quarantine", "attendance"))
-    assert rows(q.select("id", "rule")) == sorted([(3, plan.KNOWN_CODE), (4, plan.KNOWN_SCHOOL), (5, plan.KNOWN_CODE),
-                                                   (5, plan.KNOWN_SCHOOL), (5, plan.REQUIRED)],
-                                                  key=lambda r: (r[0], r[1]))
+    q = spark.read.parquet(os.path.join(out, "table=attendance")).where("check <> 'passed'")
+    assert rows(q.select("id", "check")) == sorted([(3, plan.KNOWN_CODE), (4, plan.KNOWN_SCHOOL), (5, plan.KNOWN_CODE),
+                                                    (5, plan.KNOWN_SCHOOL), (5, plan.REQUIRED)],
+                                                   key=lambda r: (r[0], r[1]))
 
 
 def test_validation_rules_for_text_fields(spark):
