@@ -54,7 +54,8 @@ def student_ada(spark: SparkSession, root: str, yearid: int | None = None) -> Da
     """ADA and cume rank of current students in one year (default: the latest)."""
     t = TableSource(spark, root)
     y = _latest_year(t) if yearid is None else F.lit(yearid)
-    return plan.student_ada(_days(t, y), t.table("students"))
+    # The per-student totals feed both the ranking's value counts and its join back: compute them once.
+    return plan.rank_students(materialize(plan.student_totals(_days(t, y), t.table("students"))))
 
 
 def chronic_absentees(spark: SparkSession, root: str, yearid: int | None = None,
@@ -156,7 +157,7 @@ def attendance_report_bundle(spark: SparkSession, root: str, yearid: int | None
         if grain == "school":
             calendar = writer.write("calendar", calendar)
         writer.write(f"weekly_{grain}", plan.weekly_ada(calendar, plan.GRAIN_KEYS[grain]))
-    writer.write("student_ada", plan.student_ada(days, t.table("students")))
+    writer.write("student_ada", plan.rank_students(materialize(plan.student_totals(days, t.table("students")))))
     return writer.publish()
 
 

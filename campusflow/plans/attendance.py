@@ -81,8 +81,8 @@ def student_days(membership: DataFrame, attendance: DataFrame, codes: DataFrame,
                      F.col("id").alias("mark_id"), "att_code"))
 
     school_dim = bounded_broadcast(schools.select("schoolid", "schoolabbreviation"))
-    student_dim = students.select(F.col("id").alias("studentid"), "lastfirst",
-                                  clean_home_room(F.col("home_room")).alias("home_room"))
+    student_dim = bounded_broadcast(students.select(F.col("id").alias("studentid"), "lastfirst",
+                                                    clean_home_room(F.col("home_room")).alias("home_room")))
 
     code = F.col("att_code")
     present = (F.when(code.isNull() | code.isin(PRESENT_CODES), F.lit(1.0))
@@ -189,20 +189,33 @@ def weekly_ada(calendar: DataFrame, keys: list[str] | None = None) -> DataFrame:
                     "ytd_present", "ytd_enrolled"))
 
 
-def student_ada(days: DataFrame, students: DataFrame, yearid: Column | int | None = None) -> DataFrame:
-    """Per current student (enroll_status 0), school and grade: day totals, ADA and its cume rank."""
+def student_totals(days: DataFrame, students: DataFrame, yearid: Column | int | None = None) -> DataFrame:
+    """Per current student (enroll_status 0), school and grade: days enrolled, present, absent and ADA."""
     d = days if yearid is None else days.where(F.col("yearid") == yearid)
     current = students.where(F.col("enroll_status") == 0).select(F.col("id").alias("studentid"))
-    totals = (d.join(current, "studentid", "left_semi")
-              .groupBy("studentid", "schoolid", "grade_level")
-              .agg(F.max("lastfirst").alias("lastfirst"), F.sum("enrolled").alias("enrolled"),
-                   F.sum("present").alias("present"), F.sum("absent").alias("absent"))
-              .withColumn("ada", _ada(F.col("present"), F.col("enrolled"))))
+    return (d.join(current, "studentid", "left_semi")
+            .groupBy("studentid", "schoolid", "grade_level")
+            .agg(F.max("lastfirst").alias("lastfirst"), F.sum("enrolled").alias("enrolled"),
+                 F.sum("present").alias("present"), F.sum("absent").alias("absent"))
+            .withColumn("ada", _ada(F.col("present"), F.col("enrolled"))))
+
+
+def rank_students(totals: DataFrame) -> DataFrame:
+    """Student totals with the cume rank of their ADA within school and grade.
+
+    The ranking counts the totals per distinct ADA value and joins back to
+    them; pass materialised totals when they come from a long plan.
+    """
     return (cume_rank(totals, ["schoolid", "grade_level"], "ada")
             .select("studentid", "lastfirst", "schoolid", "grade_level", "enrolled", "present",
                     "absent", "ada", "cume_rank"))
 
 
+def student_ada(days: DataFrame, students: DataFrame, yearid: Column | int | None = None) -> DataFrame:
+    """Per current student (enroll_status 0), school and grade: day totals, ADA and its cume rank."""
+    return rank_students(student_totals(days, students, yearid))
+
+
 def chronic_absentees(ada: DataFrame, cutoff: float = 0.1, min_group: int = 10) -> DataFrame:
     """Students at or below ``cutoff`` cume rank, in school-grade groups of ``min_group``+ rated students."""
     sizes = (ada.where(F.col("ada").isNotNull()).groupBy("schoolid", "grade_level")
