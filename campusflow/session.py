@@ -11,9 +11,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "campusflow", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with adaptive execution switched on.
 
-    AQE re-plans at runtime: it coalesces small shuffle partitions, splits
-    skewed join partitions and turns sort-merge joins into broadcast joins
-    when a side turns out small.  The web UI stays off.
+    AQE re-plans at runtime: it coalesces small shuffle partitions toward
+    128 MB each, splits skewed join partitions and turns sort-merge joins
+    into broadcast joins when a side turns out small.  ``shuffle_partitions``
+    is the starting count that AQE coalesces from: about the local cores for
+    a local session; on a cluster, enough that the largest shuffle (student
+    days) gives partitions of at most a few hundred MB, e.g. its bytes / 128 MB.
+    The web UI stays off.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -23,6 +27,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
@@ -37,14 +42,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names shared storage and is always used as is.
-    Only when it is unset (a local session, as in tests) is a fresh local
-    folder taken and recorded in the session.
+    On a cluster this setting names shared storage and is always used as is;
+    a cluster session without it is an error, since a machine-local folder
+    would not survive the loss of an executor.  Only a local-mode session
+    (tests, a laptop) with the setting unset takes a fresh local folder and
+    records it in the session.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name shared storage on a cluster")
     local = tempfile.mkdtemp(prefix="campusflow-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
