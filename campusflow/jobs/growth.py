@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from campusflow.functions import calendar as cal
 from campusflow.plans import growth as plan
 from campusflow.session import materialize
-from campusflow.sources import sinks
+from campusflow.sources import files, sinks
 from campusflow.sources.tables import TableSource
 
 
@@ -104,6 +107,32 @@ def land_test_export(spark: SparkSession, root: str, store: str | None = None) -
     return plan.export_term_counts(filed)
 
 
+def land_term_archives(spark: SparkSession, archives: str, target: str, members: dict[str, str],
+                       roster_member: str = "StudentsBySchool.csv") -> DataFrame:
+    """File every table of many test-export archives under the term named in each archive's roster.
+
+    ``members`` maps a member file name to its declared schema (DDL); each
+    table lands in ``<target>/<member stem>/term=<term>``, replacing only
+    the terms present in these archives.  Returns rows filed per table and
+    term.
+    """
+    roster = files.scan_zipped_csv(spark, archives, roster_member, StructType.fromDDL("TermName string"))
+    terms = plan.archive_terms(roster)
+    counts = []
+    for member, ddl in members.items():
+        rows = plan.file_by_archive_term(files.scan_zipped_csv(spark, archives, member, StructType.fromDDL(ddl)), terms)
+        stem = member.rsplit(".", 1)[0]
+        sinks.overwrite_partitions(rows, os.path.join(target, stem), ["term"])
+        landed = spark.read.parquet(os.path.join(target, stem)).join(terms.select("term").distinct(), "term")
+        counts.append(landed.groupBy("term").agg(F.count(F.lit(1)).alias("rows"))
+                      .select(F.lit(stem).alias("table_name"), "term", "rows"))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+# Reference SQL for the jobs above.
 _TRIMMED = "regexp_replace(teststartdate, '^\\s+|\\s+$', '', 'g')"
 
 PARSE_TEST_DATE_EXPR = f"""CASE
