@@ -65,19 +65,21 @@ def assign_period(df: DataFrame, date_col: str, periods: DataFrame, label: str,
     spans = (periods.select(*keys, F.struct(F.col(start).alias("s"), F.col(label).alias("l"),
                                             F.col(end).alias("e")).alias("_p"))
              .groupBy(*keys).agg(F.array_sort(F.collect_list("_p")).alias("_periods")))
-    on = keys
-    if not keys:
-        spans = spans.withColumn("_k", F.lit(0))
-        df = df.withColumn("_k", F.lit(0))
-        on = ["_k"]
     d = F.col(date_col)
-    if end_inclusive:
-        hit = F.filter("_periods", lambda p: (d >= p["s"]) & (d <= p["e"]))
-    else:
-        hit = F.filter("_periods", lambda p: (d >= p["s"]) & (d < p["e"]))
-    return (df.join(bounded_broadcast(spans), on, "left")
-            .withColumn(out, F.get(hit, 0)["l"])
-            .drop("_periods", *([] if keys else ["_k"])))
+
+    def first_hit(arr: Column) -> Column:
+        if end_inclusive:
+            hit = F.filter(arr, lambda p: (d >= p["s"]) & (d <= p["e"]))
+        else:
+            hit = F.filter(arr, lambda p: (d >= p["s"]) & (d < p["e"]))
+        return F.get(hit, 0)["l"]
+
+    if not keys:
+        # One array for all rows: a scalar subquery, planned with the query.
+        return (df.withColumn("_periods", spans.select("_periods").scalar())
+                .withColumn(out, first_hit(F.col("_periods"))).drop("_periods"))
+    return (df.join(bounded_broadcast(spans), keys, "left")
+            .withColumn(out, first_hit(F.col("_periods"))).drop("_periods"))
 
 
 def compare_to_scalar(df: DataFrame, col: str, other: DataFrame, agg: Column, op: str) -> DataFrame:
