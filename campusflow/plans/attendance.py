@@ -6,8 +6,12 @@ reports are ratios of sums computed after aggregation, never averages of
 ratios.
 
 Scale notes.  Membership (student x school day) is the largest table.  It is
-shuffled once, on (studentid, calendardate): the de-duplication of membership
-and of marks both run on that partitioning and the mark join reuses it.
+shuffled once, on studentid: the de-duplication of membership and of marks
+both run on that partitioning, and the mark join on (studentid, date) and the
+student-dimension join reuse it (sessions from ``campusflow.session`` let a
+join reuse a partitioning on a subset of its keys).  One student's rows are
+bounded by the school calendar, so the partitioning cannot be skewed by a
+student.
 Every per-school window runs on rows already aggregated to one per school
 day or school week, so a large school never lands whole in one task.
 """
@@ -64,14 +68,14 @@ def student_days(membership: DataFrame, attendance: DataFrame, codes: DataFrame,
     m = membership.select("studentid", "schoolid", "calendardate", "yearid", "grade_level")
     if yearid is not None:
         m = m.where(F.col("yearid") == yearid)
-    m = m.repartition("studentid", "calendardate").dropDuplicates()
+    m = m.repartition("studentid").dropDuplicates()
 
     code_dim = bounded_broadcast(codes.select(
         F.col("id").alias("attendance_codeid"), F.col("yearid").alias("code_yearid"),
         F.col("schoolid").alias("code_schoolid"), "att_code"))
     marks = (attendance.select("id", "studentid", "att_date", "attendance_codeid", "yearid", "schoolid")
              .where(F.col("attendance_codeid").isNotNull())
-             .repartition("studentid", "att_date")
+             .repartition("studentid")
              .dropDuplicates(["studentid", "att_date", "id"]))
     marks = (marks.join(code_dim,
                         (marks.attendance_codeid == code_dim.attendance_codeid)
@@ -81,8 +85,8 @@ def student_days(membership: DataFrame, attendance: DataFrame, codes: DataFrame,
                      F.col("id").alias("mark_id"), "att_code"))
 
     school_dim = bounded_broadcast(schools.select("schoolid", "schoolabbreviation"))
-    student_dim = bounded_broadcast(students.select(F.col("id").alias("studentid"), "lastfirst",
-                                                    clean_home_room(F.col("home_room")).alias("home_room")))
+    student_dim = students.select(F.col("id").alias("studentid"), "lastfirst",
+                                  clean_home_room(F.col("home_room")).alias("home_room"))
 
     code = F.col("att_code")
     present = (F.when(code.isNull() | code.isin(PRESENT_CODES), F.lit(1.0))
