@@ -71,10 +71,21 @@ def attendance_goal_gap(spark: SparkSession, root: str, goal: float = 0.98,
 
 
 def attendance_trend(spark: SparkSession, root: str, as_of=None, goal: float = 0.97,
-                     start=None, end=None) -> DataFrame:
-    """Recent school days in long form with the goal line and weekly goal flags."""
-    calendar = materialize(_school_calendar(TableSource(spark, root)))
-    return plan.attendance_trend(calendar, plan.weekly_ada(calendar), as_of, goal, start, end)
+                     start=None, end=None, level: str = "school") -> DataFrame:
+    """Recent school days in long form with the goal line and weekly goal flags, per school (or grade).
+
+    The daily calendar is small (one row per school, or grade, and day) and
+    is read by several branches, so it is computed once and checkpointed.
+    """
+    t = TableSource(spark, root)
+    keys = plan.GRAIN_KEYS[level]
+    if level == "school":
+        calendar = _school_calendar(t)
+    else:
+        daily = plan.daily_attendance(_days(t), grains=(level,))
+        calendar = plan.attendance_calendar(plan.daily_at_grain(daily, level), t.table("terms"), keys)
+    calendar = materialize(calendar)
+    return plan.attendance_trend(calendar, plan.weekly_ada(calendar, keys), as_of, goal, start, end, keys)
 
 
 def ada_distribution(spark: SparkSession, root: str, yearid: int | None = None) -> DataFrame:

@@ -241,13 +241,15 @@ def attendance_goal_gap(daily_school: DataFrame, goal: float = 0.98, start=None,
 
 
 def attendance_trend(calendar: DataFrame, weekly: DataFrame, as_of=None, goal: float = 0.97,
-                     start=None, end=None) -> DataFrame:
+                     start=None, end=None, keys: list[str] | None = None) -> DataFrame:
     """Recent school days in long form (enrolled, present, goal) with weekly goal flags.
 
-    ``as_of`` defaults to the latest calendar date.  The default start is the
-    later of the first school date of as_of's academic year and the Monday of
-    as_of's week minus 42 days; the default end is as_of.
+    ``keys`` is the reporting grain (school by default, or school and
+    grade).  ``as_of`` defaults to the latest calendar date.  The default
+    start is the later of the first school date of as_of's academic year and
+    the Monday of as_of's week minus 42 days; the default end is as_of.
     """
+    keys = keys or ["schoolid"]
     as_of_c = (calendar.select(F.max("calendardate")).scalar() if as_of is None
                else cal.lit_date(as_of))
     if start is None:
@@ -257,17 +259,17 @@ def attendance_trend(calendar: DataFrame, weekly: DataFrame, as_of=None, goal: f
     else:
         start_c = cal.lit_date(start)
     end_c = as_of_c if end is None else cal.lit_date(end)
-    week_days = calendar.groupBy("schoolid", "monday").agg(F.count(F.lit(1)).alias("_days"))
-    flags = (weekly.select("schoolid", "monday", (F.col("week_ada") >= 100.0 * goal).alias("week_meets_goal"))
-             .join(week_days, ["schoolid", "monday"], "right")
-             .select("schoolid", "monday", "week_meets_goal", (F.col("_days") == 1).alias("one_day_week")))
+    week_days = calendar.groupBy(*keys, "monday").agg(F.count(F.lit(1)).alias("_days"))
+    flags = (weekly.select(*keys, "monday", (F.col("week_ada") >= 100.0 * goal).alias("week_meets_goal"))
+             .join(week_days, [*keys, "monday"], "right")
+             .select(*keys, "monday", "week_meets_goal", (F.col("_days") == 1).alias("one_day_week")))
     rows = calendar.where(F.col("calendardate").between(start_c, end_c))
     measures = F.array(
         F.struct(F.lit("enrolled").alias("measure"), F.col("enrolled").alias("value")),
         F.struct(F.lit("present").alias("measure"), F.col("present").alias("value")),
         F.struct(F.lit("goal").alias("measure"), F.bround(F.col("enrolled") * goal, 0).alias("value")))
-    return (rows.join(flags, ["schoolid", "monday"], "left")
-            .select("schoolid", "calendardate", F.inline(measures), "week_meets_goal", "one_day_week"))
+    return (rows.join(flags, [*keys, "monday"], "left")
+            .select(*keys, "calendardate", F.inline(measures), "week_meets_goal", "one_day_week"))
 
 
 def ada_distribution(ada: DataFrame) -> DataFrame:

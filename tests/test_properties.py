@@ -60,3 +60,12 @@ def test_rates_count_every_event_once(spark, odd_dir):
     total = (events.where(F.col("schoolid").isNotNull()).groupBy("kind", "yearid", "schoolid")
              .agg(F.count(F.lit(1)).alias("n")))
     assert rows(last) == rows(total)
+
+
+def test_grade_trend_adds_up_to_school_trend(spark, odd_dir):
+    grade = jobs.attendance_trend(spark, odd_dir, level="grade")
+    school = jobs.attendance_trend(spark, odd_dir)
+    keys = ["schoolid", "calendardate", "measure"]
+    summed = (grade.where(F.col("measure").isin("enrolled", "present")).groupBy(*keys)
+              .agg(F.sum("value").alias("value")))
+    assert rows(summed) == rows(school.where(F.col("measure").isin("enrolled", "present")).select(*keys, "value"))
