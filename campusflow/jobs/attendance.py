@@ -88,6 +88,11 @@ def attendance_trend(spark: SparkSession, root: str, as_of=None, goal: float = 0
     return plan.attendance_trend(calendar, plan.weekly_ada(calendar, keys), as_of, goal, start, end, keys)
 
 
+def attendance_trend_by_grade(spark: SparkSession, root: str, as_of=None, goal: float = 0.97) -> DataFrame:
+    """Recent school days per school and grade in long form, with the goal line and weekly goal flags."""
+    return attendance_trend(spark, root, as_of, goal, level="grade")
+
+
 def ada_distribution(spark: SparkSession, root: str, yearid: int | None = None) -> DataFrame:
     """Two-point ADA histogram of current students per school and grade."""
     return plan.ada_distribution(student_ada(spark, root, yearid))
