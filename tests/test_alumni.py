@@ -190,3 +190,17 @@ def test_first_touch_counts(spark):
     assert rows(alumni.first_touch_counts(touches)) == [(D(2019, 1, 2), "Outreach", "c1", 2),
                                                         (D(2019, 1, 3), "Successful", "c1", 1)]
     assert len(rows(alumni.first_touch_counts(touches, "both"))) == 3
+
+
+def test_forecast_held_out_accuracy_beats_the_mean(spark):
+    start = D(2017, 8, 1)
+    rng = np.random.default_rng(11)
+    days = [start + dt.timedelta(days=i) for i in range(400)]
+    truth = {d: 10 + 0.01 * i + (4.0 if d.weekday() < 5 else -6.0) + rng.normal(0, 1.0) for i, d in enumerate(days)}
+    train, held = days[:370], days[370:]
+    sdf = spark.createDataFrame([("s", d, float(truth[d])) for d in train], "series string, ds date, y double")
+    fc = {r.ds: r.yhat for r in models.forecast(sdf, ["series"], None, periods=30).where("is_forecast").collect()}
+    err = np.mean([abs(fc[d] - truth[d]) for d in held])
+    mean_train = np.mean([truth[d] for d in train])
+    naive = np.mean([abs(mean_train - truth[d]) for d in held])
+    assert err < 1.5 and err < 0.5 * naive
