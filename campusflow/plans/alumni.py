@@ -115,13 +115,14 @@ def contact_kpis(facts: DataFrame, as_of, start, classes: list[int] | None = Non
     if classes is not None:
         ok = ok.where(F.coalesce(F.col("hs_class").isin(list(classes)), F.lit(False)))
 
-    def reached(since: Column) -> Column:
-        return F.count_distinct(F.when(F.col("date_c") >= since, F.col("contact_c")))
-
-    counts = (ok.groupBy("created_by_id")
-              .agg(reached(cal.sunday_floor(as_of_c)).alias("week"),
-                   reached(F.date_sub(as_of_c, 30)).alias("month"),
-                   reached(start_c).alias("year"))
+    # Every window ends at as_of, so a person counts for a window when their latest
+    # success up to as_of falls inside it: one max per counselor and person, then counts.
+    latest = ok.groupBy("created_by_id", "contact_c").agg(F.max("date_c").alias("_latest"))
+    last = F.col("_latest")
+    counts = (latest.groupBy("created_by_id")
+              .agg(F.count_if(last >= cal.sunday_floor(as_of_c)).alias("week"),
+                   F.count_if(last >= F.date_sub(as_of_c, 30)).alias("month"),
+                   F.count_if(last >= start_c).alias("year"))
               .where(F.col("year") > 0))
     return counts.select(
         "created_by_id", "week", "month", "year",
@@ -154,13 +155,19 @@ def first_touch(facts: DataFrame, start) -> DataFrame:
 
 
 def contact_totals(facts: DataFrame, start, end) -> DataFrame:
-    """Successful and outreach note and distinct-person counts per counselor and class in [start, end]."""
+    """Successful and outreach note and distinct-person counts per counselor and class in [start, end].
+
+    Notes are first counted per counselor, class and person, then summed,
+    so the distinct-person counts need no expanded distinct aggregation.
+    """
     in_range = facts.where(F.col("date_c").between(cal.lit_date(start), cal.lit_date(end)))
-    is_s, is_o = F.col("status") == SUCCESSFUL, F.col("status") == OUTREACH
-    return (in_range.groupBy("created_by_id", "hs_class")
-            .agg(F.count_if(is_s).alias("successful_notes"), F.count_if(is_o).alias("outreach_notes"),
-                 F.count_distinct(F.when(is_s, F.col("contact_c"))).alias("successful_people"),
-                 F.count_distinct(F.when(is_o, F.col("contact_c"))).alias("outreach_people")))
+    per_person = (in_range.groupBy("created_by_id", "hs_class", "contact_c")
+                  .agg(F.count_if(F.col("status") == SUCCESSFUL).alias("_s"),
+                       F.count_if(F.col("status") == OUTREACH).alias("_o")))
+    return (per_person.groupBy("created_by_id", "hs_class")
+            .agg(F.sum("_s").alias("successful_notes"), F.sum("_o").alias("outreach_notes"),
+                 F.count_if(F.col("_s") > 0).alias("successful_people"),
+                 F.count_if(F.col("_o") > 0).alias("outreach_people")))
 
 
 def contact_volume(notes: DataFrame, as_of, statuses: list[str] | None = None, days: int = 90,
