@@ -232,6 +232,7 @@ def forecast(series: DataFrame, keys: list[str], holidays: DataFrame | None = No
             "ds", F.concat_ws("|", "holiday", F.col("offset").cast("string")).alias("hk"))
         # Holiday keys are few (names x window offsets): they become the model's columns.
         holiday_names = sorted(r[0] for r in days.select("hk").distinct().collect())
+        # One row per day a holiday touches: bounded by the holiday calendar, not by the data.
         per_day = F.broadcast(days.groupBy("ds").agg(F.collect_set("hk").alias("holiday_keys")))
         rows = rows.join(per_day, "ds", "left")
     else:

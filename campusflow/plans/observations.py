@@ -93,6 +93,7 @@ def observation_facts(forms: DataFrame, users: DataFrame, groups: DataFrame, fir
          .withColumn("month_start", F.trunc(F.to_date("date"), "month"))
          .withColumn("month", F.date_format("date", "MMM")))
     months = f.select("month_start").distinct().withColumn("month_order", F.dense_rank().over(Window.orderBy("month_start")))
+    # At most twelve rows per school year of forms: bounded by the calendar.
     return f.join(F.broadcast(months), "month_start", "left")
 
 
