@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from campusflow.operators import models
 from campusflow.plans import alumni as plan
+from campusflow.session import materialize
 from campusflow.sources.tables import TableSource
 
 
@@ -143,8 +144,12 @@ def contact_forecast(spark: SparkSession, root: str, periods: int = 90) -> DataF
 
 
 def forecast_components(spark: SparkSession, root: str, periods: int = 90) -> DataFrame:
-    """Trend and holiday effects per date, weekly and yearly profiles of the contact forecast."""
-    return models.forecast_components(contact_forecast(spark, root, periods), ["series"])
+    """Trend and holiday effects per date, weekly and yearly profiles of the contact forecast.
+
+    The forecast (one row per series and day) feeds four branches; it is
+    fitted once and checkpointed rather than refitted per branch.
+    """
+    return models.forecast_components(materialize(contact_forecast(spark, root, periods)), ["series"])
 
 
 # Reference SQL ----------------------------------------------------------------------------------
