@@ -1,4 +1,4 @@
-"""Alumni outreach reports and per-series models on small hand-built notes."""
+"""Alumni outreach reports and per-series models on small notes and series made up for the tests."""
 
 from __future__ import annotations
 

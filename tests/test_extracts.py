@@ -121,6 +121,7 @@ def test_validation_quarantines_broken_rows(spark, scratch, data_root):
 
 
 def test_validation_rules_for_text_fields(spark):
+    # Penalty texts made up for the test, two of them deliberately broken JSON.
     incidents = spark.createDataFrame(
         [(1, '[{"PenaltyName": "x"}]'), (2, None), (3, "[]"), (4, '[{"PenaltyName": "x"'), (5, "not json")],
         "suspension_id long, penalties string")

@@ -186,6 +186,7 @@ def test_paged_json_pages_flatten(spark, scratch):
 
 
 def test_zipped_csv_member_per_archive(spark, scratch):
+    # Test exports made up for the test; one score is deliberately not a number.
     folder = os.path.join(scratch, "zips")
     os.makedirs(folder)
     for term, score in (("Fall 2018-2019", "201"), ("Spring 2018-2019", "bad")):
