@@ -21,8 +21,14 @@ def _days(t: TableSource, yearid=None) -> DataFrame:
                              t.table("schools"), yearid)
 
 
-def _latest_year(t: TableSource):
-    return t.table("membership").select(F.max("yearid")).scalar()
+def _latest_year(t: TableSource) -> int:
+    """The latest school year id in membership, as a literal.
+
+    A literal year reaches the membership scan as a pushed filter (row-group
+    skipping, and partition pruning when membership is stored by year),
+    which a subquery-valued filter does not.
+    """
+    return int(t.table("membership", ["yearid"]).select(F.max("yearid")).first()[0])
 
 
 def _school_calendar(t: TableSource, yearid=None) -> DataFrame:
@@ -53,7 +59,7 @@ def weekly_ada(spark: SparkSession, root: str, yearid: int | None = None) -> Dat
 def student_ada(spark: SparkSession, root: str, yearid: int | None = None) -> DataFrame:
     """ADA and cume rank of current students in one year (default: the latest)."""
     t = TableSource(spark, root)
-    y = _latest_year(t) if yearid is None else F.lit(yearid)
+    y = _latest_year(t) if yearid is None else int(yearid)
     return plan.student_ada(_days(t, y), t.table("students"))
 
 
@@ -161,7 +167,7 @@ def attendance_report_bundle(spark: SparkSession, root: str, yearid: int | None
     whole for readers.  Returns the manifest: table name and row count.
     """
     t = TableSource(spark, root)
-    y = _latest_year(t) if yearid is None else F.lit(int(yearid))
+    y = _latest_year(t) if yearid is None else int(yearid)
     writer = sinks.BundleWriter(spark, path or sinks.output_root(spark, "attendance_bundle"))
     days = writer.write("student_days", _days(t, y))
     daily = plan.daily_attendance(days)
