@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from campusflow.plans import transfers as plan
 from campusflow.sources.tables import TableSource
@@ -11,7 +12,10 @@ from campusflow.sources.tables import TableSource
 def _cohort(t: TableSource, census_dates: DataFrame | None = None) -> DataFrame:
     membership = t.table("membership")
     dates = census_dates if census_dates is not None else plan.default_census_dates(membership)
-    return plan.census_cohort(membership, t.table("students"), dates)
+    # Census dates are a handful of days (one per year): as literals they reach the membership
+    # scan as a pushed filter, so only those days' rows are read before the join.
+    days = [r[0] for r in dates.select("census_date").distinct().collect()]
+    return plan.census_cohort(membership.where(F.col("calendardate").isin(days)), t.table("students"), dates)
 
 
 def census_cohort(spark: SparkSession, root: str, census_dates: DataFrame | None = None) -> DataFrame:
