@@ -85,7 +85,7 @@ def observation_facts(forms: DataFrame, users: DataFrame, groups: DataFrame, fir
                             F.col("fname").alias("auth_first"), F.col("lname").alias("auth_last"))
     topics = people.select(F.col("id").alias("topic_ids"), F.col("full_name").alias("topic_name"),
                            F.col("fname").alias("topic_first"), F.col("lname").alias("topic_last"))
-    f = (forms.where((F.to_date("date") >= cal.lit_date(first_day))
+    f = (forms.where((F.col("date") >= cal.lit_date(first_day).cast("timestamp_ntz"))
                      & F.coalesce(F.col("type").isin(types), F.lit(False)))
          .join(schools, "group_ids", "inner").join(authors, "author_ids", "left").join(topics, "topic_ids", "left"))
     abbrev = recode("school", abbreviations) if abbreviations else F.lit(None).cast("string")
