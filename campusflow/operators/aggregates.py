@@ -63,3 +63,17 @@ def exact_median(df: DataFrame, keys: list[str], col: str, out: str = "median")
             .agg(F.min(F.when(F.col("_cum") >= lo_pos, F.col(col))).alias("_lo"),
                  F.min(F.when(F.col("_cum") >= hi_pos, F.col(col))).alias("_hi"))
             .select(*keys, ((F.col("_lo") + F.col("_hi")) / 2.0).cast("double").alias(out)))
+
+
+def distinct_within(df: DataFrame, key: str) -> DataFrame:
+    """Distinct rows of ``df``, gathered per ``key`` through a set that is combined map-side.
+
+    Copies of a row collapse in the partial aggregation before the shuffle,
+    so even a row landed a huge number of times never floods one task, and
+    the result stays hash-partitioned by ``key`` for later joins and
+    aggregations on it.  One key's distinct rows must fit a task (say, one
+    student's school days).
+    """
+    rest = [c for c in df.columns if c != key]
+    return (df.groupBy(key).agg(F.collect_set(F.struct(*rest)).alias("_rows"))
+            .select(key, F.inline("_rows")).select(*df.columns))

@@ -6,12 +6,13 @@ reports are ratios of sums computed after aggregation, never averages of
 ratios.
 
 Scale notes.  Membership (student x school day) is the largest table.  It is
-shuffled once, on studentid: the de-duplication of membership and of marks
-both run on that partitioning, and the mark join on (studentid, date) and the
-student-dimension join reuse it (sessions from ``campusflow.session`` let a
-join reuse a partitioning on a subset of its keys).  One student's rows are
-bounded by the school calendar, so the partitioning cannot be skewed by a
-student.
+shuffled once, on studentid: membership and marks are de-duplicated per
+student through map-side-combined sets (copies collapse before the shuffle,
+however many there are), and the mark join on (studentid, date) and the
+student-dimension join reuse that partitioning (sessions from
+``campusflow.session`` let a join reuse a partitioning on a subset of its
+keys).  One student's rows are bounded by the school calendar, so no student
+can skew the partitioning.
 Every per-school window runs on rows already aggregated to one per school
 day or school week, so a large school never lands whole in one task.
 """
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusflow.functions import calendar as cal
+from campusflow.operators.aggregates import distinct_within
 from campusflow.operators.joins import assign_period, bounded_broadcast
 from campusflow.operators.windows import cume_rank, running
 
@@ -68,15 +70,14 @@ def student_days(membership: DataFrame, attendance: DataFrame, codes: DataFrame,
     m = membership.select("studentid", "schoolid", "calendardate", "yearid", "grade_level")
     if yearid is not None:
         m = m.where(F.col("yearid") == yearid)
-    m = m.repartition("studentid").dropDuplicates()
+    m = distinct_within(m, "studentid")
 
     code_dim = bounded_broadcast(codes.select(
         F.col("id").alias("attendance_codeid"), F.col("yearid").alias("code_yearid"),
         F.col("schoolid").alias("code_schoolid"), "att_code"))
     marks = (attendance.select("id", "studentid", "att_date", "attendance_codeid", "yearid", "schoolid")
-             .where(F.col("attendance_codeid").isNotNull())
-             .repartition("studentid")
-             .dropDuplicates(["studentid", "att_date", "id"]))
+             .where(F.col("attendance_codeid").isNotNull()))
+    marks = distinct_within(marks, "studentid")  # landed copies of a mark share all columns
     marks = (marks.join(code_dim,
                         (marks.attendance_codeid == code_dim.attendance_codeid)
                         & (marks.yearid == code_dim.code_yearid)
