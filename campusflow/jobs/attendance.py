@@ -173,8 +173,9 @@ def attendance_report_bundle(spark: SparkSession, root: str, yearid: int | None
     daily = plan.daily_attendance(days)
     terms = t.table("terms")
     for grain in ("school", "grade", "home_room"):
-        at_grain = writer.write(f"daily_{grain}", plan.daily_at_grain(daily, grain))
-        calendar = plan.attendance_calendar(at_grain, terms, plan.GRAIN_KEYS[grain])
+        # Each daily table holds daily_attendance's rows of its grain, with that query's columns.
+        at_grain = writer.write(f"daily_{grain}", daily.where(F.col("grain") == grain))
+        calendar = plan.attendance_calendar(plan.daily_at_grain(at_grain, grain), terms, plan.GRAIN_KEYS[grain])
         if grain == "school":
             calendar = writer.write("calendar", calendar)
         writer.write(f"weekly_{grain}", plan.weekly_ada(calendar, plan.GRAIN_KEYS[grain]))

@@ -75,7 +75,7 @@ def test_bundle_tables_equal_their_queries(spark, small_dir, scratch):
     assert rows(bundle["student_ada"]) == rows(jobs.student_ada(spark, small_dir, 28))
     daily = jobs.daily_attendance(spark, small_dir, 28)
     for grain in ("school", "grade", "home_room"):
-        assert rows(bundle[f"daily_{grain}"]) == rows(plan.daily_at_grain(daily, grain))
+        assert rows(bundle[f"daily_{grain}"]) == rows(daily.where(F.col("grain") == grain))
         assert bundle[f"daily_{grain}"].count() == manifest[f"daily_{grain}"]
     first_version = sinks.latest_manifest(spark, path)["version"]
     jobs.attendance_report_bundle(spark, small_dir, 27, path)
