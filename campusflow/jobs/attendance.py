@@ -437,3 +437,20 @@ FROM ({DAILY_ATTENDANCE_SQL}) WHERE grain = 'school'
 ADA_RANGE_STUDENTS_SQL = f"""
 SELECT * FROM ({STUDENT_ADA_SQL}) WHERE ada BETWEEN 90.0 AND 96.0
 """
+
+_BUNDLE_YEAR = "(SELECT max(yearid) FROM membership)"
+_MONDAY = "CAST(calendardate - CAST(dayofweek(calendardate) AS INTEGER) + 1 AS DATE)"
+
+ATTENDANCE_REPORT_BUNDLE_SQL = f"""
+WITH d AS (SELECT * FROM ({DAILY_ATTENDANCE_SQL}) WHERE yearid = {_BUNDLE_YEAR})
+SELECT 'student_days' AS table_name, count(*) AS rows FROM ({STUDENT_DAYS_SQL}) WHERE yearid = {_BUNDLE_YEAR}
+UNION ALL SELECT 'daily_school', count(*) FROM d WHERE grain = 'school'
+UNION ALL SELECT 'daily_grade', count(*) FROM d WHERE grain = 'grade'
+UNION ALL SELECT 'daily_home_room', count(*) FROM d WHERE grain = 'home_room'
+UNION ALL SELECT 'calendar', count(*) FROM d WHERE grain = 'school'
+UNION ALL SELECT 'weekly_school', count(DISTINCT (schoolid, {_MONDAY})) FROM d WHERE grain = 'school'
+UNION ALL SELECT 'weekly_grade', count(DISTINCT (schoolid, grade_level, {_MONDAY})) FROM d WHERE grain = 'grade'
+UNION ALL SELECT 'weekly_home_room', count(DISTINCT (schoolid, grade_level, home_room, {_MONDAY}))
+  FROM d WHERE grain = 'home_room'
+UNION ALL SELECT 'student_ada', count(*) FROM ({STUDENT_ADA_SQL})
+"""
