@@ -454,3 +454,51 @@ UNION ALL SELECT 'weekly_home_room', count(DISTINCT (schoolid, grade_level, home
   FROM d WHERE grain = 'home_room'
 UNION ALL SELECT 'student_ada', count(*) FROM ({STUDENT_ADA_SQL})
 """
+
+GRADE_CALENDAR_SQL = f"""
+WITH sd AS ({STUDENT_DAYS_SQL}),
+d AS (
+  SELECT schoolid, grade_level, yearid, calendardate, sum(enrolled) AS enrolled, sum(present) AS present
+  FROM sd GROUP BY schoolid, grade_level, yearid, calendardate
+), f AS (
+  SELECT schoolid, grade_level, yearid, min(calendardate) AS first_date FROM d GROUP BY schoolid, grade_level, yearid
+), q AS (
+  SELECT d.schoolid, d.grade_level, d.calendardate, arg_min(t.abbreviation, t.firstday) AS quarter
+  FROM d JOIN terms t ON t.yearid = d.yearid AND t.abbreviation IN ('Q1', 'Q2', 'Q3', 'Q4')
+   AND d.calendardate BETWEEN t.firstday AND t.lastday
+  GROUP BY d.schoolid, d.grade_level, d.calendardate
+)
+SELECT d.*, CAST(d.calendardate - CAST(dayofweek(d.calendardate) AS INTEGER) + 1 AS DATE) AS monday, q.quarter
+FROM d LEFT JOIN q ON q.schoolid = d.schoolid AND q.grade_level = d.grade_level AND q.calendardate = d.calendardate
+"""
+
+ATTENDANCE_TREND_BY_GRADE_SQL = f"""
+WITH cal AS ({GRADE_CALENDAR_SQL}),
+w AS (
+  SELECT schoolid, grade_level, yearid, monday, sum(present) AS wp, sum(enrolled) AS we
+  FROM cal GROUP BY schoolid, grade_level, yearid, monday
+),
+p AS (SELECT max(calendardate) AS as_of FROM cal),
+b AS (
+  SELECT p.as_of,
+    greatest((SELECT min(c.calendardate) FROM cal c
+              WHERE year(c.calendardate) - CASE WHEN month(c.calendardate) < 8 THEN 1 ELSE 0 END
+                  = year(p.as_of) - CASE WHEN month(p.as_of) < 8 THEN 1 ELSE 0 END),
+             CAST(p.as_of - CAST(dayofweek(p.as_of) AS INTEGER) + 1 - 42 AS DATE)) AS start_d
+  FROM p
+), nd AS (SELECT schoolid, grade_level, monday, count(*) AS n FROM cal GROUP BY schoolid, grade_level, monday),
+r AS (
+  SELECT c.*, 100 * w.wp / nullif(w.we, 0) >= 97.0 AS week_meets_goal, nd.n = 1 AS one_day_week
+  FROM cal c CROSS JOIN b
+  LEFT JOIN w ON w.schoolid = c.schoolid AND w.grade_level = c.grade_level AND w.monday = c.monday
+  LEFT JOIN nd ON nd.schoolid = c.schoolid AND nd.grade_level = c.grade_level AND nd.monday = c.monday
+  WHERE c.calendardate BETWEEN b.start_d AND b.as_of
+)
+SELECT schoolid, grade_level, calendardate, 'enrolled' AS measure, enrolled AS value, week_meets_goal,
+  one_day_week FROM r
+UNION ALL
+SELECT schoolid, grade_level, calendardate, 'present', present, week_meets_goal, one_day_week FROM r
+UNION ALL
+SELECT schoolid, grade_level, calendardate, 'goal', round_even(enrolled * 0.97, 0), week_meets_goal, one_day_week
+FROM r
+"""
