@@ -232,3 +232,57 @@ LAND_TEST_EXPORT_SQL = """
 SELECT trim(termname) AS termname, count(*) AS rows, count(DISTINCT studentid) AS students
 FROM test_results GROUP BY trim(termname)
 """
+
+
+def _phi_sql(x: str) -> str:
+    """The normal CDF by Abramowitz and Stegun 26.2.17, as in functions.stats.normal_cdf."""
+    z = f"abs({x})"
+    t = f"(1.0 / (1.0 + 0.2316419 * {z}))"
+    poly = (f"({t} * (0.319381530 + {t} * (-0.356563782 + {t} * (1.781477937 + {t} * (-1.821255978"
+            f" + {t} * 1.330274429)))))")
+    upper = f"(1.0 - exp(-{z} * {z} / 2.0) / 2.5066282746310002 * {poly})"
+    return f"(CASE WHEN {x} >= 0 THEN {upper} ELSE 1.0 - {upper} END)"
+
+
+GROWTH_SUMMARY_SQL = f"""
+WITH pairs AS ({GROWTH_PAIRS_SQL}),
+w(window_name, yr_offset) AS (VALUES ('fall_winter', 0), ('fall_spring', 0), ('winter_spring', 0),
+  ('spring_spring', 1), ('spring_winter', 1), ('fall_fall', 1), ('winter_winter', 1)),
+pb AS (SELECT *, CAST(floor(start_score / 10.0) * 10 AS INTEGER) AS start_band FROM pairs),
+norms AS (
+  SELECT measurementscale, start_grade, "window", start_band, avg(growth) AS typical, stddev_samp(growth) AS sd
+  FROM pb GROUP BY measurementscale, start_grade, "window", start_band
+), sc AS (
+  SELECT pb.*, CAST(pb.start_year + w.yr_offset + 1 AS INTEGER) AS end_year,
+    CAST(pb.start_year + w.yr_offset + 1 + 12 - pb.end_grade AS INTEGER) AS cohort,
+    CASE WHEN n.typical IS NOT NULL THEN pb.growth >= n.typical END AS met_typical,
+    CASE WHEN n.typical + 0.6744897501960817 * n.sd IS NOT NULL
+         THEN pb.growth >= n.typical + 0.6744897501960817 * n.sd END AS met_accelerated,
+    (pb.growth - n.typical) / nullif(n.sd, 0.0) AS gi
+  FROM pb JOIN w ON w.window_name = pb."window"
+  LEFT JOIN norms n ON n.measurementscale = pb.measurementscale AND n.start_grade = pb.start_grade
+   AND n."window" = pb."window" AND n.start_band = pb.start_band
+), sc2 AS (SELECT *, 100.0 * {_phi_sql("gi")} AS gp FROM sc),
+g AS (
+  SELECT end_year, end_schoolname, end_grade, cohort, measurementscale, "window", count(*) AS students,
+    avg(CAST(met_typical AS DOUBLE)) AS pct_typical, avg(CAST(met_accelerated AS DOUBLE)) AS pct_accelerated,
+    avg(CAST(negative AS DOUBLE)) AS pct_negative, avg(CAST(gp >= 50 AS DOUBLE)) AS pct_ge50,
+    avg(CAST(gp >= 75 AS DOUBLE)) AS pct_ge75, avg(end_score) AS mean_end_score,
+    median(CAST(end_score AS DOUBLE)) AS median_end_score, avg(growth) AS mean_growth,
+    median(CAST(growth AS DOUBLE)) AS median_growth, median(gi) AS median_growth_index,
+    median(gp) AS median_growth_percentile, avg(gp) AS mean_growth_percentile
+  FROM sc2 GROUP BY end_year, end_schoolname, end_grade, cohort, measurementscale, "window"
+), sn AS (
+  SELECT measurementscale, end_grade, "window", avg(mean_growth) AS st, stddev_samp(mean_growth) AS ssd
+  FROM g GROUP BY measurementscale, end_grade, "window"
+), gc AS (
+  SELECT g.*, (g.mean_growth - sn.st) / nullif(sn.ssd, 0.0) AS ci
+  FROM g LEFT JOIN sn ON sn.measurementscale = g.measurementscale AND sn.end_grade = g.end_grade
+   AND sn."window" = g."window"
+)
+SELECT end_year, end_schoolname, end_grade, cohort, measurementscale, "window", students, pct_typical,
+  pct_accelerated, pct_negative, pct_ge50, pct_ge75, mean_end_score, median_end_score, mean_growth, median_growth,
+  median_growth_index, median_growth_percentile, mean_growth_percentile,
+  100.0 * {_phi_sql("ci")} AS cohort_growth_percentile
+FROM gc
+"""
