@@ -41,8 +41,8 @@ class SliceSpec:
 
     @property
     def folder(self) -> str:
-        """Folder name of the slice under its table's folder."""
-        return "all" if self.key is None else f"{self.key}={self.lo}_{self.hi}"
+        """Folder name of the slice under its table's folder (no ``=``, so it never reads as a partition)."""
+        return "all" if self.key is None else f"{self.key}-{self.lo}-{self.hi}"
 
 
 def slice_rows(df: DataFrame, spec: SliceSpec) -> DataFrame:
