@@ -69,6 +69,12 @@ def scan_zipped_csv(spark: SparkSession, path: str, member: str, schema: StructT
                       "source_path")
 
 
+def jdbc_source(table_or_query: str) -> str:
+    """A table name as is, or a query (text starting with ``select``) wrapped as a subquery ``(query) q``."""
+    source = table_or_query.strip()
+    return f"({source}) q" if source.lower().startswith("select") else source
+
+
 def scan_jdbc(spark: SparkSession, url: str, table_or_query: str, properties: dict | None = None,
               partition_column: str | None = None, lower_bound=None, upper_bound=None,
               num_partitions: int | None = None) -> DataFrame:
@@ -79,10 +85,7 @@ def scan_jdbc(spark: SparkSession, url: str, table_or_query: str, properties: di
     top.  With a partition column and bounds, Spark issues one range query
     per partition instead of one serial read.
     """
-    source = table_or_query.strip()
-    if source.lower().startswith("select"):
-        source = f"({source}) q"
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", source)
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", jdbc_source(table_or_query))
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
     if partition_column is not None:

@@ -201,3 +201,9 @@ def test_zipped_csv_member_per_archive(spark, scratch):
     got = rows(out, "TermName", "StudentID", "TestRITScore")
     assert got == [("Fall 2018-2019", 7, 201), ("Spring 2018-2019", 7, None)]
     assert out.where(F.col("source_path").endswith("Fall.zip")).count() == 1
+
+
+def test_jdbc_source_wraps_queries():
+    assert files.jdbc_source(" attendance ") == "attendance"
+    assert files.jdbc_source("SELECT * FROM attendance WHERE yearid = 27") == \
+        "(SELECT * FROM attendance WHERE yearid = 27) q"
