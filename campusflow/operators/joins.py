@@ -55,10 +55,11 @@ def assign_period(df: DataFrame, date_col: str, periods: DataFrame, label: str,
     ``periods`` is a small dimension, optionally matched on equality ``keys``
     too.  It is reduced to one row per key holding its periods as an array
     sorted by start (then label), joined to the rows with a size-checked
-    broadcast hash join, and each row takes the first period of the array
-    that holds its date; when periods overlap the earliest start wins and no
-    match gives NULL.  The rows are never joined back to themselves and the
-    range test never becomes a nested-loop join.
+    broadcast hash join (without keys, the single array is a scalar
+    subquery), and each row takes the first period of the array that holds
+    its date; when periods overlap the earliest start wins and no match gives
+    NULL.  The rows are never joined back to themselves and the range test
+    never becomes a nested-loop join.
     """
     keys = keys or []
     out = out or label
