@@ -18,8 +18,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     a local session; on a cluster, enough that the largest shuffle (student
     days) gives partitions of at most a few hundred MB, e.g. its bytes / 128 MB.
     Joins may reuse a partitioning on a subset of their keys (membership
-    partitioned by student serves the join on student and date).  The web
-    UI stays off.
+    partitioned by student serves the join on student and date).  Checkpoint
+    files of this application's own checkpointed data are cleaned once no
+    longer referenced.  The web UI stays off.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -31,6 +32,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
         .config("spark.sql.requireAllClusterKeysForCoPartition", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
