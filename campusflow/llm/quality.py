@@ -76,7 +76,9 @@ def measure_texts(documents: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")), "n_repeat_words": covered,
         "n_shouts": F.length("marks") - F.length(F.replace("marks", F.lit("!"), F.lit(""))),
         "n_stop_words": F.size(F.filter("words", lambda word: F.lower(word).isin(STOP_WORDS)))}
-    return found.select("doc_id", *(count.cast("long").alias(name) for name, count in counts.items()))
+    # As the output of a generator the measures can't be moved into a later filter and computed there again.
+    measures = F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
+    return found.select("doc_id", F.inline(F.array(measures)))
 
 
 def passes(thresholds: tuple[Threshold, ...] = THRESHOLDS) -> Column:
