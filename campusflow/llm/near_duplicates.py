@@ -35,7 +35,7 @@ SKETCH_BITS = 512
 #: Six standard errors of the similarity that SAMPLES samples estimate.
 SLACK = 0.25
 #: Shingles and documents of one block; two blocks meet in a task.
-BLOCK_SHINGLES, BLOCK_DOCUMENTS = 400_000, 1_000
+BLOCK_SHINGLES, BLOCK_DOCUMENTS = 200_000, 400
 
 _SEEDS = mix(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64))
 _FACTORS, _MASKS = _SEEDS[:SAMPLES] | np.uint64(1), _SEEDS[SAMPLES:]

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -40,7 +40,7 @@ def _power_tables(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of ``base`` and of its inverse modulo 2^64."""
     have = _powers.get(base)
     if have is None or len(have[0]) < n:
-        size = max(n, 1 << 21) if have is None else max(n, 2 * len(have[0]))
+        size = max(n, BLOCK_BYTES + 1) if have is None else max(n, 2 * len(have[0]))
         tables = []
         for b in (base, pow(base, -1, 1 << 64)):
             t = np.full(size, b, np.uint64)
