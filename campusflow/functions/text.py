@@ -48,7 +48,7 @@ def join_with_empty(*parts, sep: str = "_") -> Column:
 def capitalize_first(c) -> Column:
     """Trimmed text with its first letter upper-case and the rest lower-case."""
     t = F.trim(_col(c))
-    return F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 20)))
+    return F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, F.lit(2), F.length(t))))
 
 
 def canonical_label(c, labels: list[str]) -> Column:

@@ -160,7 +160,8 @@ WHERE coalesce(testtype, 'Survey With Goals') = 'Survey With Goals' AND growthme
 RECENT_TERMS_SQL = f"""
 WITH d AS (SELECT *, {PARSE_TEST_DATE_EXPR} AS test_date FROM test_results),
 p AS (SELECT max(test_date) AS fd FROM d),
-c AS (SELECT CAST(fd - CAST(dayofweek(fd) AS INTEGER) - INTERVAL 4 YEAR AS DATE) AS cutoff FROM p)
+y AS (SELECT CAST(fd - INTERVAL 4 YEAR AS DATE) AS day FROM p),
+c AS (SELECT CAST(day - CAST(dayofweek(day) AS INTEGER) AS DATE) AS cutoff FROM y)
 SELECT termname, studentid, measurementscale, teststartdate, test_date, testritscore, testpercentile, grade, schoolname
 FROM d WHERE termname IN (SELECT termname FROM d, c WHERE d.test_date >= c.cutoff)
 """

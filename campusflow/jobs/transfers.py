@@ -91,19 +91,20 @@ d AS (SELECT census_date, schoolid, exitcode, exit_date, count(*) AS transfers F
 r AS (SELECT *, sum(transfers) OVER (PARTITION BY census_date, schoolid, exitcode ORDER BY exit_date ASC NULLS LAST
                                      ROWS UNBOUNDED PRECEDING) AS running FROM d),
 m AS (SELECT census_date, schoolid, exitcode,
-        CAST(date_diff('month', make_date(year(census_date), 10, 1), CAST(date_trunc('month', exit_date) AS DATE)) + 1 AS INTEGER) AS month_no,
+        CAST(greatest(0, date_diff('month', make_date(year(census_date), 10, 1), CAST(date_trunc('month', exit_date) AS DATE)) + 1) AS INTEGER) AS month_no,
         sum(transfers) AS transfers, max(running) AS run
       FROM r GROUP BY ALL),
-g AS (SELECT s.census_date, s.schoolid, k.exitcode, CAST(i + 1 AS INTEGER) AS month_no,
-        CAST(make_date(year(s.census_date), 10, 1) + to_months(CAST(i AS INTEGER)) AS DATE) AS month_start
+g AS (SELECT s.census_date, s.schoolid, k.exitcode, CAST(i AS INTEGER) AS month_no,
+        CAST(make_date(year(s.census_date), 10, 1) + to_months(CAST(i - 1 AS INTEGER)) AS DATE) AS month_start
       FROM (SELECT DISTINCT census_date, schoolid FROM c) s
       JOIN (SELECT DISTINCT census_date, exitcode FROM t) k ON k.census_date = s.census_date
-      CROSS JOIN range(12) AS r(i))
-SELECT g.census_date, g.schoolid, g.exitcode, g.month_no, g.month_start, CAST(m.transfers AS BIGINT) AS transfers,
+      CROSS JOIN range(13) AS r(i)),
+f AS (SELECT g.census_date, g.schoolid, g.exitcode, g.month_no, g.month_start, CAST(m.transfers AS BIGINT) AS transfers,
   CAST(last_value(m.run IGNORE NULLS) OVER (PARTITION BY g.census_date, g.schoolid, g.exitcode ORDER BY g.month_no
                                        ROWS UNBOUNDED PRECEDING) AS BIGINT) AS running
 FROM g LEFT JOIN m ON m.census_date = g.census_date AND m.schoolid = g.schoolid
-  AND m.exitcode = g.exitcode AND m.month_no = g.month_no
+  AND m.exitcode = g.exitcode AND m.month_no = g.month_no)
+SELECT * FROM f WHERE month_no > 0
 """
 
 TRANSFER_GOALS_SQL = f"""

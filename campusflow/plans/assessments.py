@@ -23,48 +23,43 @@ from pyspark.sql import functions as F
 
 from campusflow.operators.joins import bounded_broadcast
 
-# Titles of the two curricula's tests.
-TITLE_PATTERN = (r"(Wheatley-\d{2}-\d{2}-G.{1,2}-M{1,2})|(SY\d{2}-\d{2} Eureka G.{1,2} M\d{1,2})"
-                 r"|(Eureka G.{1,2} M\d{1,2} Topic)")
+CURRICULA = ("Eastwind", "Lumen")  # as named in their tests' titles
 BENCHMARK = 61  # percent correct at or above which a student meets the benchmark
 PAPER_SUFFIX = " (Paper Administration)"
 MIN_GROUP = 15
 METRICS = ["n_students", "pct_bm", "avg_pct_correct", "n_bm"]
 
 
-def _has(title: Column, text: str) -> Column:
-    return F.coalesce(title.contains(text), F.lit(False))
+def classify_titles(assessments: DataFrame, curricula: tuple[str, ...] = CURRICULA) -> DataFrame:
+    """Curriculum, type, subtype, module and type number of each curriculum test, from the words of its title.
 
-
-def classify_titles(assessments: DataFrame, title_pattern: str = TITLE_PATTERN) -> DataFrame:
-    """Curriculum, type, subtype, module and type number of each curriculum test, from its title.
-
-    Type by priority: ``Topic`` (as ``TA``), ``Checkpoint``, ``MM``, ``EOM``.
-    Subtype: ``OER`` over ``SR``.  Module: ``M`` and one or two digits.  The
-    type number is the text after ``Topic`` or ``Checkpoint``.
+    A title reads ``SY18-19 Eastwind G5 M2 Topic B``: year, one of
+    ``curricula``, grade, module, then the kind of test.  ``Topic`` becomes
+    type ``TA``; the words after ``Topic`` or ``Checkpoint`` are the type
+    number; other tests are ``MM`` or ``EOM``.  ``OER`` or ``SR`` names the
+    answer form.  Titles without a curriculum as their second word drop out.
     """
-    t = F.col("title")
-    kind = (F.when(_has(t, "Topic"), F.lit("TA")).when(_has(t, "Checkpoint"), F.lit("Checkpoint"))
-            .when(_has(t, "MM"), F.lit("MM")).when(_has(t, "EOM"), F.lit("EOM")))
-    number = F.when(kind.isin("TA", "Checkpoint"),
-                    F.regexp_replace(t, r"(.+)(Checkpoint|Topic) ([A-Z|0-9])", "$3"))
-    return (assessments.where(F.coalesce(t.rlike(title_pattern), F.lit(False)))
-            .select("assessment_id", "title",
-                    F.when(_has(t, "Eureka"), F.lit("Eureka")).otherwise(F.lit("Wheatley")).alias("curriculum"),
-                    kind.alias("type"),
-                    F.when(_has(t, "OER"), F.lit("OER")).when(_has(t, "SR"), F.lit("SR")).alias("eom_type"),
-                    F.regexp_substr(t, F.lit(r"M\d{1,2}")).alias("module"), number.alias("type_number")))
+    words = F.split(F.replace(F.col("title"), F.lit(PAPER_SUFFIX), F.lit("")), " ")
+    topic, check = F.array_position(words, "Topic"), F.array_position(words, "Checkpoint")
+    at = F.when(topic > 0, topic).when(check > 0, check)
+    kind = (F.when(topic > 0, "TA").when(check > 0, "Checkpoint")
+            .when(F.array_contains(words, "MM"), "MM").when(F.array_contains(words, "EOM"), "EOM"))
+    return (assessments.where(F.get(words, 1).isin(list(curricula)))
+            .select("assessment_id", "title", F.get(words, 1).alias("curriculum"), kind.alias("type"),
+                    F.when(F.array_contains(words, "OER"), "OER").when(F.array_contains(words, "SR"), "SR").alias("eom_type"),
+                    F.get(words, 3).alias("module"),
+                    F.array_join(F.slice(words, (at + 1).cast("int"), F.size(words)), " ").alias("type_number")))
 
 
 def classify_assessments(responses: DataFrame, assessments: DataFrame, roster: DataFrame, students: DataFrame,
-                         since, title_pattern: str = TITLE_PATTERN) -> DataFrame:
+                         since, curricula: tuple[str, ...] = CURRICULA) -> DataFrame:
     """This year's curriculum test responses with the student's record and the test's classification.
 
     The test name joins curriculum, grade, module, type, type number and
     subtype (missing parts are skipped), without the paper-administration
     suffix.
     """
-    tests = bounded_broadcast(classify_titles(assessments, title_pattern))
+    tests = bounded_broadcast(classify_titles(assessments, curricula))
     ids = roster.select("student_id", F.col("local_student_id").try_cast("long").alias("local_student_id"))
     sis = students.select(F.col("student_number").alias("local_student_id"), "lastfirst", "grade_level",
                           "schoolid", "home_room")

@@ -24,25 +24,12 @@ from pyspark.sql import functions as F
 from campusflow.functions import calendar as cal
 from campusflow.operators.joins import bounded_broadcast
 
-NETWORK_TYPE = "KIPP School"  # account type of the network's own schools
-NETWORK_PATTERN = "KIPP"  # text that marks network and former network school types
+NETWORK_TYPE = "Network School"  # account type of the network's own schools
+NETWORK_PATTERN = "Network"  # text that marks network and former network school types
 COLLEGE = "College"
 ACCEPTED = "Accepted"
 ENROLLED_STATUSES = ["Attending", "Withdrawn"]
 
-# Short labels of school types for pathways, as used by the outcome reports (public and private
-# four-year labels in their correct order).
-SCHOOL_TYPE_LABELS = [
-    ("KIPP School", "KIPP"), ("Former KIPP School", "KIPP"), ("Noble", "Noble"),
-    ("Magnet Public School", "Magnet"), ("Traditional Public School", "TPS"),
-    ("Charter Public School", "Charter"), ("Alternative High School", "Alt"),
-    ("National/Boarding School", "Boarding"), ("Independent Day School", "Day"),
-    ("Therapeutic School", "Therapeutic"), ("Early College High School", "Early College HS"),
-    ("Private/Parochial Day School", "Private"), ("Private less-than 2 yr", "Private (< 2yr)"),
-    ("Private 2 yr", "Private (2 yr)"), ("Public 2 yr", "Public (2 yr)"),
-    ("Private 4 yr", "Private College"), ("Public 4 yr", "Public College"), ("Other", "Other"),
-]
-
 # Enrollment statuses shown on a timeline.
 TIMELINE_STATUSES = ["Graduated", "Transferred out", "Withdrawn", "Attending", "Matriculated", "Other",
                      "Did Not Enroll", "Deferred"]
@@ -55,7 +42,7 @@ def _contains(col: str, text: str) -> Column:
 
 def enrollment_history(contacts: DataFrame, enrollments: DataFrame, accounts: DataFrame,
                        class_year: int | None = None, partners: list[str] | None = None,
-                       partner_type: str = "Noble") -> DataFrame:
+                       partner_type: str = "Partner") -> DataFrame:
     """One row per person and enrollment, with school type and graduation rates.
 
     The starting grade is raised to at least 8 (NULL stays NULL).  Schools
@@ -293,15 +280,11 @@ def four_to_two_melt(intents: DataFrame, enrollments: DataFrame, accounts: DataF
     return four.join(first, "id", "left")
 
 
-def school_type_labels(spark) -> DataFrame:
-    """The school-type label lookup as a small table."""
-    return spark.createDataFrame(SCHOOL_TYPE_LABELS, "type string, type_short string")
-
-
 def enrollment_pathways(history: DataFrame, labels: DataFrame, class_year: int | None = None,
                         split_partners: bool = False, excluded: str = NETWORK_PATTERN) -> DataFrame:
     """Per person, non-network school types in start order, joined by dashes and ended with ``-end``.
 
+    ``labels`` has a short label per school type (``type, type_short``).
     Types without a label drop out.  With ``split_partners`` the partner
     type replaces the school type.  Returns ``id, sequence``.
     """

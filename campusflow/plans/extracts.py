@@ -16,6 +16,7 @@ broadcast) before a per-row check.
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -41,8 +42,12 @@ class SliceSpec:
 
     @property
     def folder(self) -> str:
-        """Folder name of the slice under its table's folder (no ``=``, so it never reads as a partition)."""
-        return "all" if self.key is None else f"{self.key}-{self.lo}-{self.hi}"
+        """Folder name of the slice under its table's folder, its own for each choice of rows and columns.
+
+        It has no ``=``, so it never reads as a partition.
+        """
+        rows = "all" if self.key is None else f"{self.key}-{self.lo}-{self.hi}"
+        return f"{rows}-{zlib.crc32(','.join(self.columns).encode()):08x}"
 
 
 def slice_rows(df: DataFrame, spec: SliceSpec) -> DataFrame:

@@ -70,9 +70,9 @@ def clean_test_events(results: DataFrame) -> DataFrame:
 
 
 def recent_terms(results: DataFrame, first_day, years: int = 4) -> DataFrame:
-    """Every row of the terms that have a test on or after (Sunday of first_day) - years."""
+    """Every row of the terms that have a test on or after the Sunday of ``first_day`` less ``years``."""
     dated = results.withColumn("test_date", cal.parse_test_date("teststartdate"))
-    cutoff = cal.add_years(cal.sunday_floor(cal.lit_date(first_day)), -years)
+    cutoff = cal.sunday_floor(cal.add_years(cal.lit_date(first_day), -years))
     recent = dated.where(F.col("test_date") >= cutoff).select("termname").distinct()
     return (dated.join(recent, "termname", "left_semi")
             .select("termname", "studentid", "measurementscale", "teststartdate", "test_date",

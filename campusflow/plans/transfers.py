@@ -82,25 +82,25 @@ def transfers_dense(daily_by_reason: DataFrame, cohort: DataFrame, as_of=None) -
 
     The grid holds every school of the census cohort and every exit code seen
     among that census's transfers.  Running counts carry forward from the
-    latest earlier month; months starting after ``as_of`` are masked.
+    latest earlier month, transfers before October included (month 0 of the
+    grid, which is not returned); months starting after ``as_of`` are masked.
     """
     schools = cohort.select("census_date", "schoolid").distinct()
     codes = daily_by_reason.select("census_date", "exitcode").distinct()
     october = F.make_date(F.year("census_date"), F.lit(10), F.lit(1))
     grid = (schools.join(codes, "census_date", "inner")
             .select("census_date", "schoolid", "exitcode",
-                    F.posexplode(F.sequence(october, F.add_months(october, 11),
-                                            F.expr("INTERVAL 1 MONTH"))).alias("_i", "month_start"))
-            .withColumn("month_no", (F.col("_i") + 1).cast("int")).drop("_i"))
-    october_d = F.make_date(F.year("census_date"), F.lit(10), F.lit(1))
+                    F.posexplode(F.sequence(F.add_months(october, -1), F.add_months(october, 11),
+                                            F.expr("INTERVAL 1 MONTH"))).alias("month_no", "month_start")))
     monthly = (daily_by_reason
-               .withColumn("month_no", (F.months_between(cal.month_start("exit_date"), october_d) + 1)
-                           .cast("int"))
+               .withColumn("month_no", F.greatest(
+                   F.lit(0), F.months_between(cal.month_start("exit_date"), october) + 1).cast("int"))
                .groupBy("census_date", "schoolid", "exitcode", "month_no")
                .agg(F.sum("transfers").alias("transfers"), F.max("running").alias("_run")))
     keys = ["census_date", "schoolid", "exitcode"]
     out = (grid.join(monthly, keys + ["month_no"], "left")
-           .withColumn("running", F.last("_run", ignorenulls=True).over(running(keys, ["month_no"]))))
+           .withColumn("running", F.last("_run", ignorenulls=True).over(running(keys, ["month_no"])))
+           .where("month_no > 0"))
     if as_of is not None:
         future = F.col("month_start") > cal.lit_date(as_of)
         out = (out.withColumn("transfers", F.when(~future, F.col("transfers")))

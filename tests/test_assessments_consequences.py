@@ -17,11 +17,11 @@ D, T = dt.date, dt.datetime
 @pytest.fixture(scope="module")
 def tests_world(spark):
     assessments = spark.createDataFrame([
-        (1, "SY17-18 Eureka G5 M1 Topic A Quiz"),
-        (2, "SY17-18 Eureka G5 M1 EOM OER (Paper Administration)"),
-        (3, "Wheatley-17-18-G5-MM Checkpoint 2"),
+        (1, "SY17-18 Eastwind G5 M1 Topic A Quiz"),
+        (2, "SY17-18 Eastwind G5 M1 EOM OER (Paper Administration)"),
+        (3, "SY16-17 Lumen G5 M3 Checkpoint 2"),
         (4, "Science unit test"),
-        (5, "SY17-18 Eureka G5 M1 EOM OER")], "assessment_id long, title string")
+        (5, "SY17-18 Eastwind G5 M1 EOM OER")], "assessment_id long, title string")
     responses = spark.createDataFrame([
         (100, 1, D(2017, 9, 10), 70.0), (101, 1, D(2017, 9, 11), 50.0), (102, 1, D(2017, 9, 12), 61.0),
         (100, 2, D(2017, 10, 1), 80.0), (100, 4, D(2017, 10, 1), 90.0), (100, 3, D(2016, 10, 1), 90.0),
@@ -38,9 +38,9 @@ def test_titles_classified(tests_world):
     assessments = tests_world[0]
     got = {r.assessment_id: (r.curriculum, r.type, r.eom_type, r.module, r.type_number)
            for r in asm.classify_titles(assessments).collect()}
-    assert got[1] == ("Eureka", "TA", None, "M1", "A Quiz")
-    assert got[2] == ("Eureka", "EOM", "OER", "M1", None)
-    assert got[3][:2] == ("Wheatley", "Checkpoint") and got[3][4] == "2"
+    assert got[1] == ("Eastwind", "TA", None, "M1", "A Quiz")
+    assert got[2] == ("Eastwind", "EOM", "OER", "M1", None)
+    assert got[3][:2] == ("Lumen", "Checkpoint") and got[3][4] == "2"
     assert 4 not in got
 
 
@@ -49,8 +49,8 @@ def test_classified_summary_and_catalog(tests_world):
     c = asm.classify_assessments(responses, assessments, roster, students, D(2017, 8, 1))
     names = rows(c.select("assessment_id", "test_name").distinct())
     # A student without a school record has no grade, so that part of the name is skipped.
-    assert names == [(1, "Eureka 5 M1 TA A Quiz"), (1, "Eureka M1 TA A Quiz"), (2, "Eureka 5 M1 EOM OER"),
-                     (5, "Eureka 5 M1 EOM OER")]  # the paper suffix is dropped; last year's test is not here
+    assert names == [(1, "Eastwind 5 M1 TA A Quiz"), (1, "Eastwind M1 TA A Quiz"), (2, "Eastwind 5 M1 EOM OER"),
+                     (5, "Eastwind 5 M1 EOM OER")]  # the paper suffix is dropped; last year's test is not here
     s = asm.assessment_summary(c, schools)
     by_id = {r.assessment_id: r for r in s.collect()}
     # Student 102 has no school record, so the test counts two school rows and one NULL-school row dropped by the join.
@@ -81,12 +81,12 @@ def test_standard_mastery_fractions(spark, tests_world):
 
 def test_matrix_orders_tests_by_median_date(spark):
     summary = spark.createDataFrame([
-        ("NS", 5, "Eureka", "TA", "late test", D(2017, 11, 1), 20, 0.5),
-        ("NS", 5, "Eureka", "TA", "early test", D(2017, 9, 1), 20, 0.25),
-        ("SS", 5, "Eureka", "TA", "early test", D(2017, 9, 3), 10, 1.0)],
+        ("NS", 5, "Eastwind", "TA", "late test", D(2017, 11, 1), 20, 0.5),
+        ("NS", 5, "Eastwind", "TA", "early test", D(2017, 9, 1), 20, 0.25),
+        ("SS", 5, "Eastwind", "TA", "early test", D(2017, 9, 3), 10, 1.0)],
         "school string, grade_level int, curriculum string, type string, test_name string, date_taken_1 date, "
         "n_students long, pct_bm double")
-    mat = asm.assessment_matrix(summary, 5, "Eureka", ["TA"])
+    mat = asm.assessment_matrix(summary, 5, "Eastwind", ["TA"])
     assert mat.columns == ["school", "early test", "late test"]
     assert rows(mat) == [("NS", 25.0, 50.0)]
 

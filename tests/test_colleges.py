@@ -29,8 +29,8 @@ def world(spark):
         ("p3", "Cy", "Oz", "Cy Oz", "u2", 2016, None),
         ("p4", "Di", "Xu", "Di Xu", "u2", 2022, "Network Ascend Middle")], CONTACT_DDL)
     accounts = spark.createDataFrame([
-        ("s0", "Network Ascend", "rt_hs", "KIPP School", None, None),
-        ("s1", "Noble Street", "rt_hs", "Charter Public School", None, None),
+        ("s0", "Network Ascend", "rt_hs", "Network School", None, None),
+        ("s1", "Harbor Street", "rt_hs", "Charter Public School", None, None),
         ("s2", "City High", "rt_hs", "Traditional Public School", None, None),
         ("c1", "Top U", "rt_c", "Private 4 yr", 90.0, 85.0),
         ("c2", "Mid U", "rt_c", "Public 4 yr", 70.0, 70.0),
@@ -63,10 +63,10 @@ def world(spark):
 
 
 def test_history_raises_grade_and_flags_partners(world):
-    h = plan.enrollment_history(world["contacts"], world["enrollments"], world["accounts"], partners=["Noble Street"])
+    h = plan.enrollment_history(world["contacts"], world["enrollments"], world["accounts"], partners=["Harbor Street"])
     got = {r.enrollment_id: (r.node_grade, r.partner, r.type_partner) for r in h.collect()}
-    assert got["e1"] == (8, False, "KIPP School")
-    assert got["e2"] == (9, True, "Noble")
+    assert got["e1"] == (8, False, "Network School")
+    assert got["e2"] == (9, True, "Partner")
     assert got["e4"][0] is None
 
 
@@ -97,7 +97,10 @@ def test_summer_and_four_to_two_melt(world):
 
 def test_pathways_members_outcomes_timeline(spark, world):
     h = plan.enrollment_history(world["contacts"], world["enrollments"], world["accounts"])
-    paths = plan.enrollment_pathways(h, plan.school_type_labels(spark))
+    labels = spark.createDataFrame([
+        ("Charter Public School", "Charter"), ("Traditional Public School", "TPS"), ("Public 4 yr", "Public College"),
+        ("Public 2 yr", "Public (2 yr)")], "type string, type_short string")
+    paths = plan.enrollment_pathways(h, labels)
     got = dict(rows(paths))
     assert got["p1"] == "charter-tps-public college-end"
     assert got["p2"] == "charter-public (2 yr)-end"

@@ -82,7 +82,7 @@ def test_slices_round_trip_and_rerun_replaces(spark, small_dir, scratch):
     assert first == again
     m = spark.read.parquet(os.path.join(small_dir, "membership.parquet"))
     expected = m.where("yearid = 27").select("studentid", "calendardate")
-    landed = spark.read.parquet(os.path.join(scratch, "membership", "yearid-27-28"))
+    landed = spark.read.parquet(os.path.join(scratch, "membership", specs[0].folder))
     assert landed.columns == ["studentid", "calendardate"]
     assert rows(landed) == rows(expected)  # a bag: repeated membership rows stay
     n = expected.count()
