@@ -43,7 +43,6 @@ SCOPES = {"ul", "ol", "dl", "table", "article", "section", "main", "div", "body"
 
 _TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
-_ARTICLE = re.compile("<article", re.IGNORECASE)
 _PART = re.compile(r"[a-z]+")
 
 
@@ -211,10 +210,9 @@ def _outlines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _fillings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Texts of pages without an article, once per page, with their slots; articles need no template."""
+    """Each page's texts, once per page, with their slots."""
     for batch in batches:
         rows = [(host, slot, text) for host, page, reference in zip(batch["host"], batch["html"], batch["outline"])
-                if not _ARTICLE.search(page or "")
                 for slot, text in {(b.node.slot[0], b.text) for b in _read(page, reference)[1]}]
         yield pd.DataFrame(rows, columns=["host", "slot", "text"])
 
@@ -250,7 +248,8 @@ def extract_text(pages: DataFrame, share: float = 0.5, least: int = 3) -> DataFr
     hosts = materialize(shapes.groupBy("host", "outline").agg(F.count("*").alias("n")).groupBy("host").agg(
         F.max_by("outline", F.struct("n", "outline")).alias("outline"), F.sum("n").alias("pages")))
     known = rows.join(hosts, "host", "left")
-    often = (known.select("host", "html", "outline").mapInPandas(_fillings, "host string, slot string, text string")
+    # Text inside an article never is template, so only pages without one are looked at.
+    often = (known.where(~F.col("html").rlike("(?i)<article")).select("host", "html", "outline").mapInPandas(_fillings, "host string, slot string, text string")
              .groupBy("host", "slot", "text").agg(F.count("*").alias("n")).where(F.col("n") >= least)
              .join(hosts.select("host", "pages"), "host").where(F.col("n") >= share * F.col("pages")))
     template = materialize(often.groupBy("host").agg(F.collect_list(F.struct("slot", "text")).alias("template")))
