@@ -1,12 +1,12 @@
 """Passages that repeat across or within documents: found as repeated paths of a sparse token de Bruijn graph.
 
-The graph's edges are runs of six words.  Of every window of 20 words the run
+The graph's edges are runs of eight words.  Of every window of 20 words the run
 with the smallest hash is drawn, so equal windows always share an edge at the
-same place.  Edges that occur once end there.  Of the repeated ones, those
-that are always surrounded by the same neighbours compact into paths: wherever
-one edge of a path occurs, the whole path does, so the first occurrence of any
-of its edges settles every window inside the path.  Windows that reach beyond
-a path are settled one by one by their own first occurrence.
+same place.  Edges that occur once end there.  All windows that draw one
+occurrence of an edge overlap, and compact into one path of up to 32 words.
+Wherever a path recurs, all of its windows do, so its first occurrence settles
+them at once.  Only where an edge lies on several paths, where the graph
+branches, are the windows of each path's first occurrence looked up one by one.
 """
 
 from __future__ import annotations
@@ -19,17 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from campusflow.llm.tables import materialize
+from campusflow.llm.tables import materialize, write_out
 from campusflow.llm.words import Words, blocks, mix, ragged, span_hashes
 
-WINDOW_WORDS, EDGE_WORDS = 20, 6
+WINDOW_WORDS, EDGE_WORDS = 20, 8
 _RUNS = WINDOW_WORDS - EDGE_WORDS + 1
 _PLACE = np.uint64((1 << 28) - 1)
 _BASE = 0xD1342543DE82EF95
+#: Marks of an edge in a text: its path starts earlier elsewhere; or it doesn't, but the edge lies on other paths too.
+LATER, OPEN = 1, 2
 
 
 class Edges:
-    """The windows of a block's texts and the edge that each of them draws."""
+    """The windows of a block's texts, the edge that each of them draws, and the path around each drawn edge."""
 
     def __init__(self, words: Words):
         self.words = words
@@ -42,26 +44,33 @@ class Edges:
         for step in (1, 2, 4, _RUNS - 8):
             least = np.minimum(least[:-step], least[step:]) if len(least) > step else least[:0]
         self.drawn = (least[self.windows] & _PLACE).astype(np.int64)
-        new = np.ones(len(self.drawn), bool)
-        new[1:] = self.drawn[1:] != self.drawn[:-1]
-        self.places, self.owner = self.drawn[new], self.text[new]
+
+    def paths(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Place, text and path of each drawn edge; a path is a hash of its words and of the edge's place in it."""
+        new = np.flatnonzero(np.diff(self.drawn, prepend=-1))
+        places, begins = self.drawn[new], self.windows[new]
+        ends = self.windows[np.append(new[1:], len(self.drawn)) - 1] + WINDOW_WORDS if len(new) else begins
+        words = span_hashes(self.words.hashes, begins, ends, _BASE)
+        return places, self.text[new], mix(words + (places - begins).astype(np.uint64))
+
+    def marked(self, batch: pa.RecordBatch, row: int, end: int) -> np.ndarray:
+        """For each window the mark of its edge: LATER, OPEN or 0."""
+        marks, owner = _known(batch, "edges", row, end)
+        inside = marks // 4 < self.words.counts[owner]
+        state = np.zeros(len(self.words.hashes), np.int8)
+        state[(self.words.first[owner] + marks // 4)[inside]] = marks[inside] % 4
+        return state[self.drawn]
 
 
 def _find_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, end, data, offsets in blocks(batch.column("text")):
             edges = Edges(Words(data, offsets))
-            at, owner = edges.places, edges.owner
-            if not len(at):
-                continue
-            same = owner[1:] == owner[:-1]
-            before, after = at.copy(), at.copy()
-            before[1:][same], after[:-1][same] = at[:-1][same], at[1:][same]
-            around = span_hashes(edges.words.hashes, before, after + EDGE_WORDS, _BASE) + (at - before).astype(np.uint64)
+            at, owner, paths = edges.paths()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(edges.keys[at].view(np.int64)), batch.column("doc_id").slice(row, end - row).take(pa.array(owner)),
-                 pa.array(at - edges.words.first[owner]), pa.array(mix(around).view(np.int64))],
-                ["edge", "doc_id", "place", "around"])
+                [pa.array(edges.keys[at].view(np.int64)), pa.array(paths.view(np.int64)),
+                 batch.column("doc_id").slice(row, end - row).take(pa.array(owner)),
+                 pa.array(at - edges.words.first[owner])], ["edge", "path", "doc_id", "place"])
 
 
 def _known(batch: pa.RecordBatch, column: str, row: int, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,35 +80,12 @@ def _known(batch: pa.RecordBatch, column: str, row: int, end: int) -> tuple[np.n
     return lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64), np.repeat(np.arange(end - row), sizes)
 
 
-def _settle(edges: Edges, marks: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Masks over the windows: those known to start earlier elsewhere, and those still to be looked up.
-
-    ``marks`` are the repeated edges of the texts ``owner``: four times the
-    place, plus 2 if the surroundings never vary, plus 1 if an earlier
-    occurrence exists.
-    """
-    words = edges.words
-    state = np.zeros(len(words.hashes) + 1, np.int8)
-    state[words.first[owner] + marks // 4] = 4 + marks % 4
-    at = edges.places
-    plain = state[at] >= 6
-    joined = plain[1:] & plain[:-1] & (edges.owner[1:] == edges.owner[:-1])
-    path = np.concatenate([[0], np.cumsum(~joined)]) if len(at) else np.zeros(0, np.int64)
-    heads = np.flatnonzero(np.concatenate([[True], ~joined])) if len(at) else path
-    first = at[heads]
-    last = at[np.append(heads[1:], len(at)) - 1] + EDGE_WORDS if len(at) else first
-    edge = np.searchsorted(at, edges.drawn)
-    inside = (edges.windows >= first[path[edge]]) & (edges.windows + WINDOW_WORDS <= last[path[edge]])
-    found = state[edges.drawn]
-    return inside & (found % 2 == 1), (found >= 4) & ~inside
-
-
 def _find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         batch = batch.filter(batch.column("edges").is_valid())
         for row, end, data, offsets in blocks(batch.column("text")):
             edges = Edges(Words(data, offsets))
-            _, open_ = _settle(edges, *_known(batch, "edges", row, end))
+            open_ = edges.marked(batch, row, end) == OPEN
             at, owner = edges.windows[open_], edges.text[open_]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(span_hashes(edges.words.hashes, at, at + WINDOW_WORDS, _BASE).view(np.int64)),
@@ -113,8 +99,9 @@ def _cut(layout: bool):
         for batch in batches:
             for row, end, data, offsets in blocks(batch.column("text")):
                 edges = Edges(words := Words(data, offsets))
-                later, _ = _settle(edges, *_known(batch, "edges", row, end))
+                later = edges.marked(batch, row, end) == LATER
                 places, owner = _known(batch, "windows", row, end)
+                places, owner = (x[places + WINDOW_WORDS <= words.counts[owner]] for x in (places, owner))
                 begins = np.concatenate([edges.windows[later], words.first[owner] + places])
                 depth = np.zeros(len(words.hashes) + WINDOW_WORDS + 1, np.int64)
                 np.add.at(depth, begins, 1)
@@ -155,18 +142,21 @@ def remove_repeated_passages(documents: DataFrame, layout: bool = False, others:
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
                              F.struct(F.lit(True).alias("row"), *others).alias("others"))
     found = texts.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(
-        _find_edges, "edge long, doc_id long, place long, around long")
+        _find_edges, "edge long, path long, doc_id long, place long")
     often = found.groupBy("edge").count().where("count > 1").select("edge")
-    repeated = materialize(found.join(often, "edge"))
-    first = repeated.groupBy("edge").agg(
-        F.min(F.struct("doc_id", "place")).alias("first"), (F.min("around") == F.max("around")).alias("plain"))
-    later = F.struct("doc_id", "place") != F.col("first")
-    edges = materialize(repeated.join(first, "edge").groupBy("doc_id").agg(F.collect_list(
-        4 * F.col("place") + 2 * F.col("plain").cast("long") + later.cast("long")).alias("edges")))
+    repeated = write_out(found.join(often, "edge"))
+    start = F.struct("doc_id", "place")
+    paths = repeated.groupBy("path").agg(F.min(start).alias("first"), F.min("edge").alias("edge"), F.count("*").alias("n"))
+    branching = repeated.groupBy("edge").agg((F.min("path") < F.max("path")).alias("branches")).where("branches")
+    later = (repeated.join(paths.where("n > 1").select("path", "first"), "path").where(start != F.col("first"))
+             .select("doc_id", (4 * F.col("place") + LATER).alias("mark")))
+    open_ = paths.join(branching, "edge").select("first.doc_id", (4 * F.col("first.place") + OPEN).alias("mark"))
+    edges = materialize(later.union(open_).groupBy("doc_id").agg(F.collect_list("mark").alias("edges")))
     noted = texts.join(edges, "doc_id", "left")
+    # All of noted's columns go in, so that the texts are shuffled once for this step and the last one.
     windows = noted.mapInArrow(_find_windows, "window long, doc_id long, place long")
-    first = windows.groupBy("window").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
-    removed = (windows.join(first.where("n > 1").select("window", "first"), "window").where(later)
+    first = windows.groupBy("window").agg(F.min(start).alias("first"), F.count("*").alias("n"))
+    removed = (windows.join(first.where("n > 1").select("window", "first"), "window").where(start != F.col("first"))
                .groupBy("doc_id").agg(F.collect_list("place").alias("windows")))
     schema = StructType.fromDDL("doc_id long, n_words long, n_removed long, kept_text string").add(texts.schema["others"])
     return noted.join(removed, "doc_id", "left").mapInArrow(_cut(layout), schema)
