@@ -82,7 +82,6 @@ def _known(batch: pa.RecordBatch, column: str, row: int, end: int) -> tuple[np.n
 
 def _find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        batch = batch.filter(batch.column("edges").is_valid())
         for row, end, data, offsets in blocks(batch.column("text")):
             edges = Edges(Words(data, offsets))
             open_ = edges.marked(batch, row, end) == OPEN
@@ -143,20 +142,24 @@ def remove_repeated_passages(documents: DataFrame, layout: bool = False, others:
                              F.struct(F.lit(True).alias("row"), *others).alias("others"))
     found = texts.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(
         _find_edges, "edge long, path long, doc_id long, place long")
-    often = found.groupBy("edge").count().where("count > 1").select("edge")
+    # The small sides of joins are written first: Spark splits the rows of a hot key only between plain shuffles.
+    often = write_out(found.groupBy("edge").count().where("count > 1").select("edge"))
     repeated = write_out(found.join(often, "edge"))
     start = F.struct("doc_id", "place")
-    paths = repeated.groupBy("path").agg(F.min(start).alias("first"), F.min("edge").alias("edge"), F.count("*").alias("n"))
+    paths = write_out(repeated.groupBy("path").agg(
+        F.min(start).alias("first"), F.min("edge").alias("edge"), F.count("*").alias("n")))
     branching = repeated.groupBy("edge").agg((F.min("path") < F.max("path")).alias("branches")).where("branches")
     later = (repeated.join(paths.where("n > 1").select("path", "first"), "path").where(start != F.col("first"))
              .select("doc_id", (4 * F.col("place") + LATER).alias("mark")))
     open_ = paths.join(branching, "edge").select("first.doc_id", (4 * F.col("first.place") + OPEN).alias("mark"))
     edges = materialize(later.union(open_).groupBy("doc_id").agg(F.collect_list("mark").alias("edges")))
-    noted = texts.join(edges, "doc_id", "left")
-    # All of noted's columns go in, so that the texts are shuffled once for this step and the last one.
-    windows = noted.mapInArrow(_find_windows, "window long, doc_id long, place long")
-    first = windows.groupBy("window").agg(F.min(start).alias("first"), F.count("*").alias("n"))
-    removed = (windows.join(first.where("n > 1").select("window", "first"), "window").where(start != F.col("first"))
+    windows = write_out(texts.select("doc_id", "text").join(
+        edges.where(F.exists("edges", lambda mark: mark % 4 == OPEN)), "doc_id").mapInArrow(
+        _find_windows, "window long, doc_id long, place long"))
+    first = write_out(windows.groupBy("window").agg(F.min(start).alias("first"), F.count("*").alias("n"))
+                      .where("n > 1").select("window", "first"))
+    removed = (windows.join(first, "window").where(start != F.col("first"))
                .groupBy("doc_id").agg(F.collect_list("place").alias("windows")))
+    noted = texts.join(edges, "doc_id", "left")
     schema = StructType.fromDDL("doc_id long, n_words long, n_removed long, kept_text string").add(texts.schema["others"])
     return noted.join(removed, "doc_id", "left").mapInArrow(_cut(layout), schema)
