@@ -148,7 +148,8 @@ def remove_repeated_passages(documents: DataFrame, layout: bool = False, others:
     start = F.struct("doc_id", "place")
     paths = write_out(repeated.groupBy("path").agg(
         F.min(start).alias("first"), F.min("edge").alias("edge"), F.count("*").alias("n")))
-    branching = repeated.groupBy("edge").agg((F.min("path") < F.max("path")).alias("branches")).where("branches")
+    branching = write_out(repeated.groupBy("edge").agg((F.min("path") < F.max("path")).alias("branches"))
+                          .where("branches").select("edge"))
     later = (repeated.join(paths.where("n > 1").select("path", "first"), "path").where(start != F.col("first"))
              .select("doc_id", (4 * F.col("place") + LATER).alias("mark")))
     open_ = paths.join(branching, "edge").select("first.doc_id", (4 * F.col("first.place") + OPEN).alias("mark"))
