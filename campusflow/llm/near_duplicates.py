@@ -29,16 +29,30 @@ from campusflow.llm.tables import materialize
 from campusflow.llm.words import Words, blocks, mix, ragged, span_hashes
 
 SHINGLE_WORDS = 5
-BANDS, BAND_ROWS = 24, 5
-SAMPLES = BANDS * BAND_ROWS
+BAND_ROWS = 5
+#: Chance that two documents just similar enough share no bucket.
+MISSED = 1e-6
+#: MinHash samples behind a sketch.
+SAMPLES = 120
 SKETCH_BITS = 512
 #: Six standard errors of the similarity that SAMPLES samples estimate.
 SLACK = 0.25
 #: Shingles and documents of one block; two blocks meet in a task.
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 200_000, 400
 
-_SEEDS = mix(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64))
-_FACTORS, _MASKS = _SEEDS[:SAMPLES] | np.uint64(1), _SEEDS[SAMPLES:]
+
+def _seeds(samples: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and masks of so many hash functions."""
+    seeds = mix(np.arange(1, 2 * samples + 1, dtype=np.uint64))
+    return seeds[:samples] | np.uint64(1), seeds[samples:]
+
+
+_MASKS = _seeds(SAMPLES)[1]
+
+
+def band_count(similarity: float) -> int:
+    """Bands needed for documents of that similarity to share a bucket, but for a chance of MISSED."""
+    return int(np.ceil(np.log(MISSED) / np.log1p(-min(similarity, 0.99) ** BAND_ROWS)))
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,11 +71,12 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return hashes[new], np.concatenate([[0], np.cumsum(new)])[bounds]
 
 
-def min_hashes(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """SAMPLES MinHash samples (rows) of each non-empty set (columns)."""
-    out = np.empty((SAMPLES, len(bounds) - 1), np.uint64)
-    for k in range(SAMPLES):
-        out[k] = np.minimum.reduceat((sets ^ _MASKS[k]) * _FACTORS[k], bounds[:-1])
+def min_hashes(sets: np.ndarray, bounds: np.ndarray, samples: int = SAMPLES) -> np.ndarray:
+    """MinHash samples (rows) of each non-empty set (columns)."""
+    factors, masks = _seeds(samples)
+    out = np.empty((samples, len(bounds) - 1), np.uint64)
+    for k in range(samples):
+        out[k] = np.minimum.reduceat((sets ^ masks[k]) * factors[k], bounds[:-1])
     return mix(out)
 
 
@@ -88,34 +103,37 @@ def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, end, data, offsets in blocks(batch.column("text")):
-            sets, bounds = shingle_sets(data, offsets)
-            sizes = np.diff(bounds)
-            full = np.flatnonzero(sizes)
-            low, high, bands = np.zeros(end - row, np.uint64), np.zeros(end - row, np.uint64), None
-            lists = np.zeros(end - row + 1, np.int32)
-            if len(full):
-                starts = np.append(bounds[full], bounds[-1])
-                low[full] = np.add.reduceat(mix(sets), starts[:-1])
-                high[full] = np.bitwise_xor.reduceat(mix(sets + np.uint64(1)), starts[:-1])
-                samples = min_hashes(sets, starts)
-                bands = np.arange(1, BANDS + 1, dtype=np.uint64)[:, None] * np.ones(len(full), np.uint64)
-                for k in range(BAND_ROWS):
-                    bands = mix(bands ^ samples[k::BAND_ROWS])
-                lists[1:] = np.cumsum(np.where(sizes > 0, BANDS, 0))
-            keys = _signed(np.ascontiguousarray(bands.T).ravel()) if bands is not None else pa.array([], pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(row, end - row), pa.array(sizes.astype(np.int64)), _signed(low),
-                 _signed(high), pa.ListArray.from_arrays(pa.array(lists), keys)],
-                ["doc_id", "n_shingles", "low", "high", "bands"])
-
-
-def signatures(documents: DataFrame) -> DataFrame:
+def _signatures(count: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, data, offsets in blocks(batch.column("text")):
+                sets, bounds = shingle_sets(data, offsets)
+                sizes = np.diff(bounds)
+                full = np.flatnonzero(sizes)
+                low, high, bands = np.zeros(end - row, np.uint64), np.zeros(end - row, np.uint64), None
+                lists = np.zeros(end - row + 1, np.int32)
+                if len(full):
+                    starts = np.append(bounds[full], bounds[-1])
+                    low[full] = np.add.reduceat(mix(sets), starts[:-1])
+                    high[full] = np.bitwise_xor.reduceat(mix(sets + np.uint64(1)), starts[:-1])
+                    samples = min_hashes(sets, starts, count * BAND_ROWS)
+                    bands = np.arange(1, count + 1, dtype=np.uint64)[:, None] * np.ones(len(full), np.uint64)
+                    for k in range(BAND_ROWS):
+                        bands = mix(bands ^ samples[k::BAND_ROWS])
+                    lists[1:] = np.cumsum(np.where(sizes > 0, count, 0))
+                keys = _signed(np.ascontiguousarray(bands.T).ravel()) if bands is not None else pa.array([], pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(row, end - row), pa.array(sizes.astype(np.int64)), _signed(low),
+                     _signed(high), pa.ListArray.from_arrays(pa.array(lists), keys)],
+                    ["doc_id", "n_shingles", "low", "high", "bands"])
+
+    return run
+
+
+def signatures(documents: DataFrame, bands: int) -> DataFrame:
     """Per row of ``documents`` (doc_id, text): the set's size, a 128-bit digest of it and its band keys."""
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _signatures, "doc_id long, n_shingles long, low long, high long, bands array<long>")
+        _signatures(bands), "doc_id long, n_shingles long, low long, high long, bands array<long>")
 
 
 def _families(heads: DataFrame) -> DataFrame:
@@ -211,10 +229,10 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.85) -> DataFrame
     the row itself.  A text of fewer than five words is one shingle; a NULL or
     wordless text has an empty set and no links.  Rows that repeat a doc_id
     share its group; a row without doc_id keeps a NULL component and is kept.
-    Two documents as similar as 0.85 share no bucket, and are missed, with a
-    probability under one in a million.
+    Two documents as similar as ``similarity`` share no bucket, and are
+    missed, with a probability of one in a million at most.
     """
-    marks = materialize(signatures(documents))
+    marks = materialize(signatures(documents, band_count(similarity)))
     digest = ["n_shingles", "low", "high"]
     usable = marks.where("doc_id IS NOT NULL AND n_shingles > 0")
     alike = usable.groupBy(*digest).agg(F.min("doc_id").alias("head"))

@@ -30,8 +30,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    copies = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id")
+    """Keep one document of each group whose shingle sets overlap by 0.8 or more."""
+    copies = near_duplicates.near_duplicates(docs, similarity=0.8).where("NOT kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
