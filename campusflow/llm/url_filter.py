@@ -62,20 +62,25 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFram
     """Personalised PageRank of trust along the links and of distrust against them.
 
     ``links`` has ``source, target``, ``seeds`` has ``host, trusted, blocked``
-    (starting weights).  Returns ``host, trust, distrust``.  A host with very
-    many links only ever adds up its neighbours' shares.
+    (starting weights).  Returns ``host, trust, distrust`` for linked hosts:
+    what links bring them, without their own starting weight.  A host with
+    very many links only ever adds up its neighbours' shares.
     """
     both = links.select(F.lit(True).alias("trusting"), F.col("source").alias("host"), F.col("target").alias("to")).union(
         links.select(F.lit(False), F.col("target"), F.col("source")))
-    steps = materialize(both.join(both.groupBy("trusting", "host").agg(F.count("*").alias("n")), ["trusting", "host"]))
-    start = materialize(seeds.select(F.lit(True).alias("trusting"), "host", F.col("trusted").cast("double").alias("seed"))
-                        .union(seeds.select(F.lit(False), "host", F.col("blocked").cast("double"))).where("seed > 0"))
-    scores = start.withColumnRenamed("seed", "score")
-    for done in range(1, 1 + (0 if steps.isEmpty() or start.isEmpty() else rounds)):
-        flow = steps.join(scores, ["trusting", "host"]).select(
-            "trusting", F.col("to").alias("host"), (DAMPING * F.col("score") / F.col("n")).alias("score"))
-        scores = flow.union(start.select("trusting", "host", (1 - DAMPING) * F.col("seed"))).groupBy(
-            "trusting", "host").agg(F.sum("score").alias("score"))
+    out = both.join(both.groupBy("trusting", "host").agg((DAMPING / F.count("*")).alias("share")), ["trusting", "host"])
+    # A step without share leads from each host to itself and keeps what has arrived there.
+    stay = both.select("trusting", "host").union(both.select("trusting", "to")).distinct()
+    steps = materialize(out.union(stay.select("trusting", "host", F.col("host").alias("to"), F.lit(None).cast("double"))))
+    start = seeds.select(F.lit(True).alias("trusting"), "host", F.col("trusted").cast("double").alias("new")).union(
+        seeds.select(F.lit(False), "host", F.col("blocked").cast("double"))).where("new > 0")
+    scores = materialize(start.select("trusting", "host", ((1 - DAMPING) * F.col("new")).alias("new"), F.lit(0.0).alias("score")))
+    moved = F.coalesce(F.col("new") * F.col("share"), F.lit(0.0))
+    for done in range(1, 1 + (0 if steps.isEmpty() or scores.isEmpty() else rounds)):
+        scores = steps.join(scores, ["trusting", "host"]).select(
+            "trusting", F.col("to").alias("host"), moved.alias("new"),
+            (moved + F.when(F.col("share").isNull(), F.col("score")).otherwise(0.0)).alias("score")).groupBy(
+            "trusting", "host").agg(F.sum("new").alias("new"), F.sum("score").alias("score"))
         if done % 4 == 0:
             scores = materialize(scores)
     return scores.groupBy("host").agg(
@@ -89,17 +94,17 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, tolerance: flo
     ``pages`` has ``page_id, url, html``.  Returns ``page_id, host, path,
     rule, verdict, trust, distrust``.  The longest fitting rule decides;
     without one, a page is blocked if its host's distrust exceeds
-    ``tolerance`` times its trust.  Hosts whose pages all fall under rules of
-    one verdict are the seeds.  A NULL url, or one without ``://``, has an
-    empty host and path and is allowed.
+    ``tolerance`` times its trust.  Both start from every host with the share
+    of its pages that rules allow or block, and count where links bring them:
+    a rule for some of a host's pages doesn't judge its others.  A NULL url,
+    or one without ``://``, has an empty host and path and is allowed.
     """
     found = match_rule(rules, F.col("host"), F.col("path"))
     judged = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")).withColumn(
         "found", found)
     seeds = judged.where("host != ''").groupBy("host").agg(
-        F.min(F.coalesce(F.col("found.verdict") == "allow", F.lit(False))).alias("trusted"),
-        F.min(F.coalesce(F.col("found.verdict") == "block", F.lit(False))).alias("blocked")).select(
-        "host", F.col("trusted").cast("int").alias("trusted"), F.col("blocked").cast("int").alias("blocked"))
+        F.avg(F.when(F.col("found.verdict") == "allow", 1).otherwise(0)).alias("trusted"),
+        F.avg(F.when(F.col("found.verdict") == "block", 1).otherwise(0)).alias("blocked"))
     scores = spread(host_links(pages), seeds)
     trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
     return judged.join(scores, "host", "left").select(
