@@ -5,13 +5,15 @@ siblings counts once.  The host's most frequent outline is its reference.
 Simple tree matching aligns every other outline with it, so that blocks of
 different pages meet in the same slot.  A text that fills its slot on most
 pages of the host is template; slots whose texts vary hold content.  Menus,
-adverts and the like, which vary too, go by their element or class names, and
-text inside an ``article`` stays even when pages of a host repeat it.
+adverts and the like, which vary too, go by their element or class names.  An
+``article`` is a hint only: it tells copies of a page from template, and teasers
+from main text.
 """
 
 from __future__ import annotations
 
 import functools
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -21,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campusflow.llm.tables import materialize
+from campusflow.llm.tables import materialize, write_out
 from campusflow.llm.url_filter import host_of
 
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
@@ -49,12 +51,18 @@ _PART = re.compile(r"[a-z]+")
 class Node:
     """A block element: its name, the blocks in it, and what it means for the text inside."""
 
-    __slots__ = ("tag", "children", "chrome", "article", "slot")
+    __slots__ = ("tag", "children", "parent", "chrome", "article", "number")
 
-    def __init__(self, tag: str, chrome: bool, article: bool):
-        self.tag, self.chrome, self.article = tag, chrome, article
+    def __init__(self, tag: str, parent: Node | None, chrome: bool):
+        self.tag, self.parent, self.chrome = tag, parent, chrome
+        #: The outermost article around the text.
+        self.article: Node | None = parent and parent.article or (self if tag == "article" else None)
         self.children: list[Node] = []
-        self.slot: tuple[int, ...] = ()
+        self.number = 0
+
+    def place(self) -> str:
+        """The way from the root to this element in the page's outline."""
+        return f"{self.parent.place()}/{self.number}" if self.parent else ""
 
 
 class Block(NamedTuple):
@@ -72,7 +80,7 @@ def _is_chrome(tag: str, attributes: str, inside: Node) -> bool:
 
 def parse(page: str) -> tuple[Node, list[Block]]:
     """The tree of block elements and the page's texts, each with the block element it lies in."""
-    root = Node("", False, False)
+    root = Node("", None, False)
     stack, texts, blocks, at = [("", root)], [], [], 0
 
     def flush() -> None:
@@ -106,7 +114,7 @@ def parse(page: str) -> tuple[Node, list[Block]]:
             node = stack[-1][1]
             if tag not in VOID and _is_chrome(tag, m[3], node):
                 flush()
-                hidden = Node(tag, True, node.article)
+                hidden = Node(tag, node, True)
                 node.children.append(hidden)
                 stack.append((tag, hidden))
             elif tag not in VOID:
@@ -120,7 +128,7 @@ def parse(page: str) -> tuple[Node, list[Block]]:
                 break
         flush()
         parent = stack[-1][1]
-        node = Node(tag, parent.chrome or _is_chrome(tag, m[3], parent), parent.article or tag == "article")
+        node = Node(tag, parent, parent.chrome or _is_chrome(tag, m[3], parent))
         parent.children.append(node)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
@@ -133,15 +141,13 @@ def parse(page: str) -> tuple[Node, list[Block]]:
 
 
 def outline(node: Node) -> tuple:
-    """``(tag, outlines of the blocks in it)``; neighbours with equal outlines count once and share a slot."""
-    children, places = [], []
+    """``(tag, outlines of the blocks in it)``; neighbours with equal outlines count once and share a place."""
+    children = []
     for child in node.children:
         shape = outline(child)
         if not children or children[-1] != shape:
             children.append(shape)
-        places.append(len(children) - 1)
-    for child, place in zip(node.children, places):
-        child.slot = (place,)
+        child.number = len(children) - 1
     return node.tag, tuple(children)
 
 
@@ -167,24 +173,30 @@ def match(a: tuple, b: tuple) -> tuple[int, tuple[tuple[int, int], ...]]:
     return best[-1][-1] + 1, tuple(reversed(pairs))
 
 
-def align(node: Node, shape: tuple, reference: tuple | None, place: str = "") -> None:
-    """Name the slot of every node below: by its place in the reference, or else in its own page."""
-    known = {j: i for i, j in match(reference, shape)[1]} if reference else {}
-    for child in node.children:
-        j = child.slot[0]
-        i = known.get(j)
-        name = f"{place}/{i}" if i is not None else f"{place}/+{shape[1][j][0]}{j}"
-        align(child, shape[1][j], reference[1][i] if i is not None else None, name)
-        child.slot = (name,)
+@functools.lru_cache(2_000)
+def slots(own: str, reference: str) -> dict[str, str]:
+    """The slot of every place in an outline: its place in the reference, or else in the outline itself."""
+    found = {"": ""}
+
+    def align(shape: tuple, other: tuple | None, place: str) -> None:
+        known = {j: i for i, j in match(other, shape)[1]} if other else {}
+        for j, child in enumerate(shape[1]):
+            i = known.get(j)
+            found[f"{place}/{j}"] = f"{found[place]}/{i}" if i is not None else f"{found[place]}/+{child[0]}{j}"
+            align(child, other[1][i] if i is not None else None, f"{place}/{j}")
 
+    align(_reference(own), _reference(reference), "")
+    return found
 
-def _read(page: str | None, reference: str | None) -> tuple[tuple, list[Block]]:
+
+def _read(page: str | None) -> tuple[str, list[Block]]:
+    """The page's outline in text form, and its texts outside of menus and the like."""
     root, blocks = parse(page or "")
-    shape = outline(root)
-    if reference is not None:
-        align(root, shape, _reference(reference))
-        root.slot = ("",)
-    return shape, [b for b in blocks if not b.node.chrome]
+    return _written(outline(root)), [b for b in blocks if not b.node.chrome]
+
+
+def _key(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
 @functools.lru_cache(10_000)
@@ -201,32 +213,54 @@ def _reference(text: str) -> tuple:
 
 
 def _written(shape: tuple) -> str:
-    return f"{shape[0]}({''.join(map(_written, shape[1]))})"
+    return f"{re.sub('[()]', '', shape[0])}({''.join(map(_written, shape[1]))})"
 
 
 def _outlines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each page's outline, and the places and keys of its texts, each once."""
     for batch in batches:
-        yield pd.DataFrame({"host": batch["host"], "outline": [_written(_read(p, None)[0]) for p in batch["html"]]})
+        pages = [_read(page) for page in batch["html"]]
+        texts = [sorted({(b.node.place(), _key(b.text)) for b in blocks}) for _, blocks in pages]
+        yield pd.DataFrame({"host": batch["host"], "own": [own for own, _ in pages],
+                            "places": [[place for place, _ in x] for x in texts], "keys": [[key for _, key in x] for x in texts]})
 
 
 def _fillings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each page's texts, once per page, with their slots."""
+    """The keys of each page's texts, once per page, with their slots."""
     for batch in batches:
-        rows = [(host, slot, text) for host, page, reference in zip(batch["host"], batch["html"], batch["outline"])
-                for slot, text in {(b.node.slot[0], b.text) for b in _read(page, reference)[1]}]
-        yield pd.DataFrame(rows, columns=["host", "slot", "text"])
+        rows = [(host, slot, key) for host, own, reference, places, keys in zip(
+                    batch["host"], batch["own"], batch["outline"], batch["places"], batch["keys"])
+                for slot, key in {(slots(own, reference)[place], key) for place, key in zip(places, keys)}]
+        yield pd.DataFrame(rows, columns=["host", "slot", "key"])
 
 
-def main_text(page: str | None, reference: str | None, template: set[tuple[str, str]]) -> str:
-    """The blocks of the page's articles, or without one those that are not template, joined by line feeds."""
-    blocks = _read(page, reference)[1]
-    articles = [b.text for b in blocks if b.node.article]
-    return "\n".join(articles or [b.text for b in blocks if (b.node.slot[0], b.text) not in template])
+def _size(blocks: list[Block]) -> int:
+    return sum(len(b.text) for b in blocks)
+
+
+def main_text(page: str | None, reference: str | None, template: set[tuple[str, int]]) -> str:
+    """The page's blocks that are not template, joined by line feeds.
+
+    If most text of its articles would go and what else is left is shorter
+    than they are, pages are copies of one another, and the articles stay.
+    Several articles with less text than the rest of the page are teasers.
+    """
+    own, blocks = _read(page)
+    slot = slots(own, own if reference is None else reference)
+    kept = [b for b in blocks if (slot[b.node.place()], _key(b.text)) not in template]
+    articles, inside = ([b for b in x if b.node.article] for x in (blocks, kept))
+    rest = _size(kept) - _size(inside)
+    if 2 * _size(inside) < _size(articles) and rest < _size(articles):
+        fresh = set(map(id, kept))
+        kept = [b for b in blocks if b.node.article or id(b) in fresh]
+    elif rest > _size(inside) and len({id(b.node.article) for b in inside}) > 1:
+        kept = [b for b in kept if not b.node.article]
+    return "\n".join(b.text for b in kept)
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        texts = [main_text(page, reference, {(x["slot"], x["text"]) for x in template} if template is not None else set())
+        texts = [main_text(page, reference, {(x["slot"], x["key"]) for x in template} if template is not None else set())
                  for page, reference, template in zip(batch["html"], batch["outline"], batch["template"])]
         yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 
@@ -244,14 +278,15 @@ def extract_text(pages: DataFrame, share: float = 0.5, least: int = 3) -> DataFr
     """
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
                         F.col("html").cast("string").alias("html"), host_of(F.col("url")).alias("host"))
-    shapes = rows.select("host", "html").mapInPandas(_outlines, "host string, outline string")
-    hosts = materialize(shapes.groupBy("host", "outline").agg(F.count("*").alias("n")).groupBy("host").agg(
-        F.max_by("outline", F.struct("n", "outline")).alias("outline"), F.sum("n").alias("pages")))
-    known = rows.join(hosts, "host", "left")
-    # Text inside an article never is template, so only pages without one are looked at.
-    often = (known.where(~F.col("html").rlike("(?i)<article")).select("host", "html", "outline").mapInPandas(_fillings, "host string, slot string, text string")
-             .groupBy("host", "slot", "text").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    # Outlines and keys of texts are far smaller than pages, so pages themselves are only moved once, to be cut.
+    shapes = write_out(rows.select("host", "html").mapInPandas(
+        _outlines, "host string, own string, places array<string>, keys array<long>"))
+    hosts = materialize(shapes.groupBy("host", "own").agg(F.count("*").alias("n")).groupBy("host").agg(
+        F.max_by("own", F.struct("n", "own")).alias("outline"), F.sum("n").alias("pages")))
+    often = (shapes.join(hosts.select("host", "outline"), "host").mapInPandas(_fillings, "host string, slot string, key long")
+             .groupBy("host", "slot", "key").agg(F.count("*").alias("n")).where(F.col("n") >= least)
              .join(hosts.select("host", "pages"), "host").where(F.col("n") >= share * F.col("pages")))
-    template = materialize(often.groupBy("host").agg(F.collect_list(F.struct("slot", "text")).alias("template")))
+    template = materialize(often.groupBy("host").agg(F.collect_list(F.struct("slot", "key")).alias("template")))
+    known = rows.join(hosts, "host", "left")
     return known.join(template, "host", "left").select("page_id", "url", "html", "outline", "template").mapInPandas(
         _extract, "page_id long, url string, text string")
