@@ -5,6 +5,8 @@ Everything is built-in column functions, joins and aggregates.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,10 @@ TEMPLATES = {
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
 }
-#: A line is looked at if it has one of these words.
-SIGNS = r"(?i)licen[cs]|copyright|spdx|permission|permitted|creative commons|public domain"
+#: Statements are looked for around these words.
+SIGNS = r"(?i)licen[cs]|copyright|spdx|permission|permitted|creative|domain"
+#: Longest statement in words; longer templates are whole licence texts.
+STATEMENT_WORDS = 40
 _WORDS = r"[^a-z0-9.]+|\.+(?![0-9])"
 
 
@@ -33,39 +37,66 @@ def _terms(text: str):
     return F.array_remove(F.split(F.lower(F.col(text)), _WORDS), "")
 
 
+def licence_texts() -> dict[str, str]:
+    """Whole licence texts by name."""
+    texts = {p.stem: p.read_text("utf-8") for p in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))}
+    # But for its name and one section, the Affero licence has the words of the GPL.
+    return texts | {"AGPL-3.0": texts["GPL-3.0"].replace("GNU General", "GNU Affero General").replace(
+        "GNU GENERAL", "GNU AFFERO GENERAL")}
+
+
 def licence_templates(spark: SparkSession, templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
-    """The templates as rows of ``licence, template, wording``."""
-    rows = [(name, i, text) for i, (name, text) in enumerate((n, t) for n, texts in templates.items() for t in texts)]
-    return spark.createDataFrame(rows, "licence string, template int, wording string")
+    """Statements and whole licence texts as rows of ``licence, template, wording``."""
+    known = [(n, t) for n, texts in templates.items() for t in texts] + list(licence_texts().items())
+    return spark.createDataFrame([(n, i, t) for i, (n, t) in enumerate(known)], "licence string, template int, wording string")
+
+
+def _best_templates(stretches: DataFrame, templates: DataFrame, similarity: float) -> DataFrame:
+    """The most similar template of each of the ``stretches`` (key, words): ``key, best``."""
+    known = templates.select("licence", "template", F.explode(_terms("wording")).alias("term")) \
+        .groupBy("licence", "template", "term").agg(F.count("*").alias("n"))
+    total = templates.count()
+    weights = known.groupBy("term").agg((F.log((total + 1) / F.count("*")) + 1).alias("idf"))
+    theirs = known.join(weights, "term").select("template", "licence", "term", (F.col("n") * F.col("idf")).alias("v"))
+    sizes = theirs.groupBy("template").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("other"))
+    ours = stretches.dropDuplicates(["key"]).select("key", F.explode("words").alias("term")).groupBy("key", "term").agg(
+        F.count("*").alias("n")).join(F.broadcast(weights), "term", "left").select(
+        "key", "term", (F.col("n") * F.coalesce("idf", F.log(F.lit(total + 1.0)) + 1)).alias("w"))
+    norms = ours.groupBy("key").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+    return (ours.join(F.broadcast(theirs), "term").groupBy("key", "template", "licence").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
+            .join(F.broadcast(sizes), "template").join(norms, "key")
+            .withColumn("score", F.col("dot") / F.col("norm") / F.col("other")).where(F.col("score") >= similarity)
+            .groupBy("key").agg(F.max(F.struct("score", "licence")).alias("best")))
 
 
 def match_licences(files: DataFrame, templates: DataFrame, similarity: float = 0.75) -> DataFrame:
     """The best template of every file with a licence statement: ``path, licence, score, share``.
 
-    Candidates are single lines with a word that hints at a licence.  Term
-    weights are counts times the inverse frequency among all candidate lines
-    and templates.  ``share`` is the part of the file's characters that its
-    matching lines make up; a licence file is little else.
+    A file is compared as a whole, and so are stretches around each word that
+    hints at a licence, laid and cut as the statements lie around theirs; line
+    breaks don't matter.  Words weigh the more, the fewer templates have them.
+    ``share`` is the part of the file's words that its matching stretches make
+    up; it is 1 if the whole file matches, which then names the licence.
     """
-    lines = (files.select("path", F.length("text").alias("size"), F.posexplode(F.split("text", "\n", -1)).alias("line", "wording"))
-             .where(F.col("wording").rlike(SIGNS)))
-    terms = lines.select("path", "line", "size", F.length("wording").alias("length"), F.explode(_terms("wording")).alias("term")) \
-        .groupBy("path", "line", "size", "length", "term").agg(F.count("*").alias("n"))
-    known = templates.select("licence", "template", F.explode(_terms("wording")).alias("term")) \
-        .groupBy("licence", "template", "term").agg(F.count("*").alias("n"))
-    seen = terms.select("term").union(known.select("term")).groupBy("term").agg(F.count("*").alias("seen"))
-    total = lines.select(F.lit(1).alias("one")).union(templates.select(F.lit(1))).agg(F.count("*").alias("total"))
-    weights = seen.join(F.broadcast(total)).select("term", (F.log(F.col("total") / F.col("seen")) + 1).alias("idf"))
-    line, template = ["path", "line", "size", "length"], ["licence", "template"]
-    ours = terms.join(weights, "term").select(*line, "term", (F.col("n") * F.col("idf")).alias("w"))
-    theirs = known.join(weights, "term").select(*template, "term", (F.col("n") * F.col("idf")).alias("v"))
-    norms = ours.groupBy(*line).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    sizes = theirs.groupBy(*template).agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("other"))
-    scores = (ours.join(theirs, "term").groupBy(*line, *template).agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
-              .join(sizes, template).join(norms, line)
-              .withColumn("score", F.col("dot") / F.col("norm") / F.col("other")).where(F.col("score") >= similarity))
-    best = scores.groupBy("path", "size", "line", "length").agg(F.max(F.struct("score", "licence")).alias("best"))
-    return best.groupBy("path", "size").agg(F.max("best").alias("best"), F.sum("length").alias("matched")).select(
+    words = _terms("wording")
+    shapes = templates.select(F.size(words).alias("n"), F.posexplode(words).alias("before", "word")).where(
+        (F.col("n") <= STATEMENT_WORDS) & F.col("word").rlike(SIGNS)).select("before", "n").distinct().collect()
+    texts = files.where(F.col("text").rlike(SIGNS)).select("path", _terms("text").alias("words")).withColumn("size", F.size("words"))
+    hints = F.filter(F.transform("words", lambda w, i: F.when(w.rlike(SIGNS), i)), lambda i: i.isNotNull())
+    around = texts.select("path", "size", F.explode(F.transform(hints, lambda i: F.struct(
+        i.alias("at"), F.least(i, F.lit(STATEMENT_WORDS)).alias("ahead"),
+        F.slice("words", F.greatest(i - STATEMENT_WORDS, F.lit(0)) + 1, F.lit(2 * STATEMENT_WORDS)).alias("words")))).alias("x"))
+    cuts = F.array(*(F.struct(F.lit(s.before).alias("before"), F.lit(s.n).alias("n")) for s in shapes))
+    parts = around.select("path", "size", "x.*", F.explode(cuts).alias("cut")).where("ahead >= cut.before").select(
+        "path", "size", (F.col("at") - F.col("cut.before")).alias("start"),
+        F.slice("words", F.col("ahead") - F.col("cut.before") + 1, F.col("cut.n")).alias("words"))
+    stretches = parts.withColumn("whole", F.lit(False)).union(
+        texts.select("path", "size", F.lit(0), "words", F.lit(True))).withColumn("key", F.md5(F.array_join("words", " ")))
+    found = stretches.select("path", "size", "start", "whole", "key", F.size("words").alias("n")).join(
+        _best_templates(stretches.select("key", "words"), templates, similarity), "key")
+    covered = F.array_distinct(F.flatten(F.collect_list(F.sequence("start", F.col("start") + F.col("n") - 1))))
+    return found.groupBy("path", "size").agg(
+        F.max(F.struct("whole", "best.score", "best.licence")).alias("best"), F.size(covered).alias("matched")).select(
         "path", "best.licence", "best.score", (F.col("matched") / F.col("size")).alias("share"))
 
 
@@ -75,7 +106,7 @@ def scan_licences(files: DataFrame, templates: DataFrame, similarity: float = 0.
     ``files`` has ``path`` (parts joined by slashes) and ``text``.  Returns
     ``path, licence, score, origin`` for every row: ``origin`` is ``own``,
     the folder inherited from, or NULL without a licence.  Files whose
-    matching lines are at least ``file_share`` of their text cover their
+    matching stretches are at least ``file_share`` of their text cover their
     folder; of several, the best match counts, then the later name.  Rows
     without path or text have no licence of their own; rows that repeat a
     path share the best match among them.
