@@ -222,16 +222,17 @@ def _outlines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pages = [_read(page) for page in batch["html"]]
         texts = [sorted({(b.node.place(), _key(b.text)) for b in blocks}) for _, blocks in pages]
         yield pd.DataFrame({"host": batch["host"], "own": [own for own, _ in pages],
+                            "article": [any(b.node.article for b in blocks) for _, blocks in pages],
                             "places": [[place for place, _ in x] for x in texts], "keys": [[key for _, key in x] for x in texts]})
 
 
 def _fillings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The keys of each page's texts, once per page, with their slots."""
     for batch in batches:
-        rows = [(host, slot, key) for host, own, reference, places, keys in zip(
-                    batch["host"], batch["own"], batch["outline"], batch["places"], batch["keys"])
+        rows = [(host, article, slot, key) for host, article, own, reference, places, keys in zip(
+                    batch["host"], batch["article"], batch["own"], batch["outline"], batch["places"], batch["keys"])
                 for slot, key in {(slots(own, reference)[place], key) for place, key in zip(places, keys)}]
-        yield pd.DataFrame(rows, columns=["host", "slot", "key"])
+        yield pd.DataFrame(rows, columns=["host", "article", "slot", "key"])
 
 
 def _size(blocks: list[Block]) -> int:
@@ -272,7 +273,8 @@ def extract_text(pages: DataFrame, share: float = 0.5, least: int = 3) -> DataFr
     row per input row.  Character references are decoded, white space inside
     a block becomes one space, and blocks are joined by line feeds in page
     order.  A text is template if it fills one slot on at least ``least``
-    pages and at least ``share`` of the host's pages.  A NULL, empty or
+    pages and at least ``share`` of the host's pages, or of those without
+    an article.  A NULL, empty or
     textless page gives an empty text; pages without a host are aligned with
     one another.
     """
@@ -280,12 +282,13 @@ def extract_text(pages: DataFrame, share: float = 0.5, least: int = 3) -> DataFr
                         F.col("html").cast("string").alias("html"), host_of(F.col("url")).alias("host"))
     # Outlines and keys of texts are far smaller than pages, so pages themselves are only moved once, to be cut.
     shapes = write_out(rows.select("host", "html").mapInPandas(
-        _outlines, "host string, own string, places array<string>, keys array<long>"))
-    hosts = materialize(shapes.groupBy("host", "own").agg(F.count("*").alias("n")).groupBy("host").agg(
-        F.max_by("own", F.struct("n", "own")).alias("outline"), F.sum("n").alias("pages")))
-    often = (shapes.join(hosts.select("host", "outline"), "host").mapInPandas(_fillings, "host string, slot string, key long")
-             .groupBy("host", "slot", "key").agg(F.count("*").alias("n")).where(F.col("n") >= least)
-             .join(hosts.select("host", "pages"), "host").where(F.col("n") >= share * F.col("pages")))
+        _outlines, "host string, own string, article boolean, places array<string>, keys array<long>"))
+    hosts = materialize(shapes.groupBy("host", "own").agg(F.count("*").alias("n"), F.count_if(~F.col("article")).alias("bare")).groupBy("host").agg(
+        F.max_by("own", F.struct("n", "own")).alias("outline"), F.sum("n").alias("pages"), F.sum("bare").alias("bare_pages")))
+    often = (shapes.join(hosts.select("host", "outline"), "host").mapInPandas(_fillings, "host string, article boolean, slot string, key long")
+             .groupBy("host", "slot", "key").agg(F.count("*").alias("n"), F.count_if(~F.col("article")).alias("bare")).where(F.col("n") >= least)
+             .join(hosts.select("host", "pages", "bare_pages"), "host").where(
+                 (F.col("n") >= share * F.col("pages")) | (F.col("bare") >= least) & (F.col("bare") >= share * F.col("bare_pages"))))
     template = materialize(often.groupBy("host").agg(F.collect_list(F.struct("slot", "key")).alias("template")))
     known = rows.join(hosts, "host", "left")
     return known.join(template, "host", "left").select("page_id", "url", "html", "outline", "template").mapInPandas(
