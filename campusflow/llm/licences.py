@@ -88,12 +88,15 @@ def match_licences(files: DataFrame, templates: DataFrame, similarity: float = 0
         F.slice("words", F.greatest(i - STATEMENT_WORDS, F.lit(0)) + 1, F.lit(2 * STATEMENT_WORDS)).alias("words")))).alias("x"))
     cuts = F.array(*(F.struct(F.lit(s.before).alias("before"), F.lit(s.n).alias("n")) for s in shapes))
     parts = around.select("path", "size", "x.*", F.explode(cuts).alias("cut")).where("ahead >= cut.before").select(
-        "path", "size", (F.col("at") - F.col("cut.before")).alias("start"),
+        "path", "size", "at", (F.col("at") - F.col("cut.before")).alias("start"),
         F.slice("words", F.col("ahead") - F.col("cut.before") + 1, F.col("cut.n")).alias("words"))
     stretches = parts.withColumn("whole", F.lit(False)).union(
-        texts.select("path", "size", F.lit(0), "words", F.lit(True))).withColumn("key", F.md5(F.array_join("words", " ")))
-    found = stretches.select("path", "size", "start", "whole", "key", F.size("words").alias("n")).join(
+        texts.where(F.col("size") > STATEMENT_WORDS).select("path", "size", F.lit(-1), F.lit(0), "words", F.lit(True))).withColumn("key", F.md5(F.array_join("words", " ")))
+    found = stretches.select("path", "size", "at", "start", "whole", "key", F.size("words").alias("n")).join(
         _best_templates(stretches.select("key", "words"), templates, similarity), "key")
+    # Of the stretches around one word the most similar counts; longer ones take in words beside the statement.
+    found = found.groupBy("path", "size", "whole", "at").agg(F.max(F.struct("best", F.col("n"), "start")).alias("x")).select(
+        "path", "size", "whole", "x.*")
     covered = F.array_distinct(F.flatten(F.collect_list(F.sequence("start", F.col("start") + F.col("n") - 1))))
     return found.groupBy("path", "size").agg(
         F.max(F.struct("whole", "best.score", "best.licence")).alias("best"), F.size(covered).alias("matched")).select(
