@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.llm import byte_pairs, html_text, licences, nearest, near_duplicates, packing, quality
-from campusflow.llm import repeated_passages, secrets, url_filter
+from campusflow.llm import byte_pairs, fill_in_middle, html_text, licences, nearest, near_duplicates, packing, quality
+from campusflow.llm import repeated_passages, secrets, shards, url_filter
 from campusflow.llm.tables import read
 
 
@@ -80,3 +80,16 @@ def passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document repeat an earlier passage, and a digest of the others."""
     cut = repeated_passages.remove_repeated_passages(read(spark, root, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def even_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in one of 16 shards with equal numbers of rows, copies of a text together."""
+    return shards.balanced_shards(read(spark, root, "documents"), 16).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def middle_filling_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of it and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(read(spark, root, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restore("output", "form"), 256).alias("restored_sha256"))
