@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.llm import byte_pairs, fill_in_middle, html_text, licences, nearest, near_duplicates, packing, quality
-from campusflow.llm import repeated_passages, secrets, shards, url_filter
+from campusflow.llm import phrases, repeated_passages, secrets, shards, url_filter
 from campusflow.llm.tables import read
 
 
@@ -93,3 +93,8 @@ def middle_filling_examples(spark: SparkSession, root: str) -> DataFrame:
     made = fill_in_middle.fill_in_middle(read(spark, root, "documents"))
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                        F.sha2(fill_in_middle.restore("output", "form"), 256).alias("restored_sha256"))
+
+
+def word_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words meet far more often than chance."""
+    return phrases.collocations(read(spark, root, "documents"))
