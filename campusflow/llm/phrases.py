@@ -28,6 +28,8 @@ from campusflow.llm.words import blocks
 #: The most words, or phrases of one length, that a trie is built of.  Longer lists are counted by a shuffle instead.
 TRIE_ENTRIES = 1_000_000
 BLOCK_BYTES = 8 << 20
+#: Phrases that are ranked in one task.
+RANKED_ROWS = 100_000
 NO_LANGUAGE = "und"
 
 _GAP = np.zeros(256, bool)
@@ -258,6 +260,8 @@ def collocations(documents: DataFrame, min_count: int = 100, longest: int = 5, m
     score = F.call_function("div", product(F.col("a") * 1000, F.col("n")), product(F.col("l"), F.col("r")))
     best = (cuts.withColumn("score", score).groupBy("lang", "phrase", "a", "n")
             .agg(F.min(F.struct("score", "cut", "l", "r")).alias("best")))
-    order = Window.partitionBy("lang").orderBy(F.col("best.score").desc(), F.col("a").desc(), "phrase")
-    return (best.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= most)
-            .select("lang", "rank", "phrase", "a", "best.l", "best.r", "n", "best.score"))
+    order = [F.col("best.score").desc(), F.col("a").desc(), F.col("phrase")]
+    part = F.pmod(F.xxhash64("phrase"), F.lit(phrases.count() // RANKED_ROWS + 1))  # a language is first ranked in parts
+    for keys in (["lang", part], ["lang"]):
+        best = best.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("rank") <= most)
+    return best.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "best.l", "best.r", "n", "best.score")

@@ -59,6 +59,7 @@ def texts():
 def test_collocations_equal_plain_counting(spark, texts, monkeypatch, entries):
     """With few entries allowed, lists are too long for a trie and a shuffle counts."""
     monkeypatch.setattr(phrases, "TRIE_ENTRIES", entries)
+    monkeypatch.setattr(phrases, "RANKED_ROWS", entries)
     df = spark.createDataFrame([(*r, 5, "x") for r in texts], "lang string, text string, a long, phrase string").repartition(4)
     got = sorted(tuple(r) for r in collocations(df, min_count=6, most=150).collect())
     assert got == plain(texts, 6, 5, 150) and len(got) > 100
