@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from campusflow.functions.text import strip
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -44,11 +46,17 @@ def clamp_min(c, minimum) -> Column:
     return F.when(x < F.lit(minimum), F.lit(minimum)).otherwise(x)
 
 
+def parse_number(c) -> Column:
+    """A number written in digits, as a double; NULL for any other text (``1d`` and ``NaN`` would cast)."""
+    t = strip(c)
+    return F.when(t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), t.try_cast("double"))
+
+
 def lenient_cast(c, type_name: str) -> Column:
-    """Cast that gives NULL for bad input; whole-number types go through double, so ``1.5`` becomes 1."""
+    """Cast that gives NULL for bad input; fractions are cut off for whole-number types, so ``-1.5`` becomes -1."""
     x = _col(c)
     if type_name in ("int", "integer", "bigint", "long", "smallint", "tinyint"):
-        return F.floor(x.try_cast("double")).try_cast(type_name)
+        return F.coalesce(x.try_cast(type_name), x.try_cast("decimal(38,18)").try_cast(type_name))
     if type_name in ("boolean", "bool"):
         t = F.lower(F.trim(x.cast("string")))
         return (F.when(t.isin("true", "t", "yes", "1"), F.lit(True))

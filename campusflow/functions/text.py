@@ -10,9 +10,17 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
+def strip(c) -> Column:
+    """Text without white space of any kind at its ends (``trim`` alone removes spaces only)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
 def name_key(c) -> Column:
-    """Matching key for names written inconsistently: trimmed and lower-cased."""
-    return F.lower(F.trim(_col(c)))
+    """Matching key for names written inconsistently: stripped and lower-cased."""
+    return F.lower(strip(c))
 
 
 def matches(c, pattern: str, literal: bool = False, null_as_false: bool = False) -> Column:
@@ -47,7 +55,7 @@ def join_with_empty(*parts, sep: str = "_") -> Column:
 
 def capitalize_first(c) -> Column:
     """Trimmed text with its first letter upper-case and the rest lower-case."""
-    t = F.trim(_col(c))
+    t = strip(c)
     return F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, F.lit(2), F.length(t))))
 
 
@@ -56,7 +64,7 @@ def canonical_label(c, labels: list[str]) -> Column:
 
     Other text stays trimmed as written; NULL stays NULL.
     """
-    t = F.trim(_col(c))
+    t = strip(c)
     out = None
     for label in labels:
         hit = F.lower(t) == label.lower()

@@ -50,29 +50,23 @@ def growth_pairs(spark: SparkSession, root: str) -> DataFrame:
     return plan.growth_pairs(plan.clean_test_events(_results(spark, root)))
 
 
-def _scored(spark: SparkSession, root: str, norms: DataFrame | None) -> DataFrame:
-    # The pairs feed both the derived norms and the scoring: compute them once.
-    pairs = materialize(plan.growth_pairs(plan.clean_test_events(_results(spark, root))))
-    return plan.score_growth(pairs, plan.growth_norms(pairs) if norms is None else norms)
-
+def _scored(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSource(spark, root)
+    pairs = plan.growth_pairs(plan.clean_test_events(t.table("test_results")))
+    return plan.score_growth(pairs, t.table("growth_norms"))
 
-def growth_summary(spark: SparkSession, root: str, norms: DataFrame | None = None,
-                   school_norms: DataFrame | None = None) -> DataFrame:
-    """Growth shares, medians and percentiles per end year, school, grade, cohort, subject and window.
 
-    Without published norms, norms are derived from the network's own
-    growth pairs (see ``plans.growth.growth_norms``).
-    """
-    return plan.growth_summary(_scored(spark, root, norms), school_norms)
+def growth_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Growth shares, medians and percentiles against norms, per end year, school, grade, cohort, subject and window."""
+    return plan.growth_summary(materialize(_scored(spark, root)))
 
 
 def growth_trend(spark: SparkSession, root: str, metric: str = "pct_typical", by: str = "grade",
                  subject: str | None = None, window: str | None = None, schools: list[str] | None = None,
                  campus_pattern: str | None = None, grades: tuple[int, int] | None = None,
-                 min_n: int = 35, norms: DataFrame | None = None) -> DataFrame:
+                 min_n: int = 35) -> DataFrame:
     """One growth metric over years by grade or cohort, per campus, for groups of at least ``min_n``."""
-    summary = plan.growth_summary(_scored(spark, root, norms))
-    return plan.growth_trend(summary, metric, by, subject, window, schools, campus_pattern, grades, min_n)
+    return plan.growth_trend(_scored(spark, root), metric, by, subject, window, schools, campus_pattern, grades, min_n)
 
 
 def testing_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -102,8 +96,7 @@ def land_test_export(spark: SparkSession, root: str, store: str | None = None) -
     """
     filed = plan.export_terms(_results(spark, root))
     store = store or sinks.output_root(spark, "test_terms")
-    sinks.overwrite_partitions(filed.where(F.col("term").isNotNull()).drop("term").withColumn(
-        "term", F.trim("termname")), store, ["term"])
+    sinks.overwrite_partitions(filed.where(F.col("term").isNotNull()), store, ["term"])
     return plan.export_term_counts(filed)
 
 
@@ -249,41 +242,38 @@ GROWTH_SUMMARY_SQL = f"""
 WITH pairs AS ({GROWTH_PAIRS_SQL}),
 w(window_name, yr_offset) AS (VALUES ('fall_winter', 0), ('fall_spring', 0), ('winter_spring', 0),
   ('spring_spring', 1), ('spring_winter', 1), ('fall_fall', 1), ('winter_winter', 1)),
-pb AS (SELECT *, CAST(floor(start_score / 10.0) * 10 AS INTEGER) AS start_band FROM pairs),
-norms AS (
-  SELECT measurementscale, start_grade, "window", start_band, avg(growth) AS typical, stddev_samp(growth) AS sd
-  FROM pb GROUP BY measurementscale, start_grade, "window", start_band
+near AS (
+  SELECT d.*, n.start_score AS norm_score, n.typical_growth, n.growth_sd, n.accelerated_growth,
+    row_number() OVER (PARTITION BY d.measurementscale, d.start_grade, d."window", d.start_score
+                       ORDER BY abs(n.start_score - d.start_score), n.start_score) AS rn
+  FROM (SELECT DISTINCT measurementscale, start_grade, "window", start_score FROM pairs) d
+  JOIN growth_norms n ON n.measurementscale = d.measurementscale AND n.start_grade = d.start_grade
+   AND n.growth_window = d."window"
 ), sc AS (
-  SELECT pb.*, CAST(pb.start_year + w.yr_offset + 1 AS INTEGER) AS end_year,
-    CAST(pb.start_year + w.yr_offset + 1 + 12 - pb.end_grade AS INTEGER) AS cohort,
-    CASE WHEN n.typical IS NOT NULL THEN pb.growth >= n.typical END AS met_typical,
-    CASE WHEN n.typical + 0.6744897501960817 * n.sd IS NOT NULL
-         THEN pb.growth >= n.typical + 0.6744897501960817 * n.sd END AS met_accelerated,
-    (pb.growth - n.typical) / nullif(n.sd, 0.0) AS gi
-  FROM pb JOIN w ON w.window_name = pb."window"
-  LEFT JOIN norms n ON n.measurementscale = pb.measurementscale AND n.start_grade = pb.start_grade
-   AND n."window" = pb."window" AND n.start_band = pb.start_band
+  SELECT p.*, trim(p.end_schoolname) AS school, CAST(p.start_year + w.yr_offset + 1 AS INTEGER) AS end_year,
+    CAST(p.start_year + w.yr_offset + 1 + 12 - p.end_grade AS INTEGER) AS cohort, n.norm_score,
+    n.typical_growth AS typical, n.growth_sd AS sd, n.accelerated_growth AS accelerated,
+    (p.growth - n.typical_growth) / nullif(n.growth_sd, 0.0) AS gi
+  FROM pairs p JOIN w ON w.window_name = p."window"
+  LEFT JOIN near n ON n.rn = 1 AND n.measurementscale = p.measurementscale AND n.start_grade = p.start_grade
+   AND n."window" = p."window" AND n.start_score = p.start_score
 ), sc2 AS (SELECT *, 100.0 * {_phi_sql("gi")} AS gp FROM sc),
 g AS (
-  SELECT end_year, end_schoolname, end_grade, cohort, measurementscale, "window", count(*) AS students,
-    avg(CAST(met_typical AS DOUBLE)) AS pct_typical, avg(CAST(met_accelerated AS DOUBLE)) AS pct_accelerated,
+  SELECT end_year, school, end_grade, cohort, measurementscale, "window", count(*) AS students,
+    count(*) FILTER (WHERE norm_score <> start_score) AS nearest_norm,
+    count(*) FILTER (WHERE norm_score IS NULL) AS no_norm,
+    avg(CAST(growth >= typical AS DOUBLE)) AS pct_typical, avg(CAST(growth >= accelerated AS DOUBLE)) AS pct_accelerated,
     avg(CAST(negative AS DOUBLE)) AS pct_negative, avg(CAST(gp >= 50 AS DOUBLE)) AS pct_ge50,
     avg(CAST(gp >= 75 AS DOUBLE)) AS pct_ge75, avg(end_score) AS mean_end_score,
     median(CAST(end_score AS DOUBLE)) AS median_end_score, avg(growth) AS mean_growth,
     median(CAST(growth AS DOUBLE)) AS median_growth, median(gi) AS median_growth_index,
-    median(gp) AS median_growth_percentile, avg(gp) AS mean_growth_percentile
-  FROM sc2 GROUP BY end_year, end_schoolname, end_grade, cohort, measurementscale, "window"
-), sn AS (
-  SELECT measurementscale, end_grade, "window", avg(mean_growth) AS st, stddev_samp(mean_growth) AS ssd
-  FROM g GROUP BY measurementscale, end_grade, "window"
-), gc AS (
-  SELECT g.*, (g.mean_growth - sn.st) / nullif(sn.ssd, 0.0) AS ci
-  FROM g LEFT JOIN sn ON sn.measurementscale = g.measurementscale AND sn.end_grade = g.end_grade
-   AND sn."window" = g."window"
+    median(gp) AS median_growth_percentile, avg(gp) AS mean_growth_percentile,
+    avg(growth - typical) / nullif(sqrt(avg(sd * sd)), 0.0) AS ci
+  FROM sc2 GROUP BY end_year, school, end_grade, cohort, measurementscale, "window"
 )
-SELECT end_year, end_schoolname, end_grade, cohort, measurementscale, "window", students, pct_typical,
-  pct_accelerated, pct_negative, pct_ge50, pct_ge75, mean_end_score, median_end_score, mean_growth, median_growth,
+SELECT end_year, school AS end_schoolname, end_grade, cohort, measurementscale, "window", students, nearest_norm, no_norm,
+  pct_typical, pct_accelerated, pct_negative, pct_ge50, pct_ge75, mean_end_score, median_end_score, mean_growth, median_growth,
   median_growth_index, median_growth_percentile, mean_growth_percentile,
   100.0 * {_phi_sql("ci")} AS cohort_growth_percentile
-FROM gc
+FROM g
 """

@@ -83,6 +83,26 @@ def assign_period(df: DataFrame, date_col: str, periods: DataFrame, label: str,
             .withColumn(out, first_hit(F.col("_periods"))).drop("_periods"))
 
 
+def join_nearest(df: DataFrame, col: str, entries: DataFrame, at: str, keys: list[str], out: str) -> DataFrame:
+    """Each row with the entry of its ``keys`` whose ``at`` lies nearest to ``col``, as the struct ``out``.
+
+    ``at`` is a whole number on a scale of a few hundred steps, such as a test
+    score; entries may be missing anywhere.  Each key's entries are sorted
+    into an array and every step of the scale takes its nearest one from
+    there (the lower of two equally near), once for all rows.  The rows
+    then find their step by an equality join, values beyond the scale at its
+    ends.  Rows without an entry for their keys, or without a value, get NULL.
+    """
+    lo, hi = entries.agg(F.min(at), F.max(at)).first()
+    fields = [F.col(at), *(F.col(c) for c in entries.columns if c not in (at, *keys))]
+    by_key = entries.groupBy(*keys).agg(F.array_sort(F.collect_set(F.struct(*fields))).alias("_entries"))
+    steps = by_key.select(*keys, "_entries", F.explode(F.sequence(F.lit(lo or 0), F.lit(hi or 0))).alias("_step"))
+    near = F.array_min(F.transform("_entries", lambda e, i: F.struct(F.abs(e[at] - F.col("_step")).alias("away"), i.alias("i"))))
+    filled = steps.select(*keys, "_step", F.get("_entries", near["i"]).alias(out))
+    step = F.when(F.col(col).isNotNull(), F.greatest(F.lit(lo or 0), F.least(F.lit(hi or 0), F.col(col))))
+    return df.withColumn("_step", step).join(bounded_broadcast(filled), [*keys, "_step"], "left").drop("_step")
+
+
 def compare_to_scalar(df: DataFrame, col: str, other: DataFrame, agg: Column, op: str) -> DataFrame:
     """Keep rows whose ``col`` compares (``op``) with one aggregate of another table.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from campusflow.functions import calendar as cal
 from campusflow.functions import stats, text
 from campusflow.operators.aggregates import exact_median
-from campusflow.operators.joins import bounded_broadcast
+from campusflow.operators.joins import bounded_broadcast, join_nearest
 
 DEFAULT_TEST_TYPE = "Survey With Goals"
 GROWTH_FLAG = "TRUE"
@@ -38,7 +38,7 @@ GROWTH_WINDOWS = [
 
 def term_season(termname) -> F.Column:
     """First word of the term name (``Fall``)."""
-    return F.split(F.trim(F.col(termname)), " ").getItem(0)
+    return F.split(text.strip(termname), r"\s").getItem(0)
 
 
 def term_first_year(termname) -> F.Column:
@@ -172,7 +172,7 @@ def test_score_medians(events: DataFrame) -> DataFrame:
 
 def export_terms(results: DataFrame) -> DataFrame:
     """The landed export with its term (trimmed term name) for filing."""
-    return results.withColumn("term", F.trim("termname"))
+    return results.withColumn("term", text.strip("termname"))
 
 
 def archive_terms(roster: DataFrame) -> DataFrame:
@@ -183,7 +183,7 @@ def archive_terms(roster: DataFrame) -> DataFrame:
     latest name in text order.
     """
     return (roster.where(F.col("TermName").isNotNull())
-            .groupBy("source_path").agg(F.max(F.trim("TermName")).alias("term")))
+            .groupBy("source_path").agg(F.max(text.strip("TermName")).alias("term")))
 
 
 def file_by_archive_term(member: DataFrame, terms: DataFrame) -> DataFrame:
@@ -199,50 +199,36 @@ def export_term_counts(filed: DataFrame) -> DataFrame:
 
 # Growth against norms -------------------------------------------------------------------------
 
-NORM_BAND = 10  # width of the start-score bands that norms are keyed by
-ACCELERATED_Z = 0.6744897501960817  # accelerated growth: typical growth plus this many spreads (75th percentile)
 SUMMARY_KEYS = ["end_year", "end_schoolname", "end_grade", "cohort", "measurementscale", "window"]
+NORM_KEYS = ["measurementscale", "window", "start_grade"]
 
 
 def _window_offset(window) -> F.Column:
     return text.recode(window, {name: offset for name, _, _, offset in GROWTH_WINDOWS})
 
 
-def growth_norms(pairs: DataFrame, band: int = NORM_BAND) -> DataFrame:
-    """Norms derived from the pairs themselves, for use until published norms are supplied.
-
-    Keyed by subject, start grade, window and start-score band: typical
-    growth is the mean growth, ``sd`` its sample spread and the accelerated
-    target typical growth plus ``ACCELERATED_Z`` spreads.  Published norms
-    with the same columns can be passed to ``score_growth`` instead.
-    """
-    return (pairs.withColumn("start_band", (F.floor(F.col("start_score") / band) * band).cast("int"))
-            .groupBy("measurementscale", "start_grade", "window", "start_band")
-            .agg(F.count(F.lit(1)).alias("norm_n"), F.avg("growth").alias("typical"),
-                 F.stddev_samp("growth").alias("sd"))
-            .withColumn("accelerated", F.col("typical") + ACCELERATED_Z * F.col("sd")))
-
-
-def score_growth(pairs: DataFrame, norms: DataFrame, band: int = NORM_BAND) -> DataFrame:
+def score_growth(pairs: DataFrame, norms: DataFrame) -> DataFrame:
     """Pairs with their norm, typical, accelerated and negative flags, growth index and percentile.
 
-    The index is ``(growth - typical) / sd`` and the percentile
-    ``100 x Phi(index)``.  A pair without a norm (or with no spread) gets
-    NULL flags, index and percentile.  The norms are a small dimension
-    (subjects x grades x windows x bands), joined with a size-checked
-    broadcast.
+    ``norms`` has one row per subject, growth window, start grade and start
+    score.  Where a start score has none, the nearest one of the same subject,
+    window and grade serves; ``norm_score`` says which, and ``norm_distance``
+    how far it lies (0 for a score's own norm).  The index is ``(growth -
+    typical) / sd`` and the percentile ``100 x Phi(index)``.  A pair whose
+    subject, window and grade have no norms gets NULL flags, index and percentile.
     """
-    n = bounded_broadcast(norms.select("measurementscale", "start_grade", "window", "start_band",
-                                       "typical", "sd", "accelerated"))
+    n = norms.select("measurementscale", F.col("growth_window").alias("window"), "start_grade", "start_score",
+                     F.col("typical_growth").alias("typical"), F.col("growth_sd").alias("sd"),
+                     F.col("accelerated_growth").alias("accelerated"))
+    judged = join_nearest(pairs, "start_score", n, "start_score", NORM_KEYS, "norm").select(
+        *pairs.columns, F.col("norm.start_score").alias("norm_score"), "norm.typical", "norm.sd", "norm.accelerated")
     index = F.try_divide(F.col("growth") - F.col("typical"), F.nullif(F.col("sd"), F.lit(0.0)))
-    offset = _window_offset("window")
-    return (pairs.withColumn("start_band", (F.floor(F.col("start_score") / band) * band).cast("int"))
-            .join(n, ["measurementscale", "start_grade", "window", "start_band"], "left")
-            .withColumn("end_year", (F.col("start_year") + offset + 1).cast("int"))
+    return (judged.withColumn("end_schoolname", text.strip("end_schoolname"))
+            .withColumn("norm_distance", F.abs(F.col("start_score") - F.col("norm_score")))
+            .withColumn("end_year", (F.col("start_year") + _window_offset("window") + 1).cast("int"))
             .withColumn("cohort", (F.col("end_year") + 12 - F.col("end_grade")).cast("int"))
-            .withColumn("met_typical", F.when(F.col("typical").isNotNull(), F.col("growth") >= F.col("typical")))
-            .withColumn("met_accelerated",
-                        F.when(F.col("accelerated").isNotNull(), F.col("growth") >= F.col("accelerated")))
+            .withColumn("met_typical", F.col("growth") >= F.col("typical"))
+            .withColumn("met_accelerated", F.col("growth") >= F.col("accelerated"))
             .withColumn("growth_index", index)
             .withColumn("growth_percentile", 100.0 * stats.normal_cdf(index)))
 
@@ -251,67 +237,63 @@ def _share(flag: F.Column) -> F.Column:
     return F.avg(flag.cast("double"))
 
 
-def growth_summary(scored: DataFrame, school_norms: DataFrame | None = None) -> DataFrame:
+def _means() -> dict[str, F.Column]:
+    """Aggregates over scored pairs; shares count the pairs that have a norm."""
+    group_index = F.try_divide(F.avg(F.col("growth") - F.col("typical")), F.nullif(F.sqrt(F.avg(F.col("sd") * F.col("sd"))), F.lit(0.0)))
+    return {
+        "pct_typical": _share(F.col("met_typical")), "pct_accelerated": _share(F.col("met_accelerated")),
+        "pct_negative": _share(F.col("negative")), "pct_ge50": _share(F.col("growth_percentile") >= 50),
+        "pct_ge75": _share(F.col("growth_percentile") >= 75), "mean_end_score": F.avg("end_score"),
+        "mean_growth": F.avg("growth"), "mean_growth_percentile": F.avg("growth_percentile"),
+        "cohort_growth_percentile": 100.0 * stats.normal_cdf(group_index)}
+
+
+MEDIANS = {"median_end_score": "end_score", "median_growth": "growth", "median_growth_index": "growth_index",
+           "median_growth_percentile": "growth_percentile"}
+
+
+def _medians(scored: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    long = scored.select(*keys, F.inline(F.array(*[
+        F.struct(F.lit(name).alias("metric"), F.col(MEDIANS[name]).cast("double").alias("value")) for name in names])))
+    return (exact_median(long, keys + ["metric"], "value", "m")
+            .groupBy(*keys).agg(*[F.max(F.when(F.col("metric") == name, F.col("m"))).alias(name) for name in names]))
+
+
+def growth_summary(scored: DataFrame) -> DataFrame:
     """Per end year, school, grade, cohort, subject and window: growth shares, medians and percentiles.
 
     ``end_year`` is the calendar year in which the end term's school year
-    ends.  Shares are over the pairs that have a norm.  The cohort growth
-    percentile compares the group's mean growth with school-level norms
-    (mean and spread of group mean growth per subject, end grade and window),
-    derived from all groups when none are given.  Medians are exact, from
-    value counts.
+    ends.  ``nearest_norm`` counts the students judged by a neighbouring start
+    score's norm, ``no_norm`` those left unjudged.  The cohort growth
+    percentile is that of a student who grew as much above the norms as the
+    group did on average.  Medians are exact, from value counts.
     """
     k = SUMMARY_KEYS
-    base = (scored.groupBy(*k)
-            .agg(F.count(F.lit(1)).alias("students"),
-                 _share(F.col("met_typical")).alias("pct_typical"),
-                 _share(F.col("met_accelerated")).alias("pct_accelerated"),
-                 _share(F.col("negative")).alias("pct_negative"),
-                 _share(F.col("growth_percentile") >= 50).alias("pct_ge50"),
-                 _share(F.col("growth_percentile") >= 75).alias("pct_ge75"),
-                 F.avg("end_score").alias("mean_end_score"),
-                 F.avg("growth").alias("mean_growth"),
-                 F.avg("growth_percentile").alias("mean_growth_percentile")))
-    metrics = {"median_end_score": "end_score", "median_growth": "growth",
-               "median_growth_index": "growth_index", "median_growth_percentile": "growth_percentile"}
-    long = scored.select(*k, F.inline(F.array(*[
-        F.struct(F.lit(name).alias("metric"), F.col(col).cast("double").alias("value"))
-        for name, col in metrics.items()])))
-    med = (exact_median(long, k + ["metric"], "value", "m")
-           .groupBy(*k).agg(*[F.max(F.when(F.col("metric") == name, F.col("m"))).alias(name) for name in metrics]))
-    out = base.join(med, k, "left")
-    if school_norms is None:
-        school_norms = (out.groupBy("measurementscale", "end_grade", "window")
-                        .agg(F.avg("mean_growth").alias("school_typical"),
-                             F.stddev_samp("mean_growth").alias("school_sd")))
-    sn = bounded_broadcast(school_norms)
-    cohort_index = F.try_divide(F.col("mean_growth") - F.col("school_typical"), F.nullif(F.col("school_sd"), F.lit(0.0)))
-    return (out.join(sn, ["measurementscale", "end_grade", "window"], "left")
-            .withColumn("cohort_growth_percentile", 100.0 * stats.normal_cdf(cohort_index))
-            .select(*k, "students", "pct_typical", "pct_accelerated", "pct_negative", "pct_ge50", "pct_ge75",
-                    "mean_end_score", "median_end_score", "mean_growth", "median_growth", "median_growth_index",
+    base = scored.groupBy(*k).agg(
+        F.count(F.lit(1)).alias("students"), F.count_if(F.col("norm_distance") > 0).alias("nearest_norm"),
+        F.count_if(F.col("norm_score").isNull()).alias("no_norm"), *(c.alias(name) for name, c in _means().items()))
+    medians = _medians(scored, k, list(MEDIANS))
+    return (base.join(medians, [base[c].eqNullSafe(medians[c]) for c in k], "left")
+            .select(*[base[c] for c in k], "students", "nearest_norm", "no_norm", "pct_typical", "pct_accelerated", "pct_negative",
+                    "pct_ge50", "pct_ge75", "mean_end_score", "median_end_score", "mean_growth", "median_growth", "median_growth_index",
                     "median_growth_percentile", "mean_growth_percentile", "cohort_growth_percentile"))
 
 
-TREND_METRICS = ["pct_typical", "pct_accelerated", "pct_negative", "pct_ge50", "pct_ge75", "mean_end_score",
-                 "median_end_score", "median_growth", "median_growth_percentile", "mean_growth_percentile",
-                 "cohort_growth_percentile"]
-
-
-def growth_trend(summary: DataFrame, metric: str = "pct_typical", by: str = "grade",
+def growth_trend(scored: DataFrame, metric: str = "pct_typical", by: str = "grade",
                  subject: str | None = None, window: str | None = None, schools: list[str] | None = None,
                  campus_pattern: str | None = None, grades: tuple[int, int] | None = None,
                  min_n: int = 35) -> DataFrame:
     """One metric over end years, per campus and grade or cohort, for groups of at least ``min_n`` students.
 
     The campus is the part of the school name matching ``campus_pattern``
-    (the whole trimmed name without one).  By cohort, each cohort also
-    carries its current grade: the highest end grade it reached.
+    (the whole name without one); schools of one campus are pooled student by
+    student.  By cohort, each cohort also carries its current grade: the
+    highest end grade it reached.
     """
-    if metric not in TREND_METRICS:
+    if metric not in _means() and metric not in MEDIANS:
         raise ValueError(f"unknown growth metric {metric!r}")
-    s = summary.withColumn("campus", F.regexp_extract("end_schoolname", campus_pattern, 0)
-                           if campus_pattern else F.trim("end_schoolname"))
+    s = scored.withColumn("campus", F.regexp_extract("end_schoolname", campus_pattern, 0)
+                          if campus_pattern else F.col("end_schoolname"))
     if subject is not None:
         s = s.where(F.col("measurementscale") == subject)
     if window is not None:
@@ -321,10 +303,15 @@ def growth_trend(summary: DataFrame, metric: str = "pct_typical", by: str = "gra
     if grades is not None:
         s = s.where(F.col("end_grade").between(grades[0], grades[1]))
     group = "end_grade" if by == "grade" else "cohort"
-    agg = (s.groupBy("campus", "measurementscale", "window", group, "end_year")
-           .agg(F.sum("students").alias("students"),
-                (F.sum(F.col(metric) * F.col("students")) / F.sum(F.when(F.col(metric).isNotNull(), F.col("students"))))
-                .alias("value")))
+    keys = ["campus", "measurementscale", "window", group, "end_year"]
+    students = F.count(F.lit(1)).alias("students")
+    if metric in MEDIANS:
+        values = _medians(s, keys, [metric])
+        sizes = s.groupBy(*keys).agg(students)
+        agg = sizes.join(values, [sizes[c].eqNullSafe(values[c]) for c in keys], "left").select(
+            *[sizes[c] for c in keys], "students", F.col(metric).alias("value"))
+    else:
+        agg = s.groupBy(*keys).agg(students, _means()[metric].alias("value"))
     if by != "grade":
         agg = agg.withColumn("current_grade", F.max(F.col("end_year") + 12 - F.col("cohort")).over(
             Window.partitionBy("campus", "measurementscale", "window", "cohort")))

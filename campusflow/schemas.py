@@ -62,6 +62,27 @@ TABLE_DDL: dict[str, str] = {
         "id string, contact_c string, created_by_id string, date_c date, status_c string, "
         "subject_c string"
     ),
+    "account": (
+        "id string, name string, record_type string, type string, graduation_rate double, "
+        "minority_graduation_rate double"
+    ),
+    "alumni_record": (
+        "contact_id string, "
+        "applications array<struct<id:string,school_c:string,application_submission_status_c:string,"
+        "application_status_c:string,matriculation_decision_c:string,is_deleted:boolean>>, "
+        "enrollments array<struct<id:string,school_c:string,type_c:string,status_c:string,"
+        "start_date_c:date,starting_grade_c:int>>"
+    ),
+    "assessment_response": (
+        "assessment_id bigint, title string, student_id bigint, local_student_id bigint, "
+        "date_taken date, percent_correct double, "
+        "standards array<struct<standard_id:bigint,custom_code:string,parent_standard_id:bigint,"
+        "level:int,description:string,mastered:boolean,points:double,points_possible:double>>"
+    ),
+    "growth_norms": (
+        "measurementscale string, growth_window string, start_grade int, start_score int, "
+        "typical_growth double, growth_sd double, accelerated_growth double"
+    ),
 }
 
 # Columns that must never be NULL, per table: the promises a landed table is checked against.

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from campusflow.functions.nested import parse_json_array
-from campusflow.functions.text import capitalize_first
+from campusflow.functions.numeric import lenient_cast, parse_number
+from campusflow.functions.text import capitalize_first, name_key
 from campusflow.plans import growth, transfers
 from campusflow.plans.extracts import SliceSpec
 from conftest import rows
@@ -52,3 +53,19 @@ def test_transfers_before_october_are_carried_into_the_grid(spark):
 def test_column_slices_of_one_table_have_their_own_folders():
     assert SliceSpec("students", ("id",)).folder != SliceSpec("students", ("id", "dcid")).folder
     assert SliceSpec("students", ("id",)).folder == SliceSpec("students", ("id",)).folder
+
+
+def test_white_space_of_any_kind_is_removed_from_names(spark):
+    got = spark.createDataFrame([("\tSchool A \n",), (None,)], "t string").select(name_key("t")).collect()
+    assert [r[0] for r in got] == ["school a", None]
+    terms = spark.createDataFrame([("Fall 2018-2019",), ("\tFall 2018-2019",), ("Fall 2018-2019 \r",)], "termname string")
+    assert rows(growth.export_terms(terms).select("term").distinct()) == [("Fall 2018-2019",)]
+
+
+def test_only_whole_texts_are_numbers(spark):
+    texts = {"1": 1.0, " 0.5 ": 0.5, "-2.": -2.0, ".5": 0.5, "1e2": 100.0, "1d": None, "2f": None, "NaN": None, "Infinity": None,
+             "": None, "two": None, None: None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(parse_number("t")).collect()] == list(texts.values())
+    cut = spark.createDataFrame([("-1.5",), ("1.9",), ("9007199254740993",), ("x",)], "t string").select(lenient_cast("t", "bigint"))
+    assert [r[0] for r in cut.collect()] == [-1, 1, 9007199254740993, None]

@@ -1,17 +1,14 @@
-"""Growth against norms: the normal CDF, summary statistics against pandas, and the trend's cut-off."""
+"""Growth against norms: the normal CDF, missing norms, and pooled trends; all rows are made up for the tests."""
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from campusflow.functions.stats import normal_cdf
 from campusflow.jobs import growth as jobs
 from campusflow.plans import growth as plan
-from campusflow.sources.tables import TableSource
 
 
 def test_normal_cdf_matches_erf(spark):
@@ -25,66 +22,62 @@ def test_normal_cdf_matches_erf(spark):
             assert g == pytest.approx(0.5 * (1 + math.erf(x / math.sqrt(2))), abs=1e-7)
 
 
-def test_summary_matches_pandas(spark, small_dir):
-    pairs = plan.growth_pairs(plan.clean_test_events(TableSource(spark, small_dir).table("test_results")))
-    scored = plan.score_growth(pairs, plan.growth_norms(pairs)).cache()
-    summary = plan.growth_summary(scored).toPandas()
-    pdf = scored.toPandas()
-    keys = plan.SUMMARY_KEYS
-    assert len(summary) == len(pdf.groupby(keys, dropna=False))
-    # Norms are means and sample spreads of growth per norm cell.
-    cell = pdf.groupby(["measurementscale", "start_grade", "window", "start_band"])["growth"]
-    assert (pdf["typical"] - cell.transform("mean")).abs().max() < 1e-9
-
-    def flag_share(s):
-        s = s.dropna()
-        return float(s.astype(float).mean()) if len(s) else None
-
-    brute = pdf.groupby(keys, dropna=False).agg(
-        students=("growth", "size"), median_growth=("growth", "median"),
-        median_end_score=("end_score", "median"), median_growth_percentile=("growth_percentile", "median"),
-        mean_growth_percentile=("growth_percentile", "mean"), pct_typical=("met_typical", flag_share),
-        pct_negative=("negative", flag_share)).reset_index()
-    merged = summary.merge(brute, on=keys, suffixes=("", "_b"))
-    assert len(merged) == len(summary)
-    for col in ["students", "median_growth", "median_end_score", "median_growth_percentile",
-                "mean_growth_percentile", "pct_typical", "pct_negative"]:
-        a, b = merged[col].astype(float), merged[f"{col}_b"].astype(float)
-        assert ((a - b).abs().fillna(0) < 1e-9).all() and (a.isna() == b.isna()).all(), col
-
-
-def test_pairs_without_norm_get_null_flags(spark):
-    pairs = spark.createDataFrame(
-        [(1, "Mathematics", "fall_spring", 2017, 5, 5, "S", 200, 210, 10, False),
-         (2, "Mathematics", "fall_spring", 2017, 5, 5, "S", 200, 195, -5, True),
-         (3, "Reading", "fall_spring", 2017, 5, 5, "S", 180, 190, 10, False)],
-        "studentid long, measurementscale string, window string, start_year int, start_grade int, end_grade int, "
-        "end_schoolname string, start_score int, end_score int, growth int, negative boolean")
-    norms = spark.createDataFrame([("Mathematics", 5, "fall_spring", 200, 4.0, 5.0, 8.0)],
-                                  "measurementscale string, start_grade int, window string, start_band int, "
-                                  "typical double, sd double, accelerated double")
-    r = {x.studentid: x for x in plan.score_growth(pairs, norms).collect()}
-    assert (r[1].met_typical, r[1].met_accelerated, r[1].growth_index) == (True, True, pytest.approx(1.2))
-    assert (r[2].met_typical, r[2].met_accelerated) == (False, False)
-    assert r[3].met_typical is None and r[3].growth_percentile is None
-    assert (r[1].end_year, r[1].cohort) == (2018, 2025)
-
-
-def test_trend_cutoff_weights_and_cohort_grade(spark):
-    rows = [(2018, "North Campus A", 5, 2025, "Mathematics", "fall_spring", 30, 0.5),
-            (2018, "North Campus B", 5, 2025, "Mathematics", "fall_spring", 10, 1.0),
-            (2019, "North Campus A", 6, 2025, "Mathematics", "fall_spring", 20, 0.25),
-            (2019, "South", 6, 2025, "Mathematics", "fall_spring", 50, 0.9)]
-    summary = spark.createDataFrame(rows, "end_year int, end_schoolname string, end_grade int, cohort int, "
-                                          "measurementscale string, window string, students long, pct_typical double")
-    by_grade = plan.growth_trend(summary, "pct_typical", "grade", campus_pattern="North|South", min_n=35)
-    got = {(r.campus, r.group_value, r.end_year): (r.students, r.value) for r in by_grade.collect()}
-    assert got == {("North", 5, 2018): (40, pytest.approx(0.625)), ("South", 6, 2019): (50, pytest.approx(0.9))}
-    by_cohort = plan.growth_trend(summary, "pct_typical", "cohort", campus_pattern="North|South", min_n=1)
-    grades = {(r.campus, r.end_year): r.current_grade for r in by_cohort.collect()}
-    assert grades[("North", 2018)] == 6 and grades[("North", 2019)] == 6
+PAIRS = ("studentid long, measurementscale string, window string, start_year int, start_grade int, end_grade int, "
+         "end_schoolname string, start_score int, end_score int, growth int, negative boolean")
+NORMS = ("measurementscale string, growth_window string, start_grade int, start_score int, typical_growth double, "
+         "growth_sd double, accelerated_growth double")
+
+
+def pair(student, score, growth, school="S", subject="Mathematics", year=2017, grade=5):
+    return (student, subject, "fall_spring", year, grade, grade, school, score, None if score is None else score + growth,
+            growth, growth < 0)
+
+
+def test_missing_norms_are_taken_from_the_nearest_score(spark):
+    """Norms exist at 200, 203 and 204 only: gaps inside and at both ends."""
+    norms = spark.createDataFrame(
+        [("Mathematics", "fall_spring", 5, s, t, 5.0, t + 3.0) for s, t in [(200, 4.0), (203, 7.0), (204, 8.0), (200, 4.0)]]
+        + [("Mathematics", "fall_spring", 6, 150, 1.0, 0.0, 2.0), ("Reading", "fall_winter", 5, 260, 1.0, 1.0, 1.0)], NORMS)
+    want = {200: (200, 0), 201: (200, 1), 202: (203, 1), 203: (203, 0), 204: (204, 0), 209: (204, 5), 120: (200, 80), 300: (204, 96)}
+    pairs = [pair(s, s, 6) for s in want] + [pair(1, None, 6), pair(2, 200, 6, subject="Reading"), pair(3, 151, 6, grade=6)]
+    got = {r.studentid: r for r in plan.score_growth(spark.createDataFrame(pairs, PAIRS), norms).collect()}
+    assert len(got) == len(pairs)
+    assert {s: (got[s].norm_score, got[s].norm_distance) for s in want} == want
+    assert (got[201].met_typical, got[202].met_typical, got[201].met_accelerated) == (True, False, False)
+    assert got[201].growth_index == pytest.approx(0.4) and (got[200].end_year, got[200].cohort) == (2018, 2025)
+    for student in (1, 2):
+        assert got[student].met_typical is None and got[student].growth_percentile is None and got[student].norm_score is None
+    assert got[3].met_typical and got[3].growth_index is None  # a norm without spread
+
+
+def test_empty_norms_judge_nobody(spark):
+    scored = plan.score_growth(spark.createDataFrame([pair(1, 200, 6)], PAIRS), spark.createDataFrame([], NORMS))
+    row = plan.growth_summary(scored).first()
+    assert (row.students, row.no_norm, row.nearest_norm, row.pct_typical, row.median_growth) == (1, 1, 0, None, 6.0)
+
+
+@pytest.fixture()
+def scored(spark):
+    """North A grew by 1 to 30 and North B by 101 to 110; all norms expect 15."""
+    norms = spark.createDataFrame([("Mathematics", "fall_spring", g, 200, 15.0, 5.0, 100.0) for g in (5, 6)], NORMS)
+    pairs = ([pair(i, 200, i, "North A ") for i in range(1, 31)] + [pair(i, 200, i, "North B\t") for i in range(101, 111)]
+             + [pair(i, 200, i, "North A", year=2018, grade=6) for i in range(20)] + [pair(i, 201, 20, "South") for i in range(50)])
+    return plan.score_growth(spark.createDataFrame(pairs, PAIRS), norms)
+
+
+def test_trend_pools_students_of_a_campus(scored):
+    def trend(*args, **kw):
+        return {(r.campus, r.group_value, r.end_year): (r.students, r.value, r.current_grade)
+                for r in plan.growth_trend(scored, *args, campus_pattern="North|South", **kw).collect()}
+
+    # The median of all 40 students of the campus, not a mean of its schools' medians.
+    assert trend("median_growth") == {("North", 5, 2018): (40, 20.5, None), ("South", 5, 2018): (50, 20.0, None)}
+    assert trend("pct_typical")["North", 5, 2018] == (40, pytest.approx(26 / 40), None)
+    assert trend("pct_typical", "cohort", min_n=1, schools=["North"]) == {
+        ("North", 2025, 2018): (40, pytest.approx(0.65), 6), ("North", 2025, 2019): (20, pytest.approx(5 / 20), 6)}
 
 
 def test_growth_jobs_run(spark, small_dir):
-    assert jobs.growth_summary(spark, small_dir).where(F.col("students") <= 0).count() == 0
+    summary = jobs.growth_summary(spark, small_dir)
+    assert summary.where("students <= 0 OR no_norm > 0").count() == 0 and summary.where("nearest_norm > 0").count() > 0
     assert jobs.growth_trend(spark, small_dir, min_n=1).count() > 0
