@@ -1,141 +1,181 @@
 """Curriculum assessments: classify tests from their titles, summarise results, mastery by standard.
 
-Inputs, as DataFrames:
-
-- ``responses``: ``student_id, assessment_id, date_taken, percent_correct`` (one per student and test);
-- ``assessments``: ``assessment_id, title``;
-- ``roster``: ``student_id, local_student_id`` (the assessment platform's students; local id as text);
-- ``students``: ``student_number, lastfirst, grade_level, schoolid, home_room`` (the school roster);
-- ``standard_responses``: ``student_id, standard_id, assessment_id, performance_band_id,
-  performance_band_level, mastered, points, points_possible, number_of_questions``;
-- ``standards``: ``standard_id, parent_standard_id, level, description, custom_code``;
-- ``schools``: ``schoolid, schoolabbreviation``.
-
-Titles are classified once per distinct assessment (a small dimension) and
-the result is joined to the responses, so the text rules never run per
-response.
+``responses`` has one row per student and test, with the standards tested as a
+list inside it (table ``assessment_response``).  Rows equal in test and student
+are copies.  Titles are classified once per distinct title, a small dimension,
+and joined to the responses, so the text rules never run per response.
+
+Standards form a tree.  Results are first added up per school, test and
+standard; only these sums are then carried up to the standards above.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from campusflow.operators.hierarchy import ancestors, branch_sums
 from campusflow.operators.joins import bounded_broadcast
+from campusflow.session import materialize
 
-CURRICULA = ("Eastwind", "Lumen")  # as named in their tests' titles
 BENCHMARK = 61  # percent correct at or above which a student meets the benchmark
-PAPER_SUFFIX = " (Paper Administration)"
 MIN_GROUP = 15
 METRICS = ["n_students", "pct_bm", "avg_pct_correct", "n_bm"]
 
 
-def classify_titles(assessments: DataFrame, curricula: tuple[str, ...] = CURRICULA) -> DataFrame:
-    """Curriculum, type, subtype, module and type number of each curriculum test, from the words of its title.
+@dataclass(frozen=True)
+class TitleRule:
+    """How titles of one kind of test read.
 
-    A title reads ``SY18-19 Eastwind G5 M2 Topic B``: year, one of
-    ``curricula``, grade, module, then the kind of test.  ``Topic`` becomes
-    type ``TA``; the words after ``Topic`` or ``Checkpoint`` are the type
-    number; other tests are ``MM`` or ``EOM``.  ``OER`` or ``SR`` names the
-    answer form.  Titles without a curriculum as their second word drop out.
+    ``pattern`` names the parts it finds: ``curriculum``, ``grade`` (``K`` or
+    a number), ``module``, and where there is one ``number`` and ``form``.
     """
-    words = F.split(F.replace(F.col("title"), F.lit(PAPER_SUFFIX), F.lit("")), " ")
-    topic, check = F.array_position(words, "Topic"), F.array_position(words, "Checkpoint")
-    at = F.when(topic > 0, topic).when(check > 0, check)
-    kind = (F.when(topic > 0, "TA").when(check > 0, "Checkpoint")
-            .when(F.array_contains(words, "MM"), "MM").when(F.array_contains(words, "EOM"), "EOM"))
-    return (assessments.where(F.get(words, 1).isin(list(curricula)))
-            .select("assessment_id", "title", F.get(words, 1).alias("curriculum"), kind.alias("type"),
-                    F.when(F.array_contains(words, "OER"), "OER").when(F.array_contains(words, "SR"), "SR").alias("eom_type"),
-                    F.get(words, 3).alias("module"),
-                    F.array_join(F.slice(words, (at + 1).cast("int"), F.size(words)), " ").alias("type_number")))
-
-
-def classify_assessments(responses: DataFrame, assessments: DataFrame, roster: DataFrame, students: DataFrame,
-                         since, curricula: tuple[str, ...] = CURRICULA) -> DataFrame:
-    """This year's curriculum test responses with the student's record and the test's classification.
-
-    The test name joins curriculum, grade, module, type, type number and
-    subtype (missing parts are skipped), without the paper-administration
-    suffix.
+
+    type: str
+    pattern: str
+
+
+PARTS = ["curriculum", "grade", "module", "number", "form"]
+_HEAD = r"^SY\d\d-\d\d (?<curriculum>Eastwind|Lumen) G(?<grade>K|\d+) (?<module>M\d+) "
+_TAIL = r"(?: (?<form>OER|SR))?(?: \(Paper Administration\))?$"
+
+#: ``SY18-19 Eastwind G5 M2 Topic B``, and likewise for the other kinds; the first rule that fits a title counts.
+TITLE_RULES = (
+    TitleRule("TA", _HEAD + r"Topic (?<number>\w+)" + _TAIL),
+    TitleRule("Checkpoint", _HEAD + r"Checkpoint (?<number>\w+)" + _TAIL),
+    TitleRule("MM", _HEAD + "MM" + _TAIL),
+    TitleRule("EOM", _HEAD + "EOM" + _TAIL),
+)
+
+
+def _part(rule: TitleRule, name: str) -> F.Column:
+    """What the rule finds in the title for one named part; NULL if it has none."""
+    if f"(?<{name}>" not in rule.pattern:
+        return F.lit(None).cast("string")
+    # Groups are numbered by their opening brackets, escaped and unnumbered ones aside.
+    before = rule.pattern.split(f"(?<{name}>")[0].replace(r"\(", "").replace("(?:", "")
+    return F.nullif(F.regexp_extract("title", rule.pattern, before.count("(") + 1), F.lit(""))
+
+
+def classify_titles(titles: DataFrame, rules: tuple[TitleRule, ...] = TITLE_RULES) -> DataFrame:
+    """Each distinct ``title`` with its ``type`` and parts; all NULL where no rule fits.
+
+    The test's name joins curriculum, grade, module, type, number and answer
+    form, skipping missing ones, so a paper version has the name of the test.
     """
-    tests = bounded_broadcast(classify_titles(assessments, curricula))
-    ids = roster.select("student_id", F.col("local_student_id").try_cast("long").alias("local_student_id"))
-    sis = students.select(F.col("student_number").alias("local_student_id"), "lastfirst", "grade_level",
-                          "schoolid", "home_room")
-    name = F.trim(F.replace(F.concat_ws(" ", "curriculum", F.col("grade_level").cast("string"), "module", "type",
-                                        "type_number", "eom_type"), F.lit(PAPER_SUFFIX), F.lit("")))
-    return (responses.where(F.col("date_taken") >= F.lit(since))
-            .join(tests, "assessment_id", "inner").join(ids, "student_id", "inner")
-            .join(sis, "local_student_id", "left")
-            .withColumn("test_name", name))
+    found = F.lit(None)
+    for rule in reversed(rules):
+        parts = F.struct(F.lit(rule.type).alias("type"), *(_part(rule, p).alias(p) for p in PARTS))
+        found = F.when(F.col("title").rlike(rule.pattern), parts).otherwise(found)
+    grade = F.when(F.col("p.grade") == "K", 0).otherwise(F.col("p.grade").try_cast("int"))
+    name = F.concat_ws(" ", "p.curriculum", "p.grade", "p.module", "p.type", "p.number", "p.form")
+    return titles.select("title").distinct().withColumn("p", found).select(
+        "title", "p.curriculum", grade.alias("test_grade"), "p.module", "p.type", F.col("p.number").alias("type_number"),
+        F.col("p.form").alias("subtype"), F.when(F.col("p").isNotNull(), name).alias("test_name"))
+
+
+def unique_responses(responses: DataFrame) -> DataFrame:
+    """One row per test and student."""
+    return responses.dropDuplicates(["assessment_id", "student_id"])
+
+
+def with_roster(responses: DataFrame, students: DataFrame) -> DataFrame:
+    """Responses with the school record of their student, NULL where there is none."""
+    roster = students.select(F.col("student_number").alias("local_student_id"), "lastfirst", "grade_level", "schoolid", "home_room")
+    return responses.join(roster, "local_student_id", "left")
+
+
+def classify_assessments(responses: DataFrame, students: DataFrame, since, rules: tuple[TitleRule, ...] = TITLE_RULES) -> DataFrame:
+    """Responses from ``since`` on to tests whose title fits a rule, with classification and school record."""
+    recent = responses.where(F.col("date_taken") >= F.lit(since)).select(
+        "assessment_id", "title", "student_id", "local_student_id", "date_taken", "percent_correct")
+    tests = bounded_broadcast(classify_titles(recent, rules).where("type IS NOT NULL"))
+    return with_roster(unique_responses(recent.join(tests, "title")), students).select(
+        "assessment_id", "title", "curriculum", "test_grade", "module", "type", "type_number", "subtype", "test_name",
+        "student_id", "local_student_id", "lastfirst", "grade_level", "schoolid", "home_room", "date_taken", "percent_correct")
+
+
+def unclassified_titles(responses: DataFrame, rules: tuple[TitleRule, ...] = TITLE_RULES) -> DataFrame:
+    """Titles that fit no rule, with the tests and responses that classification leaves out."""
+    other = bounded_broadcast(classify_titles(responses, rules).where("type IS NULL").select("title"))
+    return (unique_responses(responses.select("assessment_id", "student_id", "title", "date_taken").join(other, "title"))
+            .groupBy("title").agg(F.count_distinct("assessment_id").alias("assessments"), F.count(F.lit(1)).alias("responses"),
+                                  F.min("date_taken").alias("first_taken"), F.max("date_taken").alias("last_taken")))
 
 
 def assessment_summary(classified: DataFrame, schools: DataFrame, benchmark: float = BENCHMARK) -> DataFrame:
     """Per test, school and grade: dates, responses, benchmark count and share, mean percent (one decimal).
 
     Of several assessments with one test name at a school and grade, the
-    highest assessment id is kept.
+    highest assessment id is kept.  Students without a school record belong to
+    no school and are left out.
     """
-    keys = ["assessment_id", "title", "curriculum", "module", "type", "eom_type", "type_number", "test_name",
+    keys = ["assessment_id", "title", "curriculum", "test_grade", "module", "type", "type_number", "subtype", "test_name",
             "schoolid", "grade_level"]
     s = (classified.groupBy(*keys)
          .agg(F.min("date_taken").alias("date_taken_1"), F.max("date_taken").alias("date_taken_2"),
               F.count(F.lit(1)).alias("n_students"), F.count_if(F.col("percent_correct") >= benchmark).alias("n_bm"),
               F.bround(F.avg("percent_correct"), 1).alias("avg_pct_correct"))
          .withColumn("pct_bm", F.col("n_bm") / F.col("n_students")))
-    top = s.groupBy("test_name", "schoolid", "grade_level").agg(F.max("assessment_id").alias("assessment_id"))
+    best = s.groupBy("test_name", "schoolid", "grade_level").agg(F.max_by(F.struct(*s.columns), "assessment_id").alias("s")).select("s.*")
     sch = bounded_broadcast(schools.select("schoolid", F.col("schoolabbreviation").alias("school")))
-    return (s.join(top, ["test_name", "schoolid", "grade_level", "assessment_id"], "inner").join(sch, "schoolid", "inner")
-            .select("assessment_id", "grade_level", "schoolid", "school", "curriculum", "module", "type", "eom_type",
-                    "title", "test_name", "date_taken_1", "date_taken_2", "n_students", "n_bm", "pct_bm",
-                    "avg_pct_correct"))
+    return best.join(sch, "schoolid").select(*keys[:-2], "schoolid", "school", "grade_level", "date_taken_1", "date_taken_2",
+                                             "n_students", "n_bm", "pct_bm", "avg_pct_correct")
 
 
-def assessment_catalog(summary: DataFrame) -> dict[str, DataFrame]:
-    """Test order (curriculum, grade, module as text, first date) and the short-name lookup.
+def assessment_catalog(summary: DataFrame) -> DataFrame:
+    """Every curriculum test with its place in its curriculum, its short name and its assessment ids.
 
-    ``order`` gives each test name its position; ``lookup`` maps grade,
-    curriculum and short name (``M`` and what follows) to assessment ids.
+    Tests are ordered by grade, module and the first day anyone took them.
+    The short name leaves out curriculum and grade: ``M2 TA B``.
     """
-    firsts = (summary.where(F.col("module").isNotNull())
-              .groupBy("test_name").agg(F.min_by(F.struct("curriculum", "grade_level", "module"), "date_taken_1")
-                                        .alias("k"), F.min("date_taken_1").alias("date_taken_1")))
-    order = firsts.select("test_name", F.row_number().over(Window.orderBy(
-        "k.curriculum", "k.grade_level", "k.module", "date_taken_1", "test_name")).alias("test_order"))
-    short = F.regexp_substr(F.col("test_name"), F.lit(r"M\d.+"))
-    lookup = summary.select("assessment_id", "grade_level", "curriculum", short.alias("test_name_short")).distinct()
-    return {"order": order, "lookup": lookup}
-
-
-def standard_results(standard_responses: DataFrame, roster: DataFrame, standards: DataFrame) -> DataFrame:
-    """Student results per standard with its code, parent, level and description."""
-    std = bounded_broadcast(standards.select("standard_id", "parent_standard_id", "level", "description", "custom_code"))
-    return (standard_responses.select("student_id", "standard_id", "assessment_id", "performance_band_id",
-                                      "performance_band_level", "mastered", "points", "points_possible",
-                                      "number_of_questions")
-            .join(roster.select("student_id"), "student_id", "inner").join(std, "standard_id", "inner"))
-
-
-def standard_mastery(results: DataFrame, roster: DataFrame, students: DataFrame, schools: DataFrame,
-                     digits: int = 1) -> DataFrame:
-    """Per school, assessment and standard: students, mastered, points, and both shares rounded to ``digits``.
-
-    The shares are fractions, so one decimal moves in steps of 10%.
+    keys = ["curriculum", "test_grade", "module", "test_name"]
+    tests = summary.groupBy(*keys).agg(F.min("date_taken_1").alias("first_taken"), F.sort_array(F.collect_set("assessment_id")).alias("ids"))
+    number = F.regexp_extract("module", r"(\d+)", 1).try_cast("int")
+    order = Window.partitionBy("curriculum").orderBy("test_grade", number, "first_taken", "test_name")
+    return tests.select(*keys, F.regexp_substr("test_name", F.lit(r"M\d.*")).alias("short_name"), "first_taken",
+                        F.row_number().over(order).alias("test_order"), F.explode("ids").alias("assessment_id"))
+
+
+def standard_results(responses: DataFrame) -> DataFrame:
+    """One row per student, test and standard, with the standard's code, parent, level and description."""
+    return unique_responses(responses).select("assessment_id", "student_id", "local_student_id", F.inline("standards"))
+
+
+def standard_mastery(responses: DataFrame, students: DataFrame, schools: DataFrame, digits: int = 1) -> DataFrame:
+    """Per school, test and standard: students, mastered, points and shares, alone and with all standards below.
+
+    ``pct_mastered`` counts the students with possible points.  A standard
+    above tested ones has a row even if it was not tested itself; its
+    ``branch_*`` columns add up the points of the whole branch, each
+    standard's once.  Shares are fractions rounded to ``digits``.
     """
-    ids = roster.select("student_id", F.col("local_student_id").try_cast("long").alias("student_number"))
-    sis = students.select("student_number", "schoolid")
+    keys = ["schoolid", "assessment_id"]
+    results = with_roster(unique_responses(responses), students).where("schoolid IS NOT NULL").select(*keys, F.inline("standards"))
+    facts = materialize(results.groupBy(*keys, "standard_id").agg(
+        F.count(F.lit(1)).alias("n_students"), F.count("mastered").alias("n_judged"), F.count_if("mastered").alias("sum_mastered"),
+        F.sum("points").alias("sum_points"), F.sum("points_possible").alias("points_possible"),
+        F.max(F.struct("parent_standard_id", "level", "custom_code", "description")).alias("standard")))
+    described = facts.groupBy("standard_id").agg(F.max("standard").alias("standard")).select("standard_id", "standard.*")
+    branches = branch_sums(facts, keys, "standard_id", ["sum_points", "points_possible"],
+                           ancestors(described, "standard_id", "parent_standard_id"))
+    branches = branches.select(*keys, "standard_id", F.col("sum_points").alias("branch_points"), F.col("points_possible").alias("branch_possible"))
     sch = bounded_broadcast(schools.select("schoolid", F.col("schoolabbreviation").alias("school")))
-    return (results.join(ids, "student_id", "inner").join(sis, "student_number", "left")
-            .groupBy("schoolid", "assessment_id", "standard_id", "custom_code", "description")
-            .agg(F.count(F.lit(1)).alias("n_students"), F.sum(F.col("mastered").cast("int")).alias("sum_mastered"),
-                 F.sum("points_possible").alias("points_possible"), F.sum("points").alias("sum_points"))
-            .withColumn("pct_mastered", F.bround(F.col("sum_mastered") / F.col("n_students"), digits))
-            .withColumn("pct_correct", F.bround(F.try_divide(F.col("sum_points"), F.col("points_possible")), digits))
-            .join(sch, "schoolid", "inner"))
+
+    def share(part, whole):
+        return F.bround(F.try_divide(F.col(part), F.col(whole)), digits)
+
+    return (branches.join(facts.drop("standard"), [*keys, "standard_id"], "left").join(bounded_broadcast(described), "standard_id", "left").join(sch, "schoolid")
+            .select("schoolid", "school", "assessment_id", "standard_id", "custom_code", "parent_standard_id", "level", "description",
+                    F.coalesce("n_students", F.lit(0)).alias("n_students"), F.coalesce("sum_mastered", F.lit(0)).alias("sum_mastered"),
+                    "sum_points", "points_possible", share("sum_mastered", "n_judged").alias("pct_mastered"),
+                    share("sum_points", "points_possible").alias("pct_correct"), "branch_points", "branch_possible",
+                    share("branch_points", "branch_possible").alias("branch_pct_correct")))
 
 
-def assessment_matrix(summary: DataFrame, grade: int, curriculum: str, types: list[str], metric: str = "pct_bm",
+def assessment_matrix(summary: DataFrame, grade: int, curriculum: str, types: list[str] | None = None, metric: str = "pct_bm",
                       min_n: int = MIN_GROUP) -> DataFrame:
     """School by test table of one metric, tests ordered by their median first date.
 
@@ -144,8 +184,9 @@ def assessment_matrix(summary: DataFrame, grade: int, curriculum: str, types: li
     """
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}")
-    s = summary.where((F.col("grade_level") == grade) & (F.col("curriculum") == curriculum)
-                      & F.coalesce(F.col("type").isin(list(types)), F.lit(False)) & (F.col("n_students") >= min_n))
+    s = summary.where((F.col("grade_level") == grade) & (F.col("curriculum") == curriculum) & (F.col("n_students") >= min_n))
+    if types is not None:
+        s = s.where(F.col("type").isin(list(types)))
     value = F.bround(F.col(metric) * 100, 1) if metric == "pct_bm" else F.col(metric)
     order = (s.groupBy("test_name").agg(F.median(F.unix_date("date_taken_1")).alias("_m"))
              .orderBy("_m", "test_name").select("test_name"))
@@ -155,7 +196,7 @@ def assessment_matrix(summary: DataFrame, grade: int, curriculum: str, types: li
 
 def standard_profile(mastery: DataFrame, assessment_id, min_n: int = MIN_GROUP) -> DataFrame:
     """Long form of share mastered and share correct per standard of one assessment with enough students."""
-    m = mastery.where((F.col("assessment_id") == assessment_id) & (F.col("points_possible") > 0)
+    m = mastery.where((F.col("assessment_id") == F.lit(assessment_id)) & (F.col("points_possible") > 0)
                       & (F.col("n_students") >= min_n))
     return m.unpivot(["school", "assessment_id", "standard_id", "custom_code", "description", "n_students"],
                      ["pct_mastered", "pct_correct"], "measure", "value")
