@@ -11,7 +11,7 @@ from campusflow.jobs import attendance as jobs
 from campusflow.plans import attendance as plan
 from campusflow.sources import sinks
 from campusflow.sources.tables import TableSource
-from campusflow.streaming.refresh import YearRefresher, daily_school_attendance, refresh_on_arrival
+from campusflow.streaming.refresh import YearRefresher, daily_school_attendance, refresh_on_arrival, stored_marks
 from conftest import rows
 
 
@@ -50,17 +50,37 @@ def test_stream_in_pieces_with_restart_equals_batch(spark, odd_dir, scratch):
     assert rows(again) == rows(result)
 
 
-def test_replayed_batch_changes_nothing(spark, small_dir, scratch):
+def test_a_batch_writes_only_its_own_marks_and_may_be_replayed(spark, small_dir, scratch):
     t = TableSource(spark, small_dir)
-    handler = YearRefresher(spark, t.table, os.path.join(scratch, "marks"), os.path.join(scratch, "daily"))
-    marks = t.table("attendance")
-    handler(marks.where("yearid = 27"), 0)
-    handler(marks.where("yearid = 28"), 1)
-    first = rows(spark.read.parquet(os.path.join(scratch, "daily")))
-    handler(marks.where("yearid = 28"), 1)
-    stored = spark.read.parquet(os.path.join(scratch, "marks"))
-    assert stored.count() == stored.select("id").distinct().count()
-    assert rows(spark.read.parquet(os.path.join(scratch, "daily"))) == first
+    store, daily = os.path.join(scratch, "marks"), os.path.join(scratch, "daily")
+    handler = YearRefresher(spark, t.table, store, daily)
+    marks = t.table("attendance").dropDuplicates(["id"])
+    first, late = marks.where("id % 50 <> 0"), marks.where("id % 50 = 0 AND yearid = 28")
+    handler(first, 0)
+    before = {os.path.join(d, f) for d, _, names in os.walk(store) for f in names if f.endswith(".parquet")}
+    handler(late, 1)
+    files = {os.path.join(d, f) for d, _, names in os.walk(store) for f in names if f.endswith(".parquet")}
+    assert before < files and spark.read.parquet(*(files - before)).count() == late.count()
+    landed, result = spark.read.parquet(store).count(), rows(spark.read.parquet(daily))
+    handler(late, 1)
+    assert spark.read.parquet(store).count() == landed and rows(spark.read.parquet(daily)) == result
+    assert rows(stored_marks(spark, store)) == rows(first.union(late))
+
+
+def test_the_newest_version_of_a_mark_counts(spark, small_dir, scratch):
+    t = TableSource(spark, small_dir)
+    store, daily = os.path.join(scratch, "marks"), os.path.join(scratch, "daily")
+    handler = YearRefresher(spark, t.table, store, daily)
+    marks = t.table("attendance").dropDuplicates(["id"]).where("yearid = 28")
+    edited = marks.where("id % 3 = 0").withColumn("transaction_ts", F.col("transaction_ts") + F.expr("INTERVAL 90 DAYS")).withColumn(
+        "attendance_codeid", F.lit(None).cast("long"))
+    handler(edited, 0)  # the newer version lands first
+    handler(marks, 1)
+    newest = edited.union(marks.where("id % 3 <> 0"))
+    assert rows(stored_marks(spark, store, [28])) == rows(newest)
+    want = daily_school_attendance(t.table("membership"), newest, t.table("attendance_code"), t.table("students"), t.table("schools"))
+    got = spark.read.parquet(daily).select(want.columns)
+    assert rows(got.where("yearid = 28")) == rows(want.where("yearid = 28"))
 
 
 def test_bundle_tables_equal_their_queries(spark, small_dir, scratch):
