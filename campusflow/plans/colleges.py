@@ -1,23 +1,20 @@
-"""Alumni school and college outcomes: enrollment histories, applications, undermatch, melt and pathways.
-
-Inputs are the alumni system's tables, passed as DataFrames:
-
-- ``contacts``: ``id, first_name, last_name, name, owner_id, hs_class, currently_enrolled_school_c``
-- ``enrollments``: ``id, student_c, school_c, start_date_c, end_date_c, status_c, type_c, starting_grade_c``
-- ``accounts``: ``id, name, record_type_id, type, adjusted_6_year_graduation_rate_c,
-  adjusted_6_year_minority_graduation_rate_c``
-- ``applications``: ``id, applicant_c, school_c, application_submission_status_c, application_status_c,
-  matriculation_decision_c, is_deleted``
-- ``record_types``: ``id, name``; ``users``: ``id, name``
-
-ECC (expected college completion) is a college's adjusted six-year minority
-graduation rate.  A person's enrollments and applications are few, so
-per-person windows here are bounded by a person's own history; every
-per-person summary that can be an aggregate is one (map-side combined).
+"""Alumni school and college outcomes: histories, applications, undermatch, melt and pathways.
+
+The alumni system exports one record per person with two lists inside it, the
+applications and the enrollments (table ``alumni_record``).  ``alumni`` joins
+those records to the people and adds each school's name, type and rates to the
+list elements where they stand.  Every report then works inside the row: it
+filters and compares a person's lists, and only elements that it returns or
+counts leave the row.  Applications are never joined to enrollments.
+
+ECC (expected college completion) is a college's six-year minority graduation
+rate in percent.  Elements landed twice count once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,82 +22,94 @@ from campusflow.functions import calendar as cal
 from campusflow.operators.joins import bounded_broadcast
 
 NETWORK_TYPE = "Network School"  # account type of the network's own schools
-NETWORK_PATTERN = "Network"  # text that marks network and former network school types
+NETWORK_PATTERN = "Network"  # text in the types of own and former own schools
 COLLEGE = "College"
 ACCEPTED = "Accepted"
+INTENT = "Intent"
+NEVER_CAME = "Did Not"
+FOUR_YEAR = "4 yr"
 ENROLLED_STATUSES = ["Attending", "Withdrawn"]
+SUBMISSIONS = ["submitted", "in_progress", "wishlist"]
 
-# Enrollment statuses shown on a timeline.
+# Statuses of an enrollment that took place or is planned, as shown on timelines.
 TIMELINE_STATUSES = ["Graduated", "Transferred out", "Withdrawn", "Attending", "Matriculated", "Other",
                      "Did Not Enroll", "Deferred"]
 
+#: Schools and colleges that fit the directory each row looks up.
+DIRECTORY_LIMIT = 20_000
+
+
+def _has(value: Column, text: str) -> Column:
+    """Whether a text holds another; false for NULL."""
+    return F.coalesce(value.contains(text), F.lit(False))
 
-def _contains(col: str, text: str) -> Column:
-    """Literal substring test that is false (never NULL) on NULL, like a pattern test in a filter."""
-    return F.coalesce(F.col(col).contains(text), F.lit(False))
 
+def alumni(records: DataFrame, contacts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One row per person with both lists, their elements completed by what the directory knows of the school.
 
-def enrollment_history(contacts: DataFrame, enrollments: DataFrame, accounts: DataFrame,
-                       class_year: int | None = None, partners: list[str] | None = None,
-                       partner_type: str = "Partner") -> DataFrame:
+    Enrollments are sorted by start date, then id.  People without a record
+    have empty lists.  ``accounts`` is the directory of schools; one of more
+    than ``DIRECTORY_LIMIT`` raises an error.
+    """
+    entry = F.struct("name", "type", "record_type", F.col("graduation_rate").alias("grad_rate"), F.col("minority_graduation_rate").alias("ecc"))
+    schools = accounts.where("id IS NOT NULL").groupBy("id").agg(F.max(entry).alias("school"))
+    if schools.limit(DIRECTORY_LIMIT + 1).count() > DIRECTORY_LIMIT:
+        raise ValueError(f"the directory holds more than {DIRECTORY_LIMIT} schools")
+    directory = schools.agg(F.map_from_entries(F.collect_list(F.struct("id", "school")))).scalar()
+
+    def school(x: Column) -> list[Column]:
+        found = F.try_element_at(F.col("_directory"), x["school_c"])
+        return [x["school_c"].alias("school_c"), found["name"].alias("school_name"), *(
+            found[c].alias(c) for c in ("type", "record_type", "grad_rate", "ecc"))]
+
+    applications = F.transform(F.array_distinct("applications"), lambda a: F.struct(
+        a["id"].alias("id"), *school(a), a["application_submission_status_c"].alias("submission_status"),
+        a["application_status_c"].alias("decision"), a["matriculation_decision_c"].alias("matriculation"), a["is_deleted"].alias("is_deleted")))
+    enrollments = F.array_sort(F.transform(F.array_distinct("enrollments"), lambda e: F.struct(
+        e["start_date_c"].alias("start_date"), e["id"].alias("id"), *school(e), e["type_c"].alias("level"), e["status_c"].alias("status"),
+        e["starting_grade_c"].alias("starting_grade"))))
+    complete = records.withColumn("_directory", directory).select(
+        F.col("contact_id").alias("id"), applications.alias("applications"), enrollments.alias("enrollments"))
+    people = contacts.select("id", "first_name", "last_name", F.col("name").alias("student_name"), "owner_id", "hs_class",
+                             F.col("currently_enrolled_school_c").alias("current_school_c"))
+    return people.join(complete, "id", "left").withColumns(
+        {c: F.coalesce(c, F.array().cast(complete.schema[c].dataType)) for c in ("applications", "enrollments")})
+
+
+def _outside(e: Column) -> Column:
+    """An enrollment at a school that is not the network's own."""
+    return F.coalesce(e["type"] != NETWORK_TYPE, F.lit(True))
+
+
+def enrollment_history(people: DataFrame, partners: list[str] | None = None, partner_type: str = "Partner") -> DataFrame:
     """One row per person and enrollment, with school type and graduation rates.
 
     The starting grade is raised to at least 8 (NULL stays NULL).  Schools
     named in ``partners`` get a partner flag and ``partner_type`` as their
     alternative type.
     """
-    people = contacts.select("id", "last_name", "first_name", "hs_class")
-    if class_year is not None:
-        people = people.where(F.col("hs_class") == class_year)
-    schools = bounded_broadcast(accounts.select(
-        F.col("id").alias("school_c"), F.col("name").alias("school_name"), "type",
-        F.col("adjusted_6_year_graduation_rate_c").alias("grad_rate"),
-        F.col("adjusted_6_year_minority_graduation_rate_c").alias("ecc")))
-    grade = F.col("starting_grade_c")
-    is_partner = F.coalesce(F.col("school_name").isin(list(partners or [])), F.lit(False))
-    return (people.join(enrollments.withColumnRenamed("id", "enrollment_id"),
-                        people["id"] == enrollments["student_c"], "inner")
-            .join(schools, "school_c", "inner")
-            .select("id", "last_name", "first_name", "hs_class", "enrollment_id", "school_c", "school_name",
-                    F.when(grade <= 8, F.lit(8)).otherwise(grade).alias("node_grade"),
-                    F.col("start_date_c").alias("start_date"), F.col("end_date_c").alias("end_date"),
-                    "type", F.col("status_c").alias("status"), "grad_rate", "ecc",
-                    cal.academic_first_year("start_date_c").alias("school_year"),
-                    is_partner.alias("partner"),
-                    F.when(is_partner, F.lit(partner_type)).otherwise(F.col("type")).alias("type_partner")))
-
-
-def application_facts(contacts: DataFrame, applications: DataFrame, users: DataFrame, as_of,
-                      grade: int = 8, network_pattern: str = NETWORK_PATTERN,
-                      canonical_schools: dict[str, str] | None = None) -> DataFrame:
-    """People of one graduating class at network schools, left-joined to their applications.
-
-    The class is the one now in ``grade``.  Each person carries the owning
-    counselor's name and the canonical name of their current school
-    (``canonical_schools`` maps a pattern to a name).
+    h = people.select("id", "last_name", "first_name", "hs_class", F.explode("enrollments").alias("e"))
+    partner = F.coalesce(F.col("e.school_name").isin(list(partners or [])), F.lit(False))
+    return h.select("id", "last_name", "first_name", "hs_class", F.col("e.id").alias("enrollment_id"), "e.school_c", "e.school_name",
+                    F.when(F.col("e.starting_grade") < 8, 8).otherwise(F.col("e.starting_grade")).alias("node_grade"),
+                    "e.start_date", "e.type", "e.level", "e.status", "e.grad_rate", "e.ecc",
+                    cal.academic_first_year("e.start_date").alias("school_year"), partner.alias("partner"),
+                    F.when(partner, F.lit(partner_type)).otherwise(F.col("e.type")).alias("type_partner"))
+
+
+def application_facts(people: DataFrame, accounts: DataFrame, class_year: int) -> DataFrame:
+    """People of one graduating class with their current school and, one row each, their applications.
+
+    People without applications have one row without any.  Deleted
+    applications are left out.
     """
-    school = F.col("currently_enrolled_school_c")
-    for pattern, name in (canonical_schools or {}).items():
-        school = F.when(F.coalesce(school.rlike(pattern), F.lit(False)), F.lit(name)).otherwise(school)
-    counselors = bounded_broadcast(users.select(F.col("id").alias("owner_id"), F.col("name").alias("counselor")))
-    people = (contacts.select("id", "last_name", "first_name", "owner_id", "hs_class", school.alias("school"))
-              .where(F.coalesce(F.col("school").rlike(network_pattern), F.lit(False))
-                     & (F.col("hs_class") == cal.graduation_class(F.lit(grade), as_of))))
-    apps = applications.select(F.col("applicant_c").alias("id"), F.col("id").alias("application_id"),
-                               F.col("school_c").alias("applied_school_c"),
-                               F.col("application_submission_status_c").alias("submission_status"),
-                               F.col("application_status_c").alias("decision"),
-                               F.col("matriculation_decision_c").alias("matriculation"))
-    return (people.join(counselors, "owner_id", "inner").join(apps, "id", "left")
-            .select("id", "last_name", "first_name", "hs_class", "counselor", "school", "application_id",
-                    "applied_school_c", "submission_status", "decision", "matriculation"))
-
-
-def application_detail(facts: DataFrame, accounts: DataFrame, missing_label: str = "No status") -> DataFrame:
-    """Applications with the applied school's name (inner join); a missing status gets ``missing_label``."""
-    names = bounded_broadcast(accounts.select(F.col("id").alias("applied_school_c"), F.col("name").alias("applied_school")))
-    return (facts.join(names, "applied_school_c", "inner")
-            .withColumn("submission_status", F.coalesce("submission_status", F.lit(missing_label))))
+    names = bounded_broadcast(accounts.select(F.col("id").alias("current_school_c"), F.col("name").alias("school")))
+    live = F.filter("applications", lambda a: ~F.coalesce(a["is_deleted"], F.lit(False)))
+    return (people.where(F.col("hs_class") == class_year).join(names, "current_school_c", "left")
+            .select("id", "last_name", "first_name", "hs_class", F.col("owner_id").alias("counselor"), "school", F.explode_outer(live).alias("a"))
+            .select("id", "last_name", "first_name", "hs_class", "counselor", "school", F.col("a.id").alias("application_id"),
+                    F.col("a.school_c").alias("applied_school_c"), F.col("a.school_name").alias("applied_school"),
+                    "a.submission_status", "a.decision", "a.matriculation"))
 
 
 def _status_key(c: str) -> Column:
@@ -111,228 +120,191 @@ def application_status_counts(facts: DataFrame, statuses: list[str] | None = Non
     """Dense person x status counts, zero-filled, flagging people with nothing submitted.
 
     Statuses are compared as snake-case keys (``In Progress`` is
-    ``in_progress``).  ``no_status`` counts rows without a status, except
-    that the single empty row of a person without applications counts 0.
+    ``in_progress``); ``no_status`` counts applications without one.
     """
-    statuses = statuses or ["submitted", "in_progress", "wishlist"]
     key = _status_key("submission_status")
-    per = (facts.groupBy("id", "last_name", "first_name", "school", "hs_class")
-           .agg(*[F.count_if(key == s).alias(s) for s in statuses],
-                F.count_if(F.col("submission_status").isNull()).alias("_null"),
-                F.count(F.lit(1)).alias("_rows")))
-    submitted = F.col("submitted") if "submitted" in statuses else F.lit(0)
-    no_status = F.when((F.col("_null") == 1) & (submitted == 0), F.lit(0)).otherwise(F.col("_null"))
-    per = per.withColumn("no_status", no_status).withColumn("nothing_submitted", submitted == 0)
-    levels = statuses + ["no_status"]
+    levels = {s: F.count_if(key == s) for s in statuses or SUBMISSIONS}
+    levels["no_status"] = F.count_if(F.col("application_id").isNotNull() & F.col("submission_status").isNull())
+    per = facts.groupBy("id", "last_name", "first_name", "school", "hs_class").agg(
+        *[n.alias(s) for s, n in levels.items()], (F.count_if(key == "submitted") == 0).alias("nothing_submitted"))
     return per.select("id", "last_name", "first_name", "school", "hs_class", "nothing_submitted",
-                      F.inline(F.array(*[F.struct(F.lit(s).alias("status"), F.col(s).cast("long").alias("n"))
-                                         for s in levels])))
+                      F.inline(F.array(*[F.struct(F.lit(s).alias("status"), F.col(s).alias("n")) for s in levels])))
 
 
 def application_funnel(facts: DataFrame) -> DataFrame:
     """People per school by their best application status: submitted, in progress or wishlist, or none."""
     key = _status_key("submission_status")
-    best = (facts.groupBy("school", "id")
-            .agg(F.bool_or(key == "submitted").alias("_s"),
-                 F.bool_or(key.isin("in_progress", "wishlist")).alias("_p")))
-    status = (F.when(F.coalesce("_s", F.lit(False)), F.lit("submitted"))
-              .when(F.coalesce("_p", F.lit(False)), F.lit("in_progress_or_wishlist")).otherwise(F.lit("none")))
+    best = facts.groupBy("school", "id").agg(F.max(F.when(key == "submitted", 2).when(key.isin("in_progress", "wishlist"), 1).otherwise(0)).alias("best"))
+    status = F.when(F.col("best") == 2, "submitted").when(F.col("best") == 1, "in_progress_or_wishlist").otherwise("none")
     return best.groupBy("school", status.alias("status")).agg(F.count(F.lit(1)).alias("people"))
 
 
-def _outside_network(history: DataFrame, excluded: str = NETWORK_TYPE, pattern: bool = False) -> DataFrame:
-    if pattern:
-        return history.where(~_contains("type", excluded))
-    return history.where(F.coalesce(F.col("type") != excluded, F.lit(False)))
+def school_transitions(people: DataFrame, notes_per_person: DataFrame) -> DataFrame:
+    """Each person's latest non-network enrollment, how many such enrollments they had, and their counselor contacts.
+
+    ``notes_per_person`` has ``contact_c, contacts``; people without contacts show 0.
+    """
+    outside = F.filter("enrollments", _outside)
+    last = people.withColumn("_o", outside).where(F.size("_o") > 0).select(
+        "id", "last_name", "first_name", "hs_class", F.element_at("_o", -1).alias("e"), F.size("_o").alias("transitions"))
+    return last.join(notes_per_person.select(F.col("contact_c").alias("id"), "contacts"), "id", "left").select(
+        "id", "last_name", "first_name", "hs_class", "e.start_date", "e.school_name", "e.type", "e.status", "transitions",
+        F.coalesce("contacts", F.lit(0)).alias("contacts"))
 
 
-def school_transitions(history: DataFrame, notes_per_person: DataFrame | None = None,
-                       excluded_type: str = NETWORK_TYPE) -> DataFrame:
-    """Each person's latest non-network enrollment and how many such enrollments they had.
+def first_school_outcomes(people: DataFrame, partners: list[str] | None = None) -> DataFrame:
+    """Status counts of each person's earliest non-network enrollment, split by whether the school is a partner.
 
-    With ``notes_per_person`` (``contact_c, contacts``) only people with
-    counselor contacts are kept, with their total.
+    Enrollments that start on that same first day all count.
     """
-    rec = F.struct("start_date", "enrollment_id", "school_name", "type", "status", "node_grade")
-    latest = (_outside_network(history, excluded_type).groupBy("id", "last_name", "first_name", "hs_class")
-              .agg(F.max_by(rec, F.struct("start_date", "enrollment_id")).alias("latest"),
-                   F.count(F.lit(1)).alias("transitions"))
-              .select("id", "last_name", "first_name", "hs_class", "latest.*", "transitions"))
-    if notes_per_person is None:
-        return latest
-    return latest.join(notes_per_person.withColumnRenamed("contact_c", "id"), "id", "inner")
-
-
-def _college_accounts(accounts: DataFrame, record_types: DataFrame) -> DataFrame:
-    rt = bounded_broadcast(record_types.select(F.col("id").alias("record_type_id"), F.col("name").alias("record_type")))
-    return (accounts.join(rt, "record_type_id", "left")
-            .select(F.col("id").alias("school_c"), F.col("name").alias("school_name"), "type", "record_type",
-                    F.col("adjusted_6_year_minority_graduation_rate_c").alias("ecc")))
-
-
-def acceptances(contacts: DataFrame, applications: DataFrame, accounts: DataFrame, record_types: DataFrame,
-                class_year: int) -> DataFrame:
-    """Undeleted college acceptances of one class, with each college's ECC."""
-    apps = (applications.where(F.coalesce(~F.col("is_deleted"), F.lit(False))
-                               & (F.col("application_status_c") == ACCEPTED))
-            .select(F.col("applicant_c").alias("id"), "school_c"))
-    people = contacts.where(F.col("hs_class") == class_year).select("id", F.col("name").alias("student_name"))
-    colleges = _college_accounts(accounts, record_types).where(F.col("record_type") == COLLEGE)
-    return people.join(apps, "id", "inner").join(colleges, "school_c", "inner")
-
-
-def college_undermatch(contacts: DataFrame, applications: DataFrame, enrollments: DataFrame, accounts: DataFrame,
-                       record_types: DataFrame, class_year: int, min_accepts: int = 3, gap: float = 10.0) -> DataFrame:
-    """People with ``min_accepts`` or more acceptances and a college enrollment with known ECC.
-
-    One row per such enrollment (``Attending`` or ``Withdrawn`` at a
-    college).  A person is undermatched when some accepted college's ECC is
-    at least ``gap`` points above some enrolled college's ECC; the boundary
-    is the enrolled ECC plus ``gap``.
+    outside = F.filter("enrollments", lambda e: _outside(e) & e["start_date"].isNotNull())
+    first = people.withColumn("_o", outside).select(F.explode(F.filter("_o", lambda e: e["start_date"] == F.col("_o")[0]["start_date"])).alias("e"))
+    partner = F.coalesce(F.col("e.school_name").isin(list(partners or [])), F.lit(False))
+    return first.groupBy("e.status", partner.alias("partner")).agg(F.count(F.lit(1)).alias("people"))
+
+
+# Undermatch ------------------------------------------------------------------------------------
+
+
+def _matched(people: DataFrame, min_accepts: int) -> DataFrame:
+    """People with enough acceptances who enrolled at a college, with the best rate accepted and the lowest enrolled."""
+    accepted = F.filter("applications", lambda a: (a["record_type"] == COLLEGE) & (a["decision"] == ACCEPTED)
+                        & ~F.coalesce(a["is_deleted"], F.lit(True)))
+    enrolled = F.filter("enrollments", lambda e: (e["level"] == COLLEGE) & e["status"].isin(ENROLLED_STATUSES) & e["ecc"].isNotNull())
+    return (people.select("id", "student_name", "hs_class", accepted.alias("accepted"), enrolled.alias("enrolled"))
+            .where((F.size("accepted") >= min_accepts) & (F.size("enrolled") > 0))
+            .withColumn("best_accepted_ecc", F.array_max(F.transform("accepted", lambda a: a["ecc"])))
+            .withColumn("lowest_enrolled_ecc", F.array_min(F.transform("enrolled", lambda e: e["ecc"]))))
+
+
+def college_undermatch(people: DataFrame, min_accepts: int = 3, gap: float = 10.0) -> DataFrame:
+    """College enrollments of people with ``min_accepts`` or more acceptances, and whether the person is undermatched.
+
+    Undermatched is who was accepted by a college whose ECC lies at least
+    ``gap`` points above that of a college they enrolled at.  One row per
+    enrollment (``Attending`` or ``Withdrawn``, with a known ECC).
     """
-    acc = acceptances(contacts, applications, accounts, record_types, class_year)
-    per = (acc.groupBy("id").agg(F.count(F.lit(1)).alias("acceptances"), F.max("ecc").alias("best_accepted_ecc"))
-           .where(F.col("acceptances") >= min_accepts))
-    colleges = _college_accounts(accounts, record_types).select("school_c", F.col("school_name").alias("enrolled_school"),
-                                                              F.col("ecc").alias("enroll_ecc"))
-    enrolled = (enrollments.where((F.col("type_c") == COLLEGE)
-                                  & F.coalesce(F.col("status_c").isin(ENROLLED_STATUSES), F.lit(False)))
-                .select(F.col("student_c").alias("id"), F.col("id").alias("enrollment_id"), "school_c",
-                        F.col("status_c").alias("enroll_status"))
-                .join(colleges, "school_c", "inner").where(F.col("enroll_ecc").isNotNull()))
-    people = contacts.where(F.col("hs_class") == class_year).select("id", F.col("name").alias("student_name"))
-    denom = per.join(enrolled, "id", "inner").join(people, "id", "inner")
-    worst = denom.groupBy("id").agg(F.min("enroll_ecc").alias("_min_enrolled"))
-    return (denom.join(worst, "id")
-            .withColumn("undermatched", F.col("best_accepted_ecc") - F.col("_min_enrolled") >= gap)
-            .select("id", "student_name", "acceptances", "best_accepted_ecc", "enrollment_id", "enrolled_school",
-                    "enroll_status", "enroll_ecc", (F.col("enroll_ecc") + gap).alias("undermatch_bound"),
-                    "undermatched"))
-
-
-def college_options(contacts: DataFrame, applications: DataFrame, accounts: DataFrame, record_types: DataFrame,
-                    undermatch: DataFrame, class_year: int, gap: float = 10.0) -> DataFrame:
-    """Each acceptance of the undermatch population, marked a match when within ``gap`` of the best ECC.
-
-    At exactly ``gap`` points a college is still a match.  ``distance`` is
-    the best accepted ECC minus this college's.
+    return _matched(people, min_accepts).select(
+        "id", "student_name", "hs_class", F.size("accepted").alias("acceptances"), "best_accepted_ecc",
+        (F.col("best_accepted_ecc") - F.col("lowest_enrolled_ecc") >= gap).alias("undermatched"), F.explode("enrolled").alias("e")
+    ).select("id", "student_name", "hs_class", "acceptances", "best_accepted_ecc", F.col("e.id").alias("enrollment_id"),
+             F.col("e.school_name").alias("enrolled_school"), F.col("e.status").alias("enroll_status"), F.col("e.ecc").alias("enroll_ecc"),
+             (F.col("e.ecc") + gap).alias("undermatch_bound"), "undermatched")
+
+
+def college_options(people: DataFrame, min_accepts: int = 3, gap: float = 10.0) -> DataFrame:
+    """Each acceptance of the same people, marked a match when within ``gap`` points of their best accepted ECC.
+
+    At exactly ``gap`` points a college is still a match.  Colleges without a
+    known ECC have no distance and no verdict.  ``enrolled`` says whether the
+    person enrolled there.
     """
-    acc = acceptances(contacts, applications, accounts, record_types, class_year)
-    pop = undermatch.select("id", "undermatched").distinct()
-    best = acc.groupBy("id").agg(F.max("ecc").alias("best_ecc"))
-    return (acc.join(pop, "id", "inner").join(best, "id")
-            .select("id", "student_name", "school_c", "school_name", "type", "ecc", "best_ecc",
-                    (F.col("best_ecc") - F.col("ecc")).alias("distance"),
-                    (F.col("best_ecc") - F.col("ecc") <= gap).alias("match"), "undermatched"))
-
-
-def college_intents(contacts: DataFrame, applications: DataFrame, accounts: DataFrame, record_types: DataFrame,
-                    classes: list[int] | None = None) -> DataFrame:
-    """College applications whose matriculation decision contains ``Intent`` (rows, not people)."""
-    people = contacts.select("id", "first_name", "last_name", "hs_class")
-    if classes is not None:
-        people = people.where(F.coalesce(F.col("hs_class").isin(list(classes)), F.lit(False)))
-    apps = applications.select(F.col("applicant_c").alias("id"), "school_c",
-                               F.col("matriculation_decision_c").alias("decision"))
-    colleges = _college_accounts(accounts, record_types).where(_contains("record_type", COLLEGE))
-    return (people.join(apps, "id", "inner").join(colleges, "school_c", "inner")
-            .where(_contains("decision", "Intent"))
-            .select("id", "first_name", "last_name", "hs_class", "school_c", "school_name",
-                    F.col("type").alias("intended_type"), "decision"))
-
-
-def _first_college_enrollments(enrollments: DataFrame, accounts: DataFrame, intents: DataFrame) -> DataFrame:
-    """Each intending person's college enrollments starting by 1 October of their class year, earliest kept."""
-    types = bounded_broadcast(accounts.select(F.col("id").alias("school_c"), F.col("type").alias("enrolled_type")))
-    people = intents.select("id", "hs_class").distinct()
-    e = (enrollments.where(_contains("type_c", COLLEGE) & ~_contains("status_c", "Did Not"))
-         .select(F.col("student_c").alias("id"), "school_c", F.col("start_date_c").alias("enroll_date"))
-         .join(people, "id", "inner")
-         .where(F.col("enroll_date") <= F.make_date(F.col("hs_class"), F.lit(10), F.lit(1)))
-         .join(types, "school_c", "left"))
-    first = e.groupBy("id").agg(F.min("enroll_date").alias("enroll_date"))
-    return e.join(first, ["id", "enroll_date"], "inner")
-
-
-def summer_melt(intents: DataFrame, enrollments: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per intent row: whether the person enrolled at any college by 1 October of their class year."""
-    enrolled = _first_college_enrollments(enrollments, accounts, intents).select("id").distinct()
-    return (intents.join(enrolled.withColumn("enrolled", F.lit(True)), "id", "left")
-            .withColumn("enrolled", F.coalesce("enrolled", F.lit(False))))
-
-
-def melt_shares(flagged: DataFrame, flag: str) -> DataFrame:
-    """Rows per class and flag value, and ``100 x round(share, 2)`` of the class (half-even)."""
-    counts = flagged.groupBy("hs_class", flag).agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy("hs_class"))
-    return counts.withColumn("pct", F.bround(F.col("n") / total, 2) * 100)
-
-
-def four_to_two_melt(intents: DataFrame, enrollments: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Intents at four-year colleges, flagged when the earliest qualifying enrollment was not four-year.
-
-    A first enrollment without a known type counts as melt; people who never
-    enrolled stay in the denominator with a NULL flag.
+    at = F.transform("enrolled", lambda e: e["school_c"])
+    distance = F.col("best_accepted_ecc") - F.col("a.ecc")
+    return _matched(people, min_accepts).select(
+        "id", "student_name", "hs_class", "best_accepted_ecc", at.alias("at"),
+        (F.col("best_accepted_ecc") - F.col("lowest_enrolled_ecc") >= gap).alias("undermatched"), F.explode("accepted").alias("a")
+    ).select("id", "student_name", "hs_class", F.col("a.id").alias("application_id"), "a.school_c", "a.school_name", "a.type", "a.ecc",
+             "best_accepted_ecc", distance.alias("distance"), (distance <= gap).alias("match"),
+             F.array_contains("at", F.col("a.school_c")).alias("enrolled"), "undermatched")
+
+
+# Melt ------------------------------------------------------------------------------------------
+
+
+def intent_outcomes(people: DataFrame) -> DataFrame:
+    """Each intended college enrollment beside the person's first college enrollment by 1 October of their class year.
+
+    An intent is a college application whose matriculation decision says so;
+    a person may have several.  Enrollments that never took place do not
+    count.  ``melted`` says that there was none in time.  ``melted_to_two`` is
+    for intents to attend four-year colleges only: true when the first
+    enrollment was at no four-year college or at one of unknown type, NULL
+    when there was none.  People without a class year have no deadline and are
+    left out.
     """
-    four = intents.where(_contains("intended_type", "4"))
-    first = (_first_college_enrollments(enrollments, accounts, four)
-             .groupBy("id").agg(F.bool_or(~_contains("enrolled_type", "4")).alias("melt")))
-    return four.join(first, "id", "left")
+    intents = F.filter("applications", lambda a: (a["record_type"] == COLLEGE) & _has(a["matriculation"], INTENT))
+    deadline = F.make_date("hs_class", F.lit(10), F.lit(1))
+    came = F.filter("enrollments", lambda e: (e["level"] == COLLEGE) & ~_has(e["status"], NEVER_CAME) & (e["start_date"] <= deadline))
+    first = F.get(came, 0)  # enrollments are in order of their start
+    four = _has(F.col("i.type"), FOUR_YEAR)
+    return (people.where("hs_class IS NOT NULL").select("id", "first_name", "last_name", "hs_class", first.alias("e"), F.explode(intents).alias("i"))
+            .select("id", "first_name", "last_name", "hs_class", F.col("i.id").alias("application_id"), F.col("i.school_name").alias("intended_school"),
+                    F.col("i.type").alias("intended_type"), F.col("e.start_date").alias("enroll_date"), F.col("e.school_name").alias("enrolled_school"),
+                    F.col("e.type").alias("enrolled_type"), F.col("e").isNull().alias("melted"),
+                    F.when(four & F.col("e").isNotNull(), ~_has(F.col("e.type"), FOUR_YEAR)).alias("melted_to_two"), four.alias("four_year_intent")))
+
 
+def melt_shares(outcomes: DataFrame, flag: str) -> DataFrame:
+    """Intents per class, how many melted by ``flag``, and their share in whole percent (half to even)."""
+    return (outcomes.groupBy("hs_class").agg(F.count(F.lit(1)).alias("intents"), F.count_if(flag).alias("melted"))
+            .withColumn("pct_melted", F.bround(100.0 * F.col("melted") / F.col("intents"), 0)))
 
-def enrollment_pathways(history: DataFrame, labels: DataFrame, class_year: int | None = None,
-                        split_partners: bool = False, excluded: str = NETWORK_PATTERN) -> DataFrame:
-    """Per person, non-network school types in start order, joined by dashes and ended with ``-end``.
 
-    ``labels`` has a short label per school type (``type, type_short``).
-    Types without a label drop out.  With ``split_partners`` the partner
-    type replaces the school type.  Returns ``id, sequence``.
+def summer_melt(people: DataFrame) -> DataFrame:
+    """Per class, the share of intended college enrollments without any college enrollment in time."""
+    return melt_shares(intent_outcomes(people), "melted")
+
+
+def four_to_two_melt(people: DataFrame) -> DataFrame:
+    """Per class, the share of intents to attend a four-year college whose person first went elsewhere."""
+    return melt_shares(intent_outcomes(people).where("four_year_intent"), "melted_to_two")
+
+
+# Pathways --------------------------------------------------------------------------------------
+
+
+def pathways(people: DataFrame, excluded: str = NETWORK_PATTERN) -> DataFrame:
+    """Each person's ``steps``: types of the schools they attended outside the network, in order, as short labels.
+
+    A label is the type in lower case with underscores, ``public_4_yr``.
+    Schools of unknown type and enrollments without a date are no steps;
+    people without steps have an empty list.
     """
-    h = history if class_year is None else history.where(F.col("hs_class") == class_year)
-    type_col = "type_partner" if split_partners else "type"
-    h = h.where(~_contains(type_col, excluded)).withColumn("_type", F.col(type_col))
-    lab = bounded_broadcast(labels.select(F.col("type").alias("_type"), "type_short"))
-    steps = F.sort_array(F.collect_list(F.struct("start_date", "enrollment_id", F.lower("type_short").alias("s"))))
-    return (h.join(lab, "_type", "inner").groupBy("id")
-            .agg(F.concat(F.array_join(F.transform(steps, lambda x: x["s"]), "-"), F.lit("-end")).alias("sequence")))
+    steps = F.transform(F.filter("enrollments", lambda e: e["type"].isNotNull() & e["start_date"].isNotNull() & ~_has(e["type"], excluded)),
+                        lambda e: F.regexp_replace(F.lower(e["type"]), "[^a-z0-9]+", "_"))
+    return people.select("id", "first_name", "last_name", "hs_class", steps.alias("steps"))
 
 
-def pathway_counts(paths: DataFrame) -> DataFrame:
-    """People per pathway, most common first (ties by the path)."""
-    return (paths.groupBy("sequence").agg(F.count(F.lit(1)).alias("people"))
-            .orderBy(F.col("people").desc(), "sequence"))
+def enrollment_pathways(paths: DataFrame) -> DataFrame:
+    """The tree of pathways: per path, the people whose steps begin with it and those who have no further step.
+
+    Every person counts at each beginning of their path, so one aggregation
+    gives all levels.  ``parent`` is the path without its last step.
+    """
+    begun = paths.select(F.size("steps").alias("n"), "steps", F.explode(F.when(F.size("steps") > 0, F.sequence(F.lit(1), F.size("steps")))).alias("depth"))
+    path = F.array_join(F.slice("steps", F.lit(1), F.col("depth")), "-")
+    parent = F.when(F.col("depth") > 1, F.array_join(F.slice("steps", F.lit(1), F.col("depth") - 1), "-"))
+    return begun.groupBy(path.alias("path"), parent.alias("parent"), "depth").agg(
+        F.count(F.lit(1)).alias("people"), F.count_if(F.col("n") == F.col("depth")).alias("ended_here"))
 
 
 def pathway_members(paths: DataFrame, steps: list[str]) -> DataFrame:
-    """People whose pathway contains the steps, dash-joined, as a literal substring anywhere."""
-    return paths.where(F.col("sequence").contains("-".join(steps)))
+    """People whose pathway contains ``steps`` one after the other, as whole steps."""
+    if not steps:
+        raise ValueError("no steps to look for")
 
+    def here(at: Column) -> Column:
+        return reduce(Column.__and__, [F.coalesce(F.get("steps", at + i) == s, F.lit(False)) for i, s in enumerate(steps)])
 
-def first_school_outcomes(history: DataFrame, class_year: int | None = None, by_partner: bool = False,
-                          excluded_type: str = NETWORK_TYPE) -> DataFrame:
-    """Status counts of each person's earliest non-network enrollment (ties on the first date all count)."""
-    h = _outside_network(history, excluded_type)
-    if class_year is not None:
-        h = h.where(F.col("hs_class") == class_year)
-    first = h.groupBy("id").agg(F.min("start_date").alias("start_date"))
-    keys = ["status"] + (["partner"] if by_partner else [])
-    return h.join(first, ["id", "start_date"], "inner").groupBy(*keys).agg(F.count(F.lit(1)).alias("people"))
+    found = F.exists(F.sequence(F.lit(0), F.size("steps")), here)
+    return paths.where(found).select("id", "first_name", "last_name", "hs_class", F.array_join("steps", "-").alias("path"))
 
 
-def enrollment_timeline(history: DataFrame, as_of, excluded_type: str = NETWORK_TYPE) -> DataFrame:
-    """Non-network enrollments as intervals: each ends where the next starts, the last at ``as_of``.
+def enrollment_timeline(people: DataFrame, as_of, statuses: list[str] | None = None) -> DataFrame:
+    """Non-network enrollments as intervals: each ends where a later one starts, the last at ``as_of``.
 
-    The item id is ``<person>_<n>``.  Rows outside the known timeline
-    statuses drop out after the ends are set.
+    Enrollments that start on one day run side by side until the next later
+    start.  Nobody leaves a school without entering another, as only starts
+    are recorded, so there are no gaps.  Enrollments without a start date and
+    those that start after ``as_of`` have no place on the timeline.  Rows whose
+    status is not among ``statuses`` drop out after the ends are set.
     """
-    h = _outside_network(history, excluded_type)
-    w = Window.partitionBy("id").orderBy("start_date", "enrollment_id")
-    out = (h.withColumn("row_num", F.row_number().over(w))
-           .withColumn("end", F.lead("start_date").over(w))
-           .withColumn("_last", F.max("row_num").over(Window.partitionBy("id")))
-           .withColumn("end", F.when((F.col("row_num") == F.col("_last")) & F.col("end").isNull(),
-                                     cal.lit_date(as_of)).otherwise(F.col("end"))))
-    return (out.where(F.coalesce(F.col("status").isin(TIMELINE_STATUSES), F.lit(False)))
-            .select(F.concat_ws("_", "id", F.col("row_num").cast("string")).alias("item_id"),
-                    F.col("id").alias("group"), F.col("start_date").alias("start"), "end",
-                    F.col("school_name").alias("content"), "type", "status"))
+    day = cal.lit_date(as_of)
+    begun = people.withColumn("_o", F.filter("enrollments", lambda e: _outside(e) & (e["start_date"] <= day)))
+    ends = F.transform("_o", lambda e: F.struct(e.alias("e"), F.coalesce(F.array_min(F.filter(
+        F.transform("_o", lambda o: o["start_date"]), lambda s: s > e["start_date"])), day).alias("end")))
+    return (begun.select("id", "student_name", F.posexplode(ends).alias("n", "x"))
+            .where(F.col("x.e.status").isin(TIMELINE_STATUSES if statuses is None else list(statuses)))
+            .select(F.concat_ws("_", "id", (F.col("n") + 1).cast("string")).alias("item_id"), F.col("id").alias("group"), "student_name",
+                    F.col("x.e.start_date").alias("start"), "x.end", F.col("x.e.school_name").alias("content"), "x.e.type", "x.e.status"))
