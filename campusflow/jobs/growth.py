@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from campusflow.functions import calendar as cal
+from campusflow.functions import text
+from campusflow.operators.joins import bounded_broadcast
 from campusflow.plans import growth as plan
 from campusflow.session import materialize
-from campusflow.sources import files, sinks
+from campusflow.sources import sinks
+from campusflow.sources.archives import inspect_archives, list_archives, scan_zipped_csv
 from campusflow.sources.tables import TableSource
 
 
@@ -100,29 +104,40 @@ def land_test_export(spark: SparkSession, root: str, store: str | None = None) -
     return plan.export_term_counts(filed)
 
 
-def land_term_archives(spark: SparkSession, archives: str, target: str, members: dict[str, str],
-                       roster_member: str = "StudentsBySchool.csv") -> DataFrame:
+ROSTER_MEMBER = "StudentsBySchool.csv"
+EXPORT_MEMBERS = {
+    ROSTER_MEMBER: "termname string, studentid long, studentlastname string, studentfirstname string, studentmi string, "
+                   "studentgender string, grade int, schoolname string, districtname string",
+    "AssessmentResults.csv": "termname string, studentid long, measurementscale string, testtype string, testid string, "
+                             "teststartdate string, testdurationminutes int, testritscore int, testpercentile int"}
+
+
+def land_term_archives(spark: SparkSession, archives: str, target: str, members: dict[str, str] | None = None) -> DataFrame:
     """File every table of many test-export archives under the term named in each archive's roster.
 
+    The term is the first one in the roster, without surrounding white space.
     ``members`` maps a member file name to its declared schema (DDL); each
-    table lands in ``<target>/<member stem>/term=<term>``, replacing only
-    the terms present in these archives.  Returns rows filed per table and
-    term.
+    table lands in ``<target>/<member stem>/term=<term>``, replacing only the
+    terms present in these archives.  An archive that cannot be read whole or
+    names no term files nothing; ``<target>/quarantine`` lists those of the
+    latest run with what is wrong.  Returns rows filed per term and table.
     """
-    roster = files.scan_zipped_csv(spark, archives, roster_member, StructType.fromDDL("TermName string"))
-    terms = plan.archive_terms(roster)
+    found = materialize(inspect_archives(spark, list_archives(spark, archives), ROSTER_MEMBER, "termname")
+                        .withColumn("term", F.nullif(text.strip("value"), F.lit(""))))
+    good = found.where("problem IS NULL AND term IS NOT NULL").select("source_path", "term")
+    found.where("problem IS NOT NULL OR term IS NULL").select("source_path", F.coalesce("problem", F.lit("no term")).alias("problem")).write.mode(
+        "overwrite").parquet(os.path.join(target, "quarantine"))
+    paths, terms = [r.source_path for r in good.collect()], good.select("term").distinct()
     counts = []
-    for member, ddl in members.items():
-        rows = plan.file_by_archive_term(files.scan_zipped_csv(spark, archives, member, StructType.fromDDL(ddl)), terms)
+    for member, ddl in (members or EXPORT_MEMBERS).items():
         stem = member.rsplit(".", 1)[0]
-        sinks.overwrite_partitions(rows, os.path.join(target, stem), ["term"])
-        landed = spark.read.parquet(os.path.join(target, stem)).join(terms.select("term").distinct(), "term")
-        counts.append(landed.groupBy("term").agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(stem).alias("table_name"), "term", "rows"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        folder = os.path.join(target, stem)
+        rows = scan_zipped_csv(spark, paths, member, StructType.fromDDL(ddl))
+        sinks.overwrite_partitions(rows.join(bounded_broadcast(good), "source_path").drop("source_path"), folder, ["term"])
+        landed = spark.read.schema(f"{ddl}, term string").parquet(folder).groupBy("term").agg(F.count(F.lit(1)).alias("rows"))
+        counts.append(terms.join(landed, "term", "left").select(
+            F.col("term").alias("termname"), F.lit(stem).alias("table_name"), F.coalesce("rows", F.lit(0)).alias("rows")))
+    return reduce(DataFrame.unionByName, counts)
 
 
 # Reference SQL for the jobs above.

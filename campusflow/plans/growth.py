@@ -175,22 +175,6 @@ def export_terms(results: DataFrame) -> DataFrame:
     return results.withColumn("term", text.strip("termname"))
 
 
-def archive_terms(roster: DataFrame) -> DataFrame:
-    """The term of each export archive: the trimmed term name its roster member names.
-
-    ``roster`` is the roster member read from many archives (with
-    ``source_path``); an archive naming several terms is filed under the
-    latest name in text order.
-    """
-    return (roster.where(F.col("TermName").isNotNull())
-            .groupBy("source_path").agg(F.max(text.strip("TermName")).alias("term")))
-
-
-def file_by_archive_term(member: DataFrame, terms: DataFrame) -> DataFrame:
-    """Rows of one member table with the term of the archive they came from."""
-    return member.join(bounded_broadcast(terms), "source_path", "inner").drop("source_path")
-
-
 def export_term_counts(filed: DataFrame) -> DataFrame:
     """Rows and distinct students per term of an export (NULL term counted on its own)."""
     return (filed.groupBy(F.col("term").alias("termname"))

@@ -1,16 +1,10 @@
-"""File and database sources: headed CSV, paged JSON responses, zipped CSV exports, JDBC, inline tables.
+"""File and database sources: headed CSV, paged JSON responses, JDBC, inline tables.
 
 Every source takes a declared schema; nothing is inferred.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import zipfile
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
@@ -38,37 +32,6 @@ def scan_paged_json(spark: SparkSession, path: str, table: str, schema: StructTy
     return pages.select(F.explode("record").alias("r")).select(f"r.tables.`{table}`.*")
 
 
-def _member_rows(batches: Iterator[pd.DataFrame], member: str, columns: list[str]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                names = [n for n in archive.namelist() if n.rsplit("/", 1)[-1].lower() == member.lower()]
-                if not names:
-                    continue
-                text = archive.read(names[0]).decode("utf-8-sig")
-            reader = csv.DictReader(io.StringIO(text))
-            records = [{c: (r.get(c) or None) for c in columns} for r in reader]
-            out = pd.DataFrame(records, columns=columns, dtype=object)
-            out["source_path"] = path
-            yield out
-
-
-def scan_zipped_csv(spark: SparkSession, path: str, member: str, schema: StructType) -> DataFrame:
-    """One table (a CSV member named ``member``) out of many zip archives, with the archive path.
-
-    Archives are read as binary files, one task per archive, and unpacked
-    with ``mapInPandas``; values are parsed as text and cast leniently to
-    the declared types in Spark (a bad value becomes NULL).
-    """
-    columns = [f.name for f in schema.fields]
-    text_schema = ", ".join(f"`{c}` string" for c in columns)
-    raw = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
-           .select("path", "content")
-           .mapInPandas(lambda it: _member_rows(it, member, columns), f"{text_schema}, source_path string"))
-    return raw.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields],
-                      "source_path")
-
-
 def jdbc_source(table_or_query: str) -> str:
     """A table name as is, or a query (text starting with ``select``) wrapped as a subquery ``(query) q``."""
     source = table_or_query.strip()

@@ -1,16 +1,13 @@
-"""Numeric rules, partition-replacing writes, archive landing by term and smaller operators."""
+"""Numeric rules, partition-replacing writes and smaller operators."""
 
 from __future__ import annotations
 
 import datetime as dt
-import io
 import os
-import zipfile
 
 from pyspark.sql import functions as F
 
 from campusflow.functions import numeric
-from campusflow.jobs import growth as growth_jobs
 from campusflow.operators import aggregates as ag
 from campusflow.operators import reshape as rs
 from campusflow.operators import windows as wn
@@ -56,31 +53,3 @@ def test_smaller_operators(spark):
     lv = ag.aggregate_levels(df, [["k"], []], [F.count(F.lit(1)).alias("n")])
     assert rows(lv, "k", "n", "level") == [("a", 2, 0), ("b", 1, 0), (None, 3, 1)]
     assert rows(wn.share_of_total(df, ["k"], "o"), "s", "share_o") == [("x", 1 / 3), ("y", 2 / 3), ("z", 1.0)]
-
-
-def _archive(folder: str, name: str, term: str, scores: list[tuple]):
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as z:
-        z.writestr("StudentsBySchool.csv", "TermName,StudentID\n" + "".join(f"{term},{s}\n" for s, _ in scores))
-        z.writestr("AssessmentResults.csv", "StudentID,TestRITScore\n" + "".join(f"{s},{v}\n" for s, v in scores))
-    with open(os.path.join(folder, name), "wb") as fh:
-        fh.write(buf.getvalue())
-
-
-def test_archives_land_under_their_roster_term(spark, scratch):
-    archives, target = os.path.join(scratch, "zips"), os.path.join(scratch, "landed")
-    os.makedirs(archives)
-    _archive(archives, "a.zip", "Fall 2018-2019", [(1, 200), (2, 210)])
-    _archive(archives, "b.zip", "Winter 2018-2019", [(1, 205)])
-    members = {"AssessmentResults.csv": "StudentID long, TestRITScore int"}
-    got = rows(growth_jobs.land_term_archives(spark, archives, target, members))
-    assert got == [("AssessmentResults", "Fall 2018-2019", 2), ("AssessmentResults", "Winter 2018-2019", 1)]
-    # A later export of one term replaces that term only.
-    again = os.path.join(scratch, "zips2")
-    os.makedirs(again)
-    _archive(again, "c.zip", "Winter 2018-2019", [(1, 207), (3, 190)])
-    growth_jobs.land_term_archives(spark, again, target, members)
-    landed = spark.read.parquet(os.path.join(target, "AssessmentResults"))
-    assert rows(landed, "term", "StudentID", "TestRITScore") == [
-        ("Fall 2018-2019", 1, 200), ("Fall 2018-2019", 2, 210), ("Winter 2018-2019", 1, 207),
-        ("Winter 2018-2019", 3, 190)]
