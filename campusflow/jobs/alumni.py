@@ -72,6 +72,20 @@ def contact_totals(spark: SparkSession, root: str, start=None, end=None) -> Data
     return plan.contact_totals(_facts(t), start, end)
 
 
+def contact_totals_by_level(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Successful and outreach notes and people per counselor alone and per class alone."""
+    t = TableSource(spark, root)
+    end, start = _dates(t, end, start)
+    return plan.contact_totals_by_level(_facts(t), start, end)
+
+
+def contact_volume_by_class(spark: SparkSession, root: str, as_of=None, statuses: list[str] | None = None, days: int = 90) -> DataFrame:
+    """Daily notes of the last 90 days per class, and per class and counselor against the daily goal."""
+    t = TableSource(spark, root)
+    as_of, _ = _dates(t, as_of)
+    return plan.contact_volume_by_class(_facts(t), as_of, statuses, days)
+
+
 def contact_volume(spark: SparkSession, root: str, as_of=None, statuses: list[str] | None = None,
                    days: int = 90) -> DataFrame:
     """Daily notes per counselor over the last 90 days, flagged against the daily goal."""
@@ -152,6 +166,27 @@ def forecast_components(spark: SparkSession, root: str, periods: int = 90) -> Da
     return models.forecast_components(materialize(contact_forecast(spark, root, periods)), ["series"])
 
 
+def outreach_forecasts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Contacts forecast six weeks ahead, a day each week, and cumulative reach 90 days ahead.
+
+    School years start and end on holidays of their own, next to the school
+    calendar's: counselors then reach alumni at unusual rates.
+    """
+    t = TableSource(spark, root)
+    as_of, _ = _dates(t, as_of)
+    series = materialize(plan.outreach_series(_facts(t), as_of))
+    span = series.agg(F.year(F.min("ds")).alias("a"), F.year(F.date_add(F.max("ds"), 90)).alias("b"))
+    holidays = models.school_holidays(span.where("a IS NOT NULL").select(F.explode(F.sequence("a", "b")).alias("year")))
+    year_terms = t.table("terms").where("id % 100 = 0")  # the others are quarters
+    edges = year_terms.select(F.inline(F.array(
+        F.struct(F.lit("school start").alias("holiday"), F.col("firstday").alias("ds")),
+        F.struct(F.lit("school end").alias("holiday"), F.col("lastday").alias("ds")))))
+    holidays = materialize(holidays.unionByName(edges, allowMissingColumns=True))
+    weekly = models.forecast(series.where("series <> 'reach'"), ["series"], holidays, periods=6, freq_days=7)
+    daily = models.forecast(series.where("series = 'reach'"), ["series"], holidays, periods=90)
+    return weekly.unionByName(daily).select("series", "ds", "y", "yhat", "yhat_lower", "yhat_upper")
+
+
 # Reference SQL ----------------------------------------------------------------------------------
 
 _STATUS = """CASE lower(trim(status_c)) WHEN 'successful' THEN 'Successful' WHEN 'outreach' THEN 'Outreach'
@@ -273,3 +308,24 @@ SELECT CAST(year(g.ds) AS INTEGER) AS year, g.ds, g.goal,
        proj.yhat
 FROM g LEFT JOIN proj ON proj.ds = g.ds
 """
+
+CONTACT_TOTALS_BY_LEVEL_SQL = f"""
+WITH n AS (SELECT * FROM ({FACTS_SQL}) WHERE date_c BETWEEN {_START} AND {_AS_OF}),
+l AS (SELECT 'counselor' AS level, created_by_id, CAST(NULL AS INTEGER) AS hs_class, status, contact_c FROM n
+      UNION ALL SELECT 'class', NULL, hs_class, status, contact_c FROM n)
+SELECT level, created_by_id, hs_class,
+  count(*) FILTER (WHERE status = 'Successful') AS successful_notes,
+  count(*) FILTER (WHERE status = 'Outreach') AS outreach_notes,
+  count(DISTINCT contact_c) FILTER (WHERE status = 'Successful') AS successful_people,
+  count(DISTINCT contact_c) FILTER (WHERE status = 'Outreach') AS outreach_people
+FROM l GROUP BY level, created_by_id, hs_class
+"""
+
+CONTACT_VOLUME_BY_CLASS_SQL = f"""
+WITH n AS (SELECT * FROM ({FACTS_SQL}) WHERE date_c BETWEEN {_AS_OF} - 90 AND {_AS_OF} AND status IN ('Successful', 'Outreach'))
+SELECT 'class' AS level, hs_class, CAST(NULL AS VARCHAR) AS created_by_id, date_c, count(*) AS notes, CAST(NULL AS BOOLEAN) AS met
+FROM n GROUP BY hs_class, date_c
+UNION ALL
+SELECT 'class_counselor', hs_class, created_by_id, date_c, count(*), count(*) >= 739.0 / (69 * 6)
+FROM n GROUP BY hs_class, created_by_id, date_c
+"""

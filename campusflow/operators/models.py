@@ -163,9 +163,9 @@ def _fit_one(pdf: pd.DataFrame, holiday_names: list[str], trend_penalty: float,
     y = pdf["y"].to_numpy(dtype=float)
     n = len(pdf)
     if hist.sum() < 2:
-        out = pdf.assign(yhat=np.nan, yhat_lower=np.nan, yhat_upper=np.nan, trend=np.nan,
-                         weekly=np.nan, yearly=np.nan, holidays=np.nan)
-        return out
+        level = float(y[hist].mean()) if hist.any() else np.nan  # one day tells a level and nothing else
+        return pdf.assign(yhat=level, yhat_lower=level, yhat_upper=level, trend=level, weekly=0.0, yearly=0.0, holidays=0.0,
+                          **{e: 0.0 for e in COMPONENT_ERRORS})
     d0, d1 = days[hist].min(), days[hist].max()
     span = max(d1 - d0, 1.0)
     t = (days - d0) / span
@@ -197,18 +197,25 @@ def _fit_one(pdf: pd.DataFrame, holiday_names: list[str], trend_penalty: float,
     def part(i: int) -> np.ndarray:
         return x[:, parts[i]:parts[i + 1]] @ beta[parts[i]:parts[i + 1]] * scale
 
+    def error(i: int) -> np.ndarray:
+        """Standard error of one part, from its own block of the coefficients' covariance."""
+        own, block = x[:, parts[i]:parts[i + 1]], inv[parts[i]:parts[i + 1], parts[i]:parts[i + 1]]
+        return np.sqrt(np.maximum(sigma2 * np.einsum("ij,jk,ik->i", own, block, own), 0.0)) * scale
+
     yhat = x @ beta * scale
     return pdf.assign(yhat=yhat, yhat_lower=yhat - INTERVAL_Z * spread, yhat_upper=yhat + INTERVAL_Z * spread,
-                      trend=part(0), weekly=part(1), yearly=part(2), holidays=part(3))
+                      trend=part(0), weekly=part(1), yearly=part(2), holidays=part(3),
+                      **{e: error(i) for i, e in enumerate(COMPONENT_ERRORS)})
 
 
-FORECAST_COLUMNS = ["ds", "y", "is_forecast", "yhat", "yhat_lower", "yhat_upper",
-                    "trend", "weekly", "yearly", "holidays", "holiday_keys"]
+COMPONENTS = ["trend", "weekly", "yearly", "holidays"]
+COMPONENT_ERRORS = [f"{c}_error" for c in COMPONENTS]
+FORECAST_COLUMNS = ["ds", "y", "is_forecast", "yhat", "yhat_lower", "yhat_upper", *COMPONENTS, *COMPONENT_ERRORS, "holiday_keys"]
 
 
 def forecast(series: DataFrame, keys: list[str], holidays: DataFrame | None = None, periods: int = 90,
              freq_days: int = 1, trend_penalty: float = 10.0, season_penalty: float = 0.1,
-             holiday_penalty: float = 0.1) -> DataFrame:
+             holiday_penalty: float = 0.01) -> DataFrame:
     """Additive forecast per series: piecewise-linear trend, weekly and yearly Fourier terms, holidays.
 
     ``series`` is ``(keys..., ds, y)`` with one row per observed day (days
@@ -218,7 +225,8 @@ def forecast(series: DataFrame, keys: list[str], holidays: DataFrame | None = No
     seasonal terms and holiday effects) with analytic 80% prediction bounds.
     ``holidays`` is ``(holiday, ds, lower_window, upper_window)``; each
     holiday day and offset is its own effect.  Returns history and horizon
-    with ``yhat``, its bounds and the trend, weekly, yearly and holiday parts.
+    with ``yhat``, its bounds and the trend, weekly, yearly and holiday parts
+    with their standard errors.
     """
     hist = series.select(*keys, "ds", F.col("y").cast("double").alias("y"))
     ends = hist.groupBy(*keys).agg(F.max("ds").alias("_end"))
@@ -240,8 +248,8 @@ def forecast(series: DataFrame, keys: list[str], holidays: DataFrame | None = No
     key_fields = [f for f in rows.schema.fields if f.name in keys]
     out_schema = (", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields)
                   + ", ds date, y double, is_forecast boolean, yhat double, yhat_lower double,"
-                    " yhat_upper double, trend double, weekly double, yearly double, holidays double,"
-                    " holiday_keys array<string>")
+                    " yhat_upper double, " + "".join(f"{c} double, " for c in COMPONENTS + COMPONENT_ERRORS)
+                  + "holiday_keys array<string>")
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         out = _fit_one(pdf, holiday_names, trend_penalty, season_penalty, holiday_penalty)
@@ -253,28 +261,23 @@ def forecast(series: DataFrame, keys: list[str], holidays: DataFrame | None = No
 def forecast_components(fc: DataFrame, keys: list[str]) -> DataFrame:
     """Long table of a forecast's components: per date, per weekday and per day of the year.
 
-    ``trend`` and ``holidays`` are given per date (holidays with the bounds'
-    spread around the effect); the weekly profile takes the first row of
-    each weekday and the yearly profile the first row of each month and day.
+    ``trend`` and ``holidays`` are given per date; the weekly profile takes
+    the first row of each weekday and the yearly profile the first row of each
+    month and day.  ``lower`` and ``upper`` bound the component itself at 80%,
+    from the fit's covariance, not the forecast as a whole; days without a
+    holiday have an effect of exactly 0.
     Columns: ``keys, component, ds, weekday, day_of_year, value, lower, upper``.
     """
-    half = (F.col("yhat_upper") - F.col("yhat_lower")) / 2.0
-    base = fc.select(*keys, "ds", "trend", "holidays", "weekly", "yearly", half.alias("_half"))
-    per_date = [
-        base.select(*keys, F.lit("trend").alias("component"), "ds", F.col("trend").alias("value"),
-                    (F.col("trend") - F.col("_half")).alias("lower"), (F.col("trend") + F.col("_half")).alias("upper")),
-        base.select(*keys, F.lit("holidays").alias("component"), "ds", F.col("holidays").alias("value"),
-                    (F.col("holidays") - F.col("_half")).alias("lower"),
-                    (F.col("holidays") + F.col("_half")).alias("upper")),
-    ]
-    weekly = (base.groupBy(*keys, F.dayofweek("ds").alias("_b"))
-              .agg(F.min_by(F.struct("ds", "weekly"), "ds").alias("r"))
-              .select(*keys, F.lit("weekly").alias("component"), "r.ds", F.col("r.weekly").alias("value"),
-                      F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper")))
-    yearly = (base.groupBy(*keys, F.month("ds").alias("_m"), F.dayofmonth("ds").alias("_d"))
-              .agg(F.min_by(F.struct("ds", "yearly"), "ds").alias("r"))
-              .select(*keys, F.lit("yearly").alias("component"), "r.ds", F.col("r.yearly").alias("value"),
-                      F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper")))
-    out = per_date[0].unionByName(per_date[1]).unionByName(weekly).unionByName(yearly)
+    def part(rows: DataFrame, name: str, at: str = "") -> DataFrame:
+        value, half = F.col(f"{at}{name}"), INTERVAL_Z * F.col(f"{at}{name}_error")
+        return rows.select(*keys, F.lit(name).alias("component"), F.col(f"{at}ds").alias("ds"), value.alias("value"),
+                           (value - half).alias("lower"), (value + half).alias("upper"))
+
+    def profile(name: str, *bucket: Column) -> DataFrame:
+        first = fc.groupBy(*keys, *bucket).agg(F.min_by(F.struct("ds", name, f"{name}_error"), "ds").alias("r"))
+        return part(first, name, "r.")
+
+    out = (part(fc, "trend").unionByName(part(fc, "holidays")).unionByName(profile("weekly", F.dayofweek("ds").alias("_w")))
+           .unionByName(profile("yearly", F.month("ds").alias("_m"), F.dayofmonth("ds").alias("_d"))))
     return out.select(*keys, "component", "ds", F.dayofweek("ds").alias("weekday"),
                       F.dayofyear("ds").alias("day_of_year"), "value", "lower", "upper")

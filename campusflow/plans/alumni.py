@@ -170,6 +170,25 @@ def contact_totals(facts: DataFrame, start, end) -> DataFrame:
                  F.count_if(F.col("_o") > 0).alias("outreach_people")))
 
 
+def contact_totals_by_level(facts: DataFrame, start, end) -> DataFrame:
+    """The same counts per counselor alone and per class alone.
+
+    Who was reached by two counselors counts for each of them, but once in
+    their class, so people are told apart anew at each level.
+    """
+    in_range = facts.where(F.col("date_c").between(cal.lit_date(start), cal.lit_date(end)))
+    both = in_range.groupBy("created_by_id", "hs_class", "contact_c").agg(
+        F.count_if(F.col("status") == SUCCESSFUL).alias("_s"), F.count_if(F.col("status") == OUTREACH).alias("_o"))
+    levels = both.select("contact_c", "_s", "_o", F.inline(F.array(
+        F.struct(F.lit("counselor").alias("level"), "created_by_id", F.lit(None).cast("int").alias("hs_class")),
+        F.struct(F.lit("class").alias("level"), F.lit(None).cast("string").alias("created_by_id"), "hs_class"))))
+    keys = ["level", "created_by_id", "hs_class"]
+    per_person = levels.groupBy(*keys, "contact_c").agg(F.sum("_s").alias("_s"), F.sum("_o").alias("_o"))
+    return per_person.groupBy(*keys).agg(
+        F.sum("_s").alias("successful_notes"), F.sum("_o").alias("outreach_notes"),
+        F.count_if(F.col("_s") > 0).alias("successful_people"), F.count_if(F.col("_o") > 0).alias("outreach_people"))
+
+
 def contact_volume(notes: DataFrame, as_of, statuses: list[str] | None = None, days: int = 90,
                    daily_goal: float = DAILY_GOAL) -> DataFrame:
     """Notes per counselor and day over the last ``days`` days, flagged against the daily goal."""
@@ -182,6 +201,33 @@ def contact_volume(notes: DataFrame, as_of, statuses: list[str] | None = None, d
             .withColumn("met", F.col("notes") >= F.lit(float(daily_goal))))
 
 
+def contact_volume_by_class(facts: DataFrame, as_of, statuses: list[str] | None = None, days: int = 90,
+                            daily_goal: float = DAILY_GOAL) -> DataFrame:
+    """Notes per class and day, and per class, counselor and day; only counselors have a daily goal."""
+    as_of_c = cal.lit_date(as_of)
+    recent = facts.where(F.col("date_c").between(F.date_sub(as_of_c, days), as_of_c)
+                         & F.col("status").isin(list(statuses or [SUCCESSFUL, OUTREACH])))
+    keys = ["hs_class", "created_by_id", "date_c"]
+    counts = recent.groupingSets([[F.col(k) for k in keys], [F.col("hs_class"), F.col("date_c")]], *keys).agg(
+        F.count(F.lit(1)).alias("notes"), F.grouping("created_by_id").alias("_class"))
+    return counts.select(F.when(F.col("_class") == 1, "class").otherwise("class_counselor").alias("level"), *keys, "notes",
+                         F.when(F.col("_class") == 0, F.col("notes") >= F.lit(float(daily_goal))).alias("met"))
+
+
+def outreach_series(facts: DataFrame, as_of) -> DataFrame:
+    """Counselor contacts as daily series (``series, ds, y``) up to ``as_of``.
+
+    ``successful``, ``outreach`` and ``all`` hold the days with such contacts,
+    ``reach`` the running count of people reached in the calendar year.
+    """
+    known = facts.where(F.col("date_c") <= cal.lit_date(as_of))
+    names = {"successful": "successful", "outreach": "outreach", "all": "all_statuses"}
+    daily = contact_series(known).select(F.col("date_c").alias("ds"), F.inline(F.array(*[
+        F.struct(F.lit(k).alias("series"), F.col(v).cast("double").alias("y")) for k, v in names.items()]))).where("y > 0")
+    reach = cumulative_reach(known, as_of).select(F.col("date_c").alias("ds"), F.lit("reach").alias("series"), F.col("cumulative").cast("double").alias("y"))
+    return daily.unionByName(reach).select("series", "ds", "y")
+
+
 def first_touch_counts(touches: DataFrame, by: str = "counselor") -> DataFrame:
     """First touches (first contacts and first successes) counted by date, status and counselor, class or both."""
     keys = {"counselor": ["created_by_id"], "class": ["hs_class"], "both": ["created_by_id", "hs_class"]}[by]

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from campusflow.jobs import alumni as jobs
 from campusflow.operators import models
 from campusflow.plans import alumni
 from conftest import rows
@@ -167,6 +168,12 @@ def test_forecast_recovers_planted_effects(spark):
     weekly = {r.weekday: r.value for r in comp.where("series = 's1' and component = 'weekly'").collect()}
     assert len(weekly) == 7
     assert weekly[1] - weekly[4] == pytest.approx(-3.0, abs=0.5)
+    # The planted effect lies within its own bounds, which are narrower than those of the forecast.
+    effects = comp.where("component = 'holidays'").join(fc.select("series", "ds", "yhat_lower", "yhat_upper"), ["series", "ds"])
+    for r in effects.where(F.col("ds") == D(2018, 7, 4)).collect():
+        assert r.lower < 8.0 < r.upper and r.upper - r.lower < r.yhat_upper - r.yhat_lower
+    assert effects.where("ds = DATE '2018-07-05' AND (lower <> 0 OR upper <> 0)").count() == 0
+    assert comp.where("component IN ('trend', 'weekly', 'yearly') AND NOT (lower < value AND value < upper)").count() == 0
     lower_ok = fc.where("is_forecast and not (yhat_lower < yhat and yhat < yhat_upper)").count()
     assert lower_ok == 0
 
@@ -204,3 +211,20 @@ def test_forecast_held_out_accuracy_beats_the_mean(spark):
     mean_train = np.mean([truth[d] for d in train])
     naive = np.mean([abs(mean_train - truth[d]) for d in held])
     assert err < 1.5 and err < 0.5 * naive
+
+
+def test_outreach_forecasts_cover_their_series(spark, small_dir):
+    got = jobs.outreach_forecasts(spark, small_dir).toPandas()
+    assert set(got.series) == {"successful", "outreach", "all", "reach"} and not got[["yhat", "yhat_lower", "yhat_upper"]].isna().any().any()
+    assert ((got.yhat_lower <= got.yhat) & (got.yhat <= got.yhat_upper)).all() and not got.duplicated(["series", "ds"]).any()
+    for name, s in got.groupby("series"):
+        known, ahead = s[s.y.notna()], s[s.y.isna()]
+        days = [(d - known.ds.max()).days for d in sorted(ahead.ds)]
+        assert days == (list(range(1, 91)) if name == "reach" else [7, 14, 21, 28, 35, 42])
+        if len(known) >= 60:
+            assert ((known.y - known.yhat) ** 2).mean() <= ((known.y - known.y.mean()) ** 2).mean()
+
+
+def test_a_single_day_is_its_own_forecast(spark):
+    one = models.forecast(spark.createDataFrame([("s", D(2019, 1, 1), 4.0)], "series string, ds date, y double"), ["series"], periods=2)
+    assert rows(one, "yhat", "yhat_lower", "yhat_upper") == [(4.0, 4.0, 4.0)] * 3
