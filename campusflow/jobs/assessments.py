@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from campusflow.plans import assessments as plan
 from campusflow.session import materialize
+from campusflow.sources import sinks
 from campusflow.sources.tables import TableSource
 
 
@@ -69,6 +70,19 @@ def standard_profile(spark: SparkSession, root: str, assessment_id: int | None =
     return plan.standard_profile(plan.standard_mastery(chosen, t.table("students"), t.table("schools")), assessment_id, min_n)
 
 
+def assessment_report_bundle(spark: SparkSession, root: str, first_day=None, path: str | None = None) -> DataFrame:
+    """The nightly curriculum-assessment job: publish tests and standards as one named bundle.
+
+    ``first_day`` limits the summary and the catalog; standards cover all
+    years.  Returns the manifest: table name and row count.
+    """
+    writer = sinks.BundleWriter(spark, path or sinks.output_root(spark, "assessment_bundle"))
+    writer.write("assessment_catalog", plan.assessment_catalog(writer.write("assessment_summary", assessment_summary(spark, root, first_day))))
+    writer.write("standard_results", standard_results(spark, root))
+    writer.write("standard_mastery", standard_mastery(spark, root))
+    return writer.publish()
+
+
 # Reference SQL for the jobs above.
 STANDARD_RESULTS_SQL = """
 SELECT assessment_id, student_id, local_student_id, unnest(standards, max_depth := 2)

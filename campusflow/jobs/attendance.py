@@ -56,6 +56,17 @@ def weekly_ada(spark: SparkSession, root: str, yearid: int | None = None) -> Dat
     return plan.weekly_ada(_school_calendar(TableSource(spark, root), yearid))
 
 
+def weekly_ada_by_level(spark: SparkSession, root: str, yearid: int | None = None) -> DataFrame:
+    """Weekly, quarter-to-date and year-to-date ADA per grade and per home room."""
+    t = TableSource(spark, root)
+    return plan.weekly_ada_by_level(plan.daily_attendance(_days(t, yearid), grains=("grade", "home_room")), t.table("terms"))
+
+
+def enrollment_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Each student's unbroken stays per school and grade."""
+    return plan.enrollment_spells(TableSource(spark, root).table("membership"))
+
+
 def student_ada(spark: SparkSession, root: str, yearid: int | None = None) -> DataFrame:
     """ADA and cume rank of current students in one year (default: the latest)."""
     t = TableSource(spark, root)
@@ -502,3 +513,35 @@ UNION ALL
 SELECT schoolid, grade_level, calendardate, 'goal', round_even(enrolled * 0.97, 0), week_meets_goal, one_day_week
 FROM r
 """
+
+WEEKLY_ADA_BY_LEVEL_SQL = f"""
+WITH d AS (
+  SELECT *, calendardate - CAST(dayofweek(calendardate) AS INTEGER) + 1 AS monday,
+    concat_ws('|', grain, schoolid, yearid, grade_level, coalesce(home_room, '<none>')) AS g,
+    (SELECT arg_min(t.abbreviation, t.firstday) FROM terms t WHERE t.yearid = x.yearid AND t.abbreviation IN ('Q1', 'Q2', 'Q3', 'Q4')
+      AND x.calendardate BETWEEN t.firstday AND t.lastday) AS quarter
+  FROM ({DAILY_ATTENDANCE_SQL}) x WHERE grain <> 'school'
+), w AS (
+  SELECT g, monday, max(calendardate) AS week_end, sum(present) AS wp, sum(enrolled) AS we FROM d GROUP BY g, monday
+), r AS (
+  SELECT *, sum(present) OVER (PARTITION BY g ORDER BY calendardate) AS yp, sum(enrolled) OVER (PARTITION BY g ORDER BY calendardate) AS ye,
+    sum(present) OVER (PARTITION BY g, quarter ORDER BY calendardate) AS qp, sum(enrolled) OVER (PARTITION BY g, quarter ORDER BY calendardate) AS qe
+  FROM d
+)
+SELECT grain, schoolid, yearid, grade_level, home_room, CAST(r.monday AS DATE) AS monday, week_end, quarter, 100 * wp / nullif(we, 0) AS week_ada,
+  100 * qp / nullif(qe, 0) AS qtd_ada, 100 * yp / nullif(ye, 0) AS ytd_ada, yp AS ytd_present, ye AS ytd_enrolled
+FROM w JOIN r ON r.g = w.g AND r.calendardate = w.week_end
+"""
+
+ENROLLMENT_SPELLS_SQL = """
+WITH n AS (
+  SELECT schoolid, calendardate, row_number() OVER (PARTITION BY schoolid ORDER BY calendardate) AS day
+  FROM (SELECT DISTINCT schoolid, calendardate FROM membership)
+), m AS (SELECT DISTINCT studentid, schoolid, grade_level, calendardate FROM membership),
+marked AS (
+  SELECT m.*, CASE WHEN n.day - 1 = lag(n.day) OVER (PARTITION BY studentid, m.schoolid, grade_level ORDER BY n.day) THEN 0 ELSE 1 END AS opens
+  FROM m JOIN n ON n.schoolid = m.schoolid AND n.calendardate = m.calendardate
+), s AS (SELECT *, sum(opens) OVER (PARTITION BY studentid, schoolid, grade_level ORDER BY calendardate) AS spell FROM marked)
+SELECT studentid, schoolid, grade_level, min(calendardate) AS first_date, max(calendardate) AS last_date, count(*) AS days
+FROM s GROUP BY studentid, schoolid, grade_level, spell
+"""

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campusflow.jobs import alumni
 from campusflow.plans import colleges as plan
+from campusflow.session import materialize
+from campusflow.sources import sinks
 from campusflow.sources.tables import TableSource
 
 
@@ -21,6 +24,10 @@ def _latest_note(spark: SparkSession, root: str):
     return TableSource(spark, root).table("contact_note").agg(F.max("date_c")).first()[0]
 
 
+def _notes_per_person(t: TableSource) -> DataFrame:
+    return t.table("contact_note").groupBy("contact_c").agg(F.count_distinct("id").alias("contacts"))
+
+
 def enrollment_history(spark: SparkSession, root: str, class_year: int | None = None, partners: list[str] | None = None) -> DataFrame:
     """One row per alumnus and enrollment, with school type, rates and partner flags."""
     return plan.enrollment_history(_people(spark, root, class_year), partners)
@@ -44,8 +51,7 @@ def application_funnel(spark: SparkSession, root: str, class_year: int | None =
 
 def school_transitions(spark: SparkSession, root: str, class_year: int | None = None) -> DataFrame:
     """Each alumnus's latest school outside the network, the number of such schools and of counselor contacts."""
-    notes = TableSource(spark, root).table("contact_note").groupBy("contact_c").agg(F.count_distinct("id").alias("contacts"))
-    return plan.school_transitions(_people(spark, root, class_year), notes)
+    return plan.school_transitions(_people(spark, root, class_year), _notes_per_person(TableSource(spark, root)))
 
 
 def first_school_outcomes(spark: SparkSession, root: str, class_year: int | None = None, partners: list[str] | None = None) -> DataFrame:
@@ -91,3 +97,26 @@ def pathway_members(spark: SparkSession, root: str, steps: tuple[str, ...] = ("p
 def enrollment_timeline(spark: SparkSession, root: str, as_of=None, class_year: int | None = None) -> DataFrame:
     """Schools outside the network as intervals up to ``as_of`` (default: the latest note)."""
     return plan.enrollment_timeline(_people(spark, root, class_year), as_of or _latest_note(spark, root))
+
+
+def alumni_report_bundle(spark: SparkSession, root: str, as_of=None, class_year: int | None = None, path: str | None = None) -> DataFrame:
+    """The nightly alumni job: publish outreach, application, enrollment and melt tables as one named bundle.
+
+    ``class_year`` (default: the class that graduates in the year of
+    ``as_of``, the latest note) limits applications, transitions and matches;
+    the enrollment history and summer melt cover every class.  People and
+    their records are joined once.  Returns the manifest: table name and row count.
+    """
+    t = TableSource(spark, root)
+    as_of = as_of or _latest_note(spark, root)
+    class_year = class_year or as_of.year
+    people = materialize(_people(spark, root))
+    chosen = people.where(F.col("hs_class") == class_year)
+    facts = plan.application_facts(people, t.table("account"), class_year)
+    return sinks.publish_bundle(spark, {
+        "contact_facts": alumni.contact_facts(spark, root), "cumulative_reach": alumni.cumulative_reach(spark, root, as_of),
+        "outreach_forecasts": alumni.outreach_forecasts(spark, root, as_of), "application_facts": facts,
+        "application_status_counts": plan.application_status_counts(facts), "enrollment_history": plan.enrollment_history(people),
+        "school_transitions": plan.school_transitions(chosen, _notes_per_person(t)), "college_undermatch": plan.college_undermatch(chosen),
+        "college_options": plan.college_options(chosen), "summer_melt": plan.summer_melt(people)},
+        path or sinks.output_root(spark, "alumni_bundle"))

@@ -104,6 +104,26 @@ def land_test_export(spark: SparkSession, root: str, store: str | None = None) -
     return plan.export_term_counts(filed)
 
 
+def growth_report_bundle(spark: SparkSession, root: str, first_day=None, as_of=None, path: str | None = None) -> DataFrame:
+    """The nightly growth-test job: publish the report tables over recent terms as one named bundle.
+
+    Pairs are written first and the summary is built from the written ones.
+    Returns the manifest: table name and row count.
+    """
+    t = TableSource(spark, root)
+    landed, students = t.table("test_results"), t.table("students")
+    if first_day is None:
+        first_day = landed.select(F.max(cal.parse_test_date("teststartdate"))).first()[0]
+    as_of = as_of or students.select(F.max("entrydate")).first()[0]
+    results = materialize(plan.results_of_recent_terms(landed, first_day).select(landed.columns))
+    writer = sinks.BundleWriter(spark, path or sinks.output_root(spark, "growth_bundle"))
+    pairs = writer.write("growth_pairs", plan.growth_pairs(plan.clean_test_events(results)))
+    writer.write("growth_summary", plan.growth_summary(plan.score_growth(pairs, t.table("growth_norms"))))
+    writer.write("testing_coverage", plan.testing_coverage(results, students, t.table("schools")))
+    writer.write("score_history", plan.score_history(results, students, cal.lit_date(as_of)))
+    return writer.publish()
+
+
 ROSTER_MEMBER = "StudentsBySchool.csv"
 EXPORT_MEMBERS = {
     ROSTER_MEMBER: "termname string, studentid long, studentlastname string, studentfirstname string, studentmi string, "

@@ -28,6 +28,11 @@ def transfers_daily(spark: SparkSession, root: str, by_reason: bool = False) ->
     return plan.transfers_daily(_cohort(TableSource(spark, root)), by_reason)
 
 
+def transfer_reasons(spark: SparkSession, root: str, labels: dict[str, str] | None = None) -> DataFrame:
+    """Transfers per census, school and labelled exit reason, with each reason's share."""
+    return plan.transfer_reasons(_cohort(TableSource(spark, root)), labels)
+
+
 def transfers_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Transfers per census, school and month of exit."""
     return plan.transfers_monthly(plan.transfers_daily(_cohort(TableSource(spark, root))))
@@ -120,3 +125,12 @@ WITH d AS ({TRANSFERS_DENSE_SQL})
 SELECT schoolid, exitcode, month_no, CAST(coalesce(sum(transfers), 0) AS BIGINT) AS transfers
 FROM d GROUP BY schoolid, exitcode, month_no
 """
+
+TRANSFER_REASONS_SQL = f"""
+WITH l AS (SELECT unnest(['Dropped Out', 'Moved', 'Transport', 'Expelled', 'Behavior/Discipline', 'Academics', 'Avoid Retention',
+    'Special Needs', 'Other', 'Don''t Know', 'Xfer Other Network School']) AS reason, CAST(unnest(range(1, 12)) AS VARCHAR) AS exitcode),
+t AS (SELECT census_date, schoolid, exitcode, count(*) AS transfers FROM ({CENSUS_COHORT_SQL}) WHERE transferred GROUP BY ALL)
+SELECT census_date, schoolid, t.exitcode, l.reason, transfers,
+  transfers / sum(transfers) OVER (PARTITION BY census_date, schoolid) AS share
+FROM t LEFT JOIN l ON l.exitcode = t.exitcode
+"""

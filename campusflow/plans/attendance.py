@@ -194,6 +194,39 @@ def weekly_ada(calendar: DataFrame, keys: list[str] | None = None) -> DataFrame:
                     "ytd_present", "ytd_enrolled"))
 
 
+LEVEL_KEYS = ["grain", "schoolid", "grade_level", "home_room"]
+
+
+def weekly_ada_by_level(daily: DataFrame, terms: DataFrame) -> DataFrame:
+    """Weekly, quarter-to-date and year-to-date ADA per grade and per home room.
+
+    ``daily`` has ``daily_attendance``'s rows; a missing home room is a group
+    of its own, told from the grade's total by ``grain``.
+    """
+    levels = daily.where(F.col("grain").isin("grade", "home_room"))
+    weeks = weekly_ada(attendance_calendar(levels, terms, LEVEL_KEYS), LEVEL_KEYS)
+    return weeks.select("grain", "schoolid", "yearid", "grade_level", "home_room", "monday", "week_end", "quarter",
+                        "week_ada", "qtd_ada", "ytd_ada", "ytd_present", "ytd_enrolled")
+
+
+def enrollment_spells(membership: DataFrame) -> DataFrame:
+    """Each student's unbroken stays at a school and grade, with first and last day and the school days between.
+
+    A stay ends with a school day on which the student was no member; days on
+    which the school had none (weekends, holidays, summers) do not end it.
+    School days are numbered per school, so a stay is a run of numbers.
+    """
+    rows = membership.select("studentid", "schoolid", "grade_level", "calendardate")
+    numbered = rows.select("schoolid", "calendardate").distinct().withColumn(
+        "_day", F.row_number().over(Window.partitionBy("schoolid").orderBy("calendardate")))
+    keys = ["studentid", "schoolid", "grade_level"]
+    days = distinct_within(rows, "studentid").join(bounded_broadcast(numbered), ["schoolid", "calendardate"])
+    run = F.col("_day") - F.row_number().over(Window.partitionBy(*keys).orderBy("_day"))
+    return (days.withColumn("_run", run).groupBy(*keys, "_run")
+            .agg(F.min("calendardate").alias("first_date"), F.max("calendardate").alias("last_date"), F.count(F.lit(1)).alias("days"))
+            .drop("_run"))
+
+
 def student_totals(days: DataFrame, students: DataFrame, yearid: Column | int | None = None) -> DataFrame:
     """Per current student (enroll_status 0), school and grade: days enrolled, present, absent and ADA."""
     d = days if yearid is None else days.where(F.col("yearid") == yearid)

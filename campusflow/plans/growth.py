@@ -69,14 +69,17 @@ def clean_test_events(results: DataFrame) -> DataFrame:
                     "testdurationminutes", "testritscore", "testpercentile"))
 
 
-def recent_terms(results: DataFrame, first_day, years: int = 4) -> DataFrame:
-    """Every row of the terms that have a test on or after the Sunday of ``first_day`` less ``years``."""
+def results_of_recent_terms(results: DataFrame, first_day, years: int = 4) -> DataFrame:
+    """Every row of the terms that have a test on or after the Sunday of ``first_day`` less ``years``, with its date."""
     dated = results.withColumn("test_date", cal.parse_test_date("teststartdate"))
     cutoff = cal.sunday_floor(cal.add_years(cal.lit_date(first_day), -years))
-    recent = dated.where(F.col("test_date") >= cutoff).select("termname").distinct()
-    return (dated.join(recent, "termname", "left_semi")
-            .select("termname", "studentid", "measurementscale", "teststartdate", "test_date",
-                    "testritscore", "testpercentile", "grade", "schoolname"))
+    return dated.join(dated.where(F.col("test_date") >= cutoff).select("termname").distinct(), "termname", "left_semi")
+
+
+def recent_terms(results: DataFrame, first_day, years: int = 4) -> DataFrame:
+    """The tests of recent terms, as the reports list them."""
+    return results_of_recent_terms(results, first_day, years).select(
+        "termname", "studentid", "measurementscale", "teststartdate", "test_date", "testritscore", "testpercentile", "grade", "schoolname")
 
 
 ROSTER_COLUMNS = ["termname", "studentid", "studentlastname", "studentfirstname", "studentmi",

@@ -13,10 +13,11 @@ from equi-joins, never from a cross product of fact rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusflow.functions import calendar as cal
+from campusflow.functions import text
 from campusflow.operators.joins import bounded_broadcast
 from campusflow.operators.windows import running
 
@@ -69,6 +70,23 @@ def transfers_daily(cohort: DataFrame, by_reason: bool = False) -> DataFrame:
         .select("census_date", "schoolid", "exitcode", "exit_date", "transfers", "running"))
 
 
+#: What the student system's exit codes stand for.
+EXIT_REASONS = {
+    "1": "Dropped Out", "2": "Moved", "3": "Transport", "4": "Expelled", "5": "Behavior/Discipline", "6": "Academics",
+    "7": "Avoid Retention", "8": "Special Needs", "9": "Other", "10": "Don't Know", "11": "Xfer Other Network School"}
+
+
+def transfer_reasons(cohort: DataFrame, labels: dict[str, str] | None = None) -> DataFrame:
+    """Transfers per census, school and exit code with the code's label and its share of the school's transfers.
+
+    Codes without a label keep their row, with a NULL reason.
+    """
+    counts = cohort.where("transferred").groupBy("census_date", "schoolid", "exitcode").agg(F.count(F.lit(1)).alias("transfers"))
+    total = F.sum("transfers").over(Window.partitionBy("census_date", "schoolid"))
+    return counts.select("census_date", "schoolid", "exitcode", text.recode("exitcode", labels or EXIT_REASONS).alias("reason"),
+                         "transfers", (F.col("transfers") / total).alias("share"))
+
+
 def transfers_monthly(daily: DataFrame) -> DataFrame:
     """Per census, school and month of exit: last exit date, transfers and running total."""
     return (daily.where(F.col("exit_date").isNotNull())
