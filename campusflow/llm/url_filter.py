@@ -24,7 +24,11 @@ class Rule(NamedTuple):
 
 
 RULES = (Rule("net/", "block"), Rule("example.net/en/", "allow"), Rule("example.com/de/", "block"), Rule("org/fr/", "allow"))
-DAMPING, ROUNDS = 0.85, 12
+DAMPING = 0.85
+#: Scores have settled once no host's rises by more than this share in a round.
+SETTLED = 0.001
+#: Rounds between two looks at the scores.
+STRETCH = 4
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
@@ -58,13 +62,15 @@ def host_links(pages: DataFrame) -> DataFrame:
             .where("source != '' AND source != target").distinct())
 
 
-def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """Personalised PageRank of trust along the links and of distrust against them.
 
     ``links`` has ``source, target``, ``seeds`` has ``host, trusted, blocked``
     (starting weights).  Returns ``host, trust, distrust`` for linked hosts:
-    what links bring them, without their own starting weight.  A host with
-    very many links only ever adds up its neighbours' shares.
+    what links bring them, without their own starting weight.  Rounds go on
+    until they reach no further host and the scores have settled, however far
+    hosts lie from every seed.  A host with very many links only ever adds up
+    its neighbours' shares.
     """
     both = links.select(F.lit(True).alias("trusting"), F.col("source").alias("host"), F.col("target").alias("to")).union(
         links.select(F.lit(False), F.col("target"), F.col("source")))
@@ -76,13 +82,16 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFram
         seeds.select(F.lit(False), "host", F.col("blocked").cast("double"))).where("new > 0")
     scores = materialize(start.select("trusting", "host", ((1 - DAMPING) * F.col("new")).alias("new"), F.lit(0.0).alias("score")))
     moved = F.coalesce(F.col("new") * F.col("share"), F.lit(0.0))
-    for done in range(1, 1 + (0 if steps.isEmpty() or scores.isEmpty() else rounds)):
-        scores = steps.join(scores, ["trusting", "host"]).select(
-            "trusting", F.col("to").alias("host"), moved.alias("new"),
-            (moved + F.when(F.col("share").isNull(), F.col("score")).otherwise(0.0)).alias("score")).groupBy(
-            "trusting", "host").agg(F.sum("new").alias("new"), F.sum("score").alias("score"))
-        if done % 4 == 0:
-            scores = materialize(scores)
+    reached, moving = 0, not (steps.isEmpty() or scores.isEmpty())
+    while moving:
+        for _ in range(STRETCH):
+            scores = steps.join(scores, ["trusting", "host"]).select(
+                "trusting", F.col("to").alias("host"), moved.alias("new"),
+                (moved + F.when(F.col("share").isNull(), F.col("score")).otherwise(0.0)).alias("score")).groupBy(
+                "trusting", "host").agg(F.sum("new").alias("new"), F.sum("score").alias("score"))
+        scores = materialize(scores)
+        found, rising = scores.agg(F.count_if(F.col("score") > 0), F.count_if(F.col("new") > SETTLED * F.col("score"))).first()
+        reached, moving = found, found > reached or rising > 0
     return scores.groupBy("host").agg(
         F.sum(F.when(F.col("trusting"), F.col("score")).otherwise(0.0)).alias("trust"),
         F.sum(F.when(F.col("trusting"), 0.0).otherwise(F.col("score"))).alias("distrust"))
