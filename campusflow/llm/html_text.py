@@ -38,6 +38,11 @@ CHROME_NAMES = set(
     "consent gdpr notice notices newsletter subscribe subscription signup sidebar comment comments respond disqus "
     "menu nav navbar navigation breadcrumb breadcrumbs footer masthead share sharing social related recommended popup "
     "modal overlay widget pagination pager toolbar complementary contentinfo search dialog alert".split())
+#: Words that say where or how something stands, next to those above.
+PLACE_NAMES = set(
+    "site page main global top bottom left right inner outer primary secondary mobile desktop fixed sticky box bar block area "
+    "section wrapper wrap container content list item items link links button buttons icon icons form field text title head "
+    "header body post posts article articles story stories wp id js u".split())
 #: Elements that end an open paragraph, list item or table cell.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -75,7 +80,9 @@ def _is_chrome(tag: str, attributes: str, inside: Node) -> bool:
         return True
     if tag in ("html", "body", "main", "article") and "comment" not in attributes:
         return False
-    return any(part in CHROME_NAMES for m in _NAMES.finditer(attributes) for part in _PART.findall(m[1].lower()))
+    # Every word of one name must say so: "cookie-banner" and "site-footer" do, "share-price" and "notice-period" don't.
+    names = (set(_PART.findall(name)) for m in _NAMES.finditer(attributes) for name in m[1].lower().split())
+    return any(words & CHROME_NAMES and words <= CHROME_NAMES | PLACE_NAMES for words in names)
 
 
 def parse(page: str) -> tuple[Node, list[Block]]:
