@@ -31,6 +31,8 @@ THRESHOLDS = (
     Threshold("repeated lines per line", "n_dup_lines", "n_lines", None, 0.5),
 )
 
+#: Languages with stop words below.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = """
 a an and are as at be by for from in is it of on or that the this to was what with
@@ -43,14 +45,17 @@ def measure_texts(documents: DataFrame) -> DataFrame:
     """Lengths and counts of each row's whole text; NULL counts as empty.
 
     ``documents`` has ``text`` and ``doc_id``, which may be of any type, a
-    struct of the whole row included, and is passed on.  Returns ``doc_id, n_words,
+    struct of the whole row included, and is passed on.  If it has ``lang``,
+    texts in languages without a list of stop words get a NULL count of them;
+    a NULL language may be any.  Returns ``doc_id, n_words,
     word_chars`` (characters in words), ``n_symbols`` (of ``[#*$%&|<>]``),
     ``n_lines`` (with a word), ``n_dup_lines`` (equal to an earlier one),
     ``n_repeat_words`` (words in runs of three words that occur twice or
     more), ``n_shouts`` (exclamation marks) and ``n_stop_words``.
     """
-    words = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).select(
-        "doc_id", F.array_remove(F.split("text", "[ \\t-\\r]+"), "").alias("words"),
+    listed = F.coalesce(F.lower(F.col("lang").cast("string")).isin(*STOP_WORD_LANGUAGES), F.lit(True)) if "lang" in documents.columns else F.lit(True)
+    words = documents.select("doc_id", listed.alias("listed"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).select(
+        "doc_id", "listed", F.array_remove(F.split("text", "[ \\t-\\r]+"), "").alias("words"),
         F.filter(F.split("text", "\n", -1), lambda line: line.rlike("[^ \\t-\\r]")).alias("lines"),
         F.regexp_replace("text", "[^#*$%&|<>!]+", "").alias("marks"))
     # Hashes of all runs of three words, each with its place in the low bits; equal runs are neighbours once sorted.
@@ -75,7 +80,7 @@ def measure_texts(documents: DataFrame) -> DataFrame:
         "n_symbols": F.length(F.replace("marks", F.lit("!"), F.lit(""))), "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")), "n_repeat_words": covered,
         "n_shouts": F.length("marks") - F.length(F.replace("marks", F.lit("!"), F.lit(""))),
-        "n_stop_words": F.size(F.filter("words", lambda word: F.lower(word).isin(STOP_WORDS)))}
+        "n_stop_words": F.when(F.col("listed"), F.size(F.filter("words", lambda word: F.lower(word).isin(STOP_WORDS))))}
     # As the output of a generator the measures can't be moved into a later filter and computed there again.
     measures = F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
     return found.select("doc_id", F.inline(F.array(measures)))

@@ -34,6 +34,8 @@ class Edges:
     """The windows of a block's texts, the edge that each of them draws, and the path around each drawn edge."""
 
     def __init__(self, words: Words):
+        if len(words.hashes) > int(_PLACE):
+            raise ValueError(f"a text has more than {int(_PLACE)} words")
         self.words = words
         counts = np.maximum(words.counts - WINDOW_WORDS + 1, 0)
         self.windows = ragged(words.first[:-1], counts)
