@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.llm import near_duplicates, packing, quality, repeated_passages, secrets
-from campusflow.session import checkpoint_dir
+from campusflow.session import checkpoint_dir, materialize
 
 
 def _recount(docs: DataFrame) -> DataFrame:
@@ -24,15 +24,24 @@ def _recount(docs: DataFrame) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    rows = docs.select(F.struct("*").alias("doc_id"), "text")
+    """Drop documents that fail the quality rules, those without a text among them; the rule on stop words needs a known language."""
+    rows = docs.select(F.struct("*").alias("doc_id"), "text", *(c for c in ("lang",) if c in docs.columns))
     return quality.judge_quality(rows).where("kept").select("doc_id.*")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose shingle sets overlap by 0.8 or more."""
+    """Keep one document of each group whose shingle sets overlap by 0.8 or more, and one row of each document.
+
+    Of rows that share a doc_id any one stays; rows without a doc_id all stay.
+    """
     copies = near_duplicates.near_duplicates(docs, similarity=0.8).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    left = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # Only documents that landed more than once are moved to find their copies.
+    repeated = materialize(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"))
+    if repeated.isEmpty():
+        return left
+    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
+        left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
