@@ -11,14 +11,23 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campusflow.functions import calendar as cal
 from campusflow.operators import models
 from campusflow.plans import alumni as plan
 from campusflow.session import materialize
 from campusflow.sources.tables import TableSource
 
 
-def _facts(t: TableSource) -> DataFrame:
-    return plan.noted_contacts(t.table("contact_note"), t.table("contact"))
+def _notes(t: TableSource, since=None, until=None) -> DataFrame:
+    """Notes of a range of dates; copies of a note share its date, so the range may limit the scan."""
+    notes = t.table("contact_note")
+    if since is not None:
+        notes = notes.where(F.col("date_c") >= cal.lit_date(since))
+    return notes if until is None else notes.where(F.col("date_c") <= cal.lit_date(until))
+
+
+def _facts(t: TableSource, since=None, until=None) -> DataFrame:
+    return plan.noted_contacts(_notes(t, since, until), t.table("contact"))
 
 
 def _latest_note_date(t: TableSource):
@@ -26,7 +35,7 @@ def _latest_note_date(t: TableSource):
 
 
 def _dates(t: TableSource, as_of, start=None):
-    as_of = as_of or _latest_note_date(t)
+    as_of, start = (dt.date.fromisoformat(d) if isinstance(d, str) else d for d in (as_of or _latest_note_date(t), start))
     if start is None:
         start = as_of.replace(year=as_of.year - (as_of.month < 8), month=8, day=1)
     return as_of, start
@@ -55,35 +64,35 @@ def contact_kpis(spark: SparkSession, root: str, as_of=None, start=None,
     """Distinct alumni reached per counselor this week, in 30 days and since start, against goals."""
     t = TableSource(spark, root)
     as_of, start = _dates(t, as_of, start)
-    return plan.contact_kpis(_facts(t), as_of, start, classes)
+    return plan.contact_kpis(_facts(t, min(start, as_of - dt.timedelta(days=30)), as_of), as_of, start, classes)
 
 
 def first_touch(spark: SparkSession, root: str, start=None) -> DataFrame:
     """Each alumnus' first contact since start, and their first success after a first outreach."""
     t = TableSource(spark, root)
     _, start = _dates(t, None, start)
-    return plan.first_touch(_facts(t), start)
+    return plan.first_touch(_facts(t, start), start)
 
 
 def contact_totals(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Successful and outreach notes and people per counselor and class in a closed date range."""
     t = TableSource(spark, root)
     end, start = _dates(t, end, start)
-    return plan.contact_totals(_facts(t), start, end)
+    return plan.contact_totals(_facts(t, start, end), start, end)
 
 
 def contact_totals_by_level(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Successful and outreach notes and people per counselor alone and per class alone."""
     t = TableSource(spark, root)
     end, start = _dates(t, end, start)
-    return plan.contact_totals_by_level(_facts(t), start, end)
+    return plan.contact_totals_by_level(_facts(t, start, end), start, end)
 
 
 def contact_volume_by_class(spark: SparkSession, root: str, as_of=None, statuses: list[str] | None = None, days: int = 90) -> DataFrame:
     """Daily notes of the last 90 days per class, and per class and counselor against the daily goal."""
     t = TableSource(spark, root)
     as_of, _ = _dates(t, as_of)
-    return plan.contact_volume_by_class(_facts(t), as_of, statuses, days)
+    return plan.contact_volume_by_class(_facts(t, as_of - dt.timedelta(days=days), as_of), as_of, statuses, days)
 
 
 def contact_volume(spark: SparkSession, root: str, as_of=None, statuses: list[str] | None = None,
@@ -91,7 +100,7 @@ def contact_volume(spark: SparkSession, root: str, as_of=None, statuses: list[st
     """Daily notes per counselor over the last 90 days, flagged against the daily goal."""
     t = TableSource(spark, root)
     as_of, _ = _dates(t, as_of)
-    return plan.contact_volume(t.table("contact_note"), as_of, statuses, days)
+    return plan.contact_volume(_notes(t, as_of - dt.timedelta(days=days), as_of), as_of, statuses, days)
 
 
 def quadratic_projection(spark: SparkSession, root: str, fit_from=None, fit_to=None,

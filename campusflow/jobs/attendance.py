@@ -15,8 +15,16 @@ from campusflow.sources.tables import TableSource
 from campusflow.streaming.refresh import refresh_on_arrival
 
 
-def _days(t: TableSource, yearid=None) -> DataFrame:
-    return plan.student_days(t.table("membership"), t.table("attendance"),
+def _days(t: TableSource, yearid=None, start=None, end=None) -> DataFrame:
+    """Student days of one year or of a range of dates; both large scans get the dates as literals."""
+    membership, marks = t.table("membership"), t.table("attendance")
+    if yearid is not None:
+        start, end = membership.where(F.col("yearid") == int(yearid)).agg(F.min("calendardate"), F.max("calendardate")).first()
+    if start is not None:
+        membership, marks = membership.where(F.col("calendardate") >= cal.lit_date(start)), marks.where(F.col("att_date") >= cal.lit_date(start))
+    if end is not None:
+        membership, marks = membership.where(F.col("calendardate") <= cal.lit_date(end)), marks.where(F.col("att_date") <= cal.lit_date(end))
+    return plan.student_days(membership, marks,
                              t.table("attendance_code"), t.table("students"),
                              t.table("schools"), yearid)
 
@@ -83,8 +91,8 @@ def chronic_absentees(spark: SparkSession, root: str, yearid: int | None = None,
 def attendance_goal_gap(spark: SparkSession, root: str, goal: float = 0.98,
                         start=None, end=None) -> DataFrame:
     """Present student-days above or below the goal, per school day."""
-    daily = plan.daily_attendance(_days(TableSource(spark, root)), grains=("school",))
-    return plan.attendance_goal_gap(plan.daily_at_grain(daily, "school"), goal, start, end)
+    daily = plan.daily_attendance(_days(TableSource(spark, root), start=start, end=end), grains=("school",))
+    return plan.attendance_goal_gap(plan.daily_at_grain(daily, "school"), goal)
 
 
 def attendance_trend(spark: SparkSession, root: str, as_of=None, goal: float = 0.97,

@@ -262,16 +262,11 @@ def chronic_absentees(ada: DataFrame, cutoff: float = 0.1, min_group: int = 10)
             .where(F.col("cume_rank") <= cutoff).select(*ada.columns))
 
 
-def attendance_goal_gap(daily_school: DataFrame, goal: float = 0.98, start=None, end=None) -> DataFrame:
+def attendance_goal_gap(daily_school: DataFrame, goal: float = 0.98) -> DataFrame:
     """Per school day: goal student-days (half-even rounded) and the gap of present to it."""
-    d = daily_school
-    if start is not None:
-        d = d.where(F.col("calendardate") >= cal.lit_date(start))
-    if end is not None:
-        d = d.where(F.col("calendardate") <= cal.lit_date(end))
     goal_days = F.bround(F.col("enrolled") * goal, 0)
-    return d.select("schoolid", "calendardate", "enrolled", "present",
-                    goal_days.alias("goal_days"), (F.col("present") - goal_days).alias("gap"))
+    return daily_school.select(
+        "schoolid", "calendardate", "enrolled", "present", goal_days.alias("goal_days"), (F.col("present") - goal_days).alias("gap"))
 
 
 def attendance_trend(calendar: DataFrame, weekly: DataFrame, as_of=None, goal: float = 0.97,

@@ -8,13 +8,14 @@ import io
 
 import pytest
 
-from campusflow.jobs import ALL_JOB_MODULES
+from campusflow.jobs import ALL_JOB_MODULES, alumni, attendance
 
 # Jobs that write files when called; their plans are exercised by their own tests.
 WRITING_JOBS = {"sync_extract_tables", "validate_landed_tables", "attendance_report_bundle",
                 "refresh_year_on_arrival", "incidents_to_json", "land_behavior_feeds", "land_test_export",
-                "split_roster_results", "land_term_archives"}
-PYTHON_JOBS = {"contact_forecast", "forecast_components"}  # one series per Python task
+                "split_roster_results", "land_term_archives", "alumni_report_bundle", "assessment_report_bundle",
+                "discipline_report_bundle", "growth_report_bundle"}
+PYTHON_JOBS = {"contact_forecast", "forecast_components", "outreach_forecasts"}  # one series per Python task
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 PYTHON_NODES = ["ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"]
 
@@ -42,3 +43,14 @@ def test_plan_shape(spark, small_dir, job):
     if job.__name__ not in PYTHON_JOBS:
         for node in PYTHON_NODES:
             assert node not in plan, f"{job.__name__}: {node}"
+
+
+@pytest.mark.parametrize("job,column,scans", [
+    (attendance.student_ada, "att_date", 1), (attendance.student_ada, "calendardate", 1), (alumni.contact_totals, "date_c", 1),
+    (alumni.contact_volume, "date_c", 1), (alumni.contact_kpis, "date_c", 1), (alumni.first_touch, "date_c", 1)])
+def test_dates_reach_the_scan(spark, small_dir, job, column, scans):
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        job(spark, small_dir).explain(mode="formatted")
+    pushed = [line for line in buf.getvalue().splitlines() if line.startswith("PushedFilters") and f"GreaterThanOrEqual({column}," in line]
+    assert len(pushed) >= scans
