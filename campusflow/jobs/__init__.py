@@ -6,6 +6,6 @@ states the same result in plain SQL over tables registered under their own
 names; the tests run it in DuckDB and compare.
 """
 
-from campusflow.jobs import alumni, assessments, attendance, colleges, discipline, extracts, gradebook, growth, transfers
+from campusflow.jobs import alumni, assessments, attendance, colleges, discipline, extracts, gradebook, growth, scorecards, transfers
 
-ALL_JOB_MODULES = (alumni, assessments, attendance, colleges, discipline, extracts, gradebook, growth, transfers)
+ALL_JOB_MODULES = (alumni, assessments, attendance, colleges, discipline, extracts, gradebook, growth, scorecards, transfers)

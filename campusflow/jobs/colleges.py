@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,7 +110,7 @@ def alumni_report_bundle(spark: SparkSession, root: str, as_of=None, class_year:
     their records are joined once.  Returns the manifest: table name and row count.
     """
     t = TableSource(spark, root)
-    as_of = as_of or _latest_note(spark, root)
+    as_of = dt.date.fromisoformat(str(as_of or _latest_note(spark, root)))
     class_year = class_year or as_of.year
     people = materialize(_people(spark, root))
     chosen = people.where(F.col("hs_class") == class_year)
