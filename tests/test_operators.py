@@ -18,7 +18,7 @@ from campusflow.operators import aggregates as ag
 from campusflow.operators import joins as jn
 from campusflow.operators import reshape as rs
 from campusflow.operators import windows as wn
-from campusflow.sources import files, sinks
+from campusflow.sources import archives, files, sinks
 from conftest import rows
 
 D = dt.date
@@ -197,7 +197,7 @@ def test_zipped_csv_member_per_archive(spark, scratch):
         with open(os.path.join(folder, f"{term[:4]}.zip"), "wb") as fh:
             fh.write(buf.getvalue())
     schema = files.StructType.fromDDL("TermName string, StudentID long, TestRITScore int")
-    out = files.scan_zipped_csv(spark, folder, "assessmentresults.csv", schema)
+    out = archives.scan_zipped_csv(spark, folder, "assessmentresults.csv", schema)
     got = rows(out, "TermName", "StudentID", "TestRITScore")
     assert got == [("Fall 2018-2019", 7, 201), ("Spring 2018-2019", 7, None)]
     assert out.where(F.col("source_path").endswith("Fall.zip")).count() == 1
