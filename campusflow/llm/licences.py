@@ -11,6 +11,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campusflow.llm.tables import materialize
+
 #: GNU licences by name: what stands before "Public License", and the version.
 _GNU = {"GPL-2.0": ("General", "2"), "GPL-3.0": ("General", "3"), "LGPL-2.1": ("Lesser General", "2.1"),
         "LGPL-3.0": ("Lesser General", "3"), "AGPL-3.0": ("Affero General", "3")}
@@ -105,7 +107,8 @@ def match_licences(files: DataFrame, templates: DataFrame, similarity: float = 0
     words = _terms("wording")
     shapes = templates.select(F.size(words).alias("n"), F.posexplode(words).alias("before", "word")).where(
         (F.col("n") <= STATEMENT_WORDS) & F.col("word").rlike(SIGNS)).select("before", "n").distinct().collect()
-    texts = files.where(F.col("text").rlike(SIGNS)).select("path", _terms("text").alias("words"))
+    # Stored once: the planner would otherwise cut a text into words anew for every hint in it.
+    texts = materialize(files.where(F.col("text").rlike(SIGNS)).select("path", _terms("text").alias("words")))
     hints = F.filter(F.transform("words", lambda w, i: F.when(w.rlike(SIGNS), i)), lambda i: i.isNotNull())
     around = texts.select("path", F.explode(F.transform(hints, lambda i: F.struct(
         i.alias("at"), F.least(i, F.lit(STATEMENT_WORDS)).alias("ahead"),
