@@ -8,7 +8,7 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campusflow.llm.tables import materialize
@@ -77,19 +77,19 @@ def licence_templates(spark: SparkSession, templates: dict[str, list[str]] = TEM
 
 
 def _best_templates(stretches: DataFrame, templates: DataFrame, similarity: float) -> DataFrame:
-    """The most similar template of each of the ``stretches`` (key, words): ``key, best``."""
+    """The most similar template of each of the ``stretches`` (words joined by spaces, as ``stretch``): ``key, best``, the key being their MD5."""
     known = templates.select("licence", "template", F.explode(_terms("wording")).alias("term")) \
         .groupBy("licence", "template", "term").agg(F.count("*").alias("n"))
     total = templates.count()
     weights = known.groupBy("term").agg((F.log((total + 1) / F.count("*")) + 1).alias("idf"))
     theirs = known.join(weights, "term").select("template", "licence", "term", (F.col("n") * F.col("idf")).alias("v"))
     sizes = theirs.groupBy("template").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("other"))
-    ours = stretches.dropDuplicates(["key"]).select("key", F.explode("words").alias("term")).groupBy("key", "term").agg(
+    ours = stretches.distinct().select(F.md5("stretch").alias("key"), F.explode(F.split("stretch", " ")).alias("term")).groupBy("key", "term").agg(
         F.count("*").alias("n")).join(F.broadcast(weights), "term", "left").select(
-        "key", "term", (F.col("n") * F.coalesce("idf", F.log(F.lit(total + 1.0)) + 1)).alias("w"))
-    norms = ours.groupBy("key").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    return (ours.join(F.broadcast(theirs), "term").groupBy("key", "template", "licence").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
-            .join(F.broadcast(sizes), "template").join(norms, "key")
+        "key", "term", (F.col("n") * F.coalesce("idf", F.log(F.lit(total + 1.0)) + 1)).alias("w")).withColumn(
+        "norm", F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("key"))))
+    return (ours.join(F.broadcast(theirs), "term").groupBy("key", "norm", "template", "licence").agg(
+        F.sum(F.col("w") * F.col("v")).alias("dot")).join(F.broadcast(sizes), "template")
             .withColumn("score", F.col("dot") / F.col("norm") / F.col("other")).where(F.col("score") >= similarity)
             .groupBy("key").agg(F.max(F.struct("score", "licence")).alias("best")))
 
@@ -117,10 +117,10 @@ def match_licences(files: DataFrame, templates: DataFrame, similarity: float = 0
     parts = around.select("path", "x.*", F.explode(cuts).alias("cut")).where("ahead >= cut.before").select(
         "path", "at", F.slice("words", F.col("ahead") - F.col("cut.before") + 1, F.col("cut.n")).alias("words"))
     stretches = parts.withColumn("whole", F.lit(False)).union(
-        texts.where(F.size("words") > STATEMENT_WORDS).select("path", F.lit(-1), "words", F.lit(True))).withColumn(
-        "key", F.md5(F.array_join("words", " ")))
-    found = stretches.select("path", "at", "whole", "key", F.size("words").alias("n")).join(
-        _best_templates(stretches.select("key", "words"), templates, similarity), "key")
+        texts.where(F.size("words") > STATEMENT_WORDS).select("path", F.lit(-1), "words", F.lit(True))).select(
+        "path", "at", "whole", F.size("words").alias("n"), F.array_join("words", " ").alias("stretch"))
+    found = stretches.select("path", "at", "whole", "n", F.md5("stretch").alias("key")).join(
+        _best_templates(stretches.select("stretch"), templates, similarity), "key")
     # Of the stretches around one word the most similar counts; longer ones take in words beside the statement.
     found = found.groupBy("path", "whole", "at").agg(F.max(F.struct("best", "n")).alias("x")).select("path", "whole", "x.*")
     return found.groupBy("path").agg(F.max(F.struct("whole", (F.col("best.score") * F.col("n")).alias("alike"), "best")).alias("x")).select(
