@@ -77,3 +77,36 @@ def distinct_within(df: DataFrame, key: str) -> DataFrame:
     rest = [c for c in df.columns if c != key]
     return (df.groupBy(key).agg(F.collect_set(F.struct(*rest)).alias("_rows"))
             .select(key, F.inline("_rows")).select(*df.columns))
+
+
+DAYS = 64  # days that share a row of gathered dates, one bit each
+
+
+def day_block(date: str | Column) -> Column:
+    """Number of the stretch of 64 days that holds a date."""
+    return F.shiftright(F.unix_date(date), 6)
+
+
+def has_day(days: str | Column, date: str | Column) -> Column:
+    """Whether the bit of a date is set in the gathered ``days`` of its stretch."""
+    return F.getbit(days, F.unix_date(date).bitwiseAND(F.lit(DAYS - 1))) == 1
+
+
+def gather_dates(df: DataFrame, date: str) -> DataFrame:
+    """Distinct rows of ``df`` with ``date`` gathered into ``_block`` and ``_days``: a bit per date, a row per 64 days.
+
+    Copies of a row set the same bit.  Rows of fixed width are combined before
+    the shuffle, so daily rows cost a fraction of their size there and in
+    joins; ``spread_dates`` gives the daily rows back.  Rows without a date
+    keep one row with both columns NULL.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.unix_date(date).bitwiseAND(F.lit(DAYS - 1)))
+    return df.groupBy(*[c for c in df.columns if c != date], day_block(date).alias("_block")).agg(F.bit_or(bit).alias("_days"))
+
+
+def spread_dates(gathered: DataFrame, date: str) -> DataFrame:
+    """One row per date of rows from ``gather_dates``."""
+    bits = F.filter(F.sequence(F.lit(0), F.lit(DAYS - 1)), lambda i: F.getbit("_days", i) == 1)
+    rest = [c for c in gathered.columns if c not in ("_block", "_days")]
+    return (gathered.select(*rest, "_block", F.explode_outer(bits).alias("_bit"))
+            .select(*rest, F.date_from_unix_date(F.col("_block") * DAYS + F.col("_bit")).alias(date)))

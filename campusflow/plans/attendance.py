@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusflow.functions import calendar as cal
-from campusflow.operators.aggregates import distinct_within
+from campusflow.operators.aggregates import day_block, distinct_within, gather_dates, has_day
 from campusflow.operators.joins import assign_period, bounded_broadcast
 from campusflow.operators.windows import cume_rank, running
 
@@ -349,8 +349,10 @@ def mark_landing_delay(marks: DataFrame) -> DataFrame:
 
 def marks_outside_membership(marks: DataFrame, membership: DataFrame) -> DataFrame:
     """Marks whose student has no membership row on the mark's date (data-quality review)."""
-    m = membership.select("studentid", F.col("calendardate").alias("att_date"))
-    return (marks.join(m, ["studentid", "att_date"], "left_anti")
+    # Daily rows compress so well that their table looks small enough to broadcast; in memory it is not.
+    m = gather_dates(membership.select("studentid", "calendardate"), "calendardate").hint("merge")
+    member = (marks.studentid == m.studentid) & (day_block(marks.att_date) == m["_block"]) & has_day(m["_days"], marks.att_date)
+    return (marks.join(m, member, "left_anti")
             .select("id", "studentid", "schoolid", "att_date", "attendance_codeid", "yearid"))
 
 
