@@ -5,14 +5,11 @@ student day is one membership row; no attendance mark means present.  All
 reports are ratios of sums computed after aggregation, never averages of
 ratios.
 
-Scale notes.  Membership (student x school day) is the largest table.  It is
-shuffled once, on studentid: membership and marks are de-duplicated per
-student through map-side-combined sets (copies collapse before the shuffle,
-however many there are), and the mark join on (studentid, date) and the
-student-dimension join reuse that partitioning (sessions from
-``campusflow.session`` let a join reuse a partitioning on a subset of its
-keys).  One student's rows are bounded by the school calendar, so no student
-can skew the partitioning.
+Scale notes.  Membership (student x school day) is the largest table.  Its
+dates are gathered first, a bit per day and a row per 64 days, and copies of
+a row collapse before the shuffle.  Marks, students and schools are joined to
+these few rows; only then do they spread into student days again, which are
+neither shuffled nor sorted.
 Every per-school window runs on rows already aggregated to one per school
 day or school week, so a large school never lands whole in one task.
 """
@@ -23,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusflow.functions import calendar as cal
-from campusflow.operators.aggregates import day_block, distinct_within, gather_dates, has_day
+from campusflow.operators.aggregates import day_block, distinct_within, gather_dates, has_day, spread_dates
 from campusflow.operators.joins import assign_period, bounded_broadcast
 from campusflow.operators.windows import cume_rank, running
 
@@ -70,7 +67,7 @@ def student_days(membership: DataFrame, attendance: DataFrame, codes: DataFrame,
     m = membership.select("studentid", "schoolid", "calendardate", "yearid", "grade_level")
     if yearid is not None:
         m = m.where(F.col("yearid") == yearid)
-    m = distinct_within(m, "studentid")
+    m = gather_dates(m, "calendardate")
 
     code_dim = bounded_broadcast(codes.select(
         F.col("id").alias("attendance_codeid"), F.col("yearid").alias("code_yearid"),
@@ -82,8 +79,8 @@ def student_days(membership: DataFrame, attendance: DataFrame, codes: DataFrame,
                         (marks.attendance_codeid == code_dim.attendance_codeid)
                         & (marks.yearid == code_dim.code_yearid)
                         & (marks.schoolid == code_dim.code_schoolid), "inner")
-             .select("studentid", F.col("att_date").alias("calendardate"),
-                     F.col("id").alias("mark_id"), "att_code"))
+             .groupBy("studentid", day_block("att_date").alias("_block"))
+             .agg(F.collect_list(F.struct("att_date", F.col("id").alias("mark_id"), "att_code")).alias("_marks")))
 
     school_dim = bounded_broadcast(schools.select("schoolid", "schoolabbreviation"))
     student_dim = students.select(F.col("id").alias("studentid"), "lastfirst",
@@ -93,9 +90,12 @@ def student_days(membership: DataFrame, attendance: DataFrame, codes: DataFrame,
     present = (F.when(code.isNull() | code.isin(PRESENT_CODES), F.lit(1.0))
                .when(code == HALF_DAY_CODE, F.lit(0.5)).otherwise(F.lit(0.0)))
     enrolled = F.when(code == NOT_ENROLLED_CODE, F.lit(0.0)).otherwise(F.lit(1.0))
-    return (m.join(marks, ["studentid", "calendardate"], "left")
-            .join(school_dim, "schoolid", "inner")
-            .join(student_dim, "studentid", "left")
+    joined = (m.join(school_dim, "schoolid", "inner")
+              .join(student_dim, "studentid", "left")
+              .join(marks, ["studentid", "_block"], "left"))
+    of_day = F.filter("_marks", lambda mark: mark["att_date"] == F.col("calendardate"))
+    days = spread_dates(joined, "calendardate")
+    return (days.select(*[c for c in days.columns if c != "_marks"], F.inline_outer(of_day))
             .withColumn("enrolled", enrolled)
             .withColumn("present", present)
             .withColumn("absent", (F.lit(1.0) - F.col("present")) * F.col("enrolled"))

@@ -8,6 +8,7 @@ import io
 
 from conftest import rows
 
+from campusflow.jobs import attendance
 from campusflow.operators.aggregates import gather_dates, spread_dates
 from campusflow.plans import attendance as plan
 
@@ -36,3 +37,24 @@ def test_marks_outside_membership_never_broadcast_membership(spark):
     outside = plan.marks_outside_membership(marks, membership)
     assert [r[0] for r in rows(outside, "id")] == [11, 12, 13, 14]
     assert "Broadcast" not in _plan(outside)
+
+
+def test_student_days_are_spread_after_the_last_shuffle(spark, small_dir):
+    shown = _plan(attendance.student_days(spark, small_dir))
+    spread = shown.index("Generate explode")
+    assert spread < shown.index("Join") and spread < shown.index("Exchange")
+
+
+def test_each_mark_of_a_day_gives_a_row(spark):
+    day, other = dt.date(2019, 3, 4), dt.date(2019, 3, 5)
+    membership = spark.createDataFrame([(1, 7, day, 28, 3), (1, 7, day, 28, 3), (1, 7, other, 28, 3), (None, 7, day, 28, 3), (1, 7, None, 28, 3)],
+                                       "studentid long, schoolid long, calendardate date, yearid int, grade_level int")
+    marks = spark.createDataFrame([(10, 1, day, 1, 28, 7), (10, 1, day, 1, 28, 7), (11, 1, day, 2, 28, 7), (12, 1, other, None, 28, 7), (13, 1, None, 1, 28, 7)],
+                                  "id long, studentid long, att_date date, attendance_codeid long, yearid int, schoolid long")
+    codes = spark.createDataFrame([(1, 28, 7, "A"), (2, 28, 7, "H")], "id long, yearid int, schoolid long, att_code string")
+    students = spark.createDataFrame([(1, "Ames, Kim", "3.A-1")], "id long, lastfirst string, home_room string")
+    schools = spark.createDataFrame([(7, "OAK")], "schoolid long, schoolabbreviation string")
+    days = plan.student_days(membership, marks, codes, students, schools)
+    assert rows(days, "studentid", "calendardate", "mark_id", "present") == rows(spark.createDataFrame(
+        [(1, day, 10, 0.0), (1, day, 11, 0.5), (1, other, None, 1.0), (None, day, None, 1.0), (1, None, None, 1.0)],
+        "studentid long, calendardate date, mark_id long, present double"))
