@@ -379,8 +379,9 @@ def graduation_classes(students: DataFrame, as_of) -> DataFrame:
 
 def average_daily_membership(membership: DataFrame, schools: DataFrame) -> DataFrame:
     """Mean daily distinct-student count per school and year, rounded half to even."""
-    daily = (membership.join(bounded_broadcast(schools.select("schoolid")), "schoolid", "left_semi")
-             .groupBy("schoolid", "yearid", "calendardate")
-             .agg(F.count_distinct("studentid").alias("_n")))
+    members = (membership.join(bounded_broadcast(schools.select("schoolid")), "schoolid", "left_semi")
+               .select("schoolid", "yearid", "studentid", "calendardate"))
+    daily = (spread_dates(gather_dates(members, "calendardate"), "calendardate")
+             .groupBy("schoolid", "yearid", "calendardate").agg(F.count("studentid").alias("_n")))
     return (daily.groupBy("schoolid", "yearid")
             .agg(F.bround(F.avg("_n"), 0).cast("bigint").alias("adm")))

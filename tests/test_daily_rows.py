@@ -58,3 +58,12 @@ def test_each_mark_of_a_day_gives_a_row(spark):
     assert rows(days, "studentid", "calendardate", "mark_id", "present") == rows(spark.createDataFrame(
         [(1, day, 10, 0.0), (1, day, 11, 0.5), (1, other, None, 1.0), (None, day, None, 1.0), (1, None, None, 1.0)],
         "studentid long, calendardate date, mark_id long, present double"))
+
+
+def test_average_membership_counts_students_of_gathered_dates(spark):
+    day, other = dt.date(2019, 3, 4), dt.date(2019, 3, 5)
+    members = [(1, 7, day, 28, 3), (1, 7, day, 28, 4), (2, 7, day, 28, 3), (3, 7, day, 28, 3), (1, 7, other, 28, 3), (None, 7, other, 28, 3), (1, 8, day, 28, 3)]
+    membership = spark.createDataFrame(members * 2, "studentid long, schoolid long, calendardate date, yearid int, grade_level int")
+    adm = plan.average_daily_membership(membership, spark.createDataFrame([(7,)], "schoolid long"))
+    assert rows(adm) == [(7, 28, 2)]
+    assert not [line for line in _plan(adm).splitlines() if "Exchange" in line and "studentid" in line and "calendardate" in line]
