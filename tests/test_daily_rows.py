@@ -67,3 +67,9 @@ def test_average_membership_counts_students_of_gathered_dates(spark):
     adm = plan.average_daily_membership(membership, spark.createDataFrame([(7,)], "schoolid long"))
     assert rows(adm) == [(7, 28, 2)]
     assert not [line for line in _plan(adm).splitlines() if "Exchange" in line and "studentid" in line and "calendardate" in line]
+
+
+def test_school_calendar_shuffles_no_single_membership_days(spark, small_dir):
+    shown = _plan(attendance.attendance_calendar(spark, small_dir))
+    assert not [line for line in shown.splitlines() if "Exchange hashpartitioning(studentid" in line and "calendardate" in line]
+    assert shown.index("Generate explode") < shown.index("Join", shown.index("Generate explode"))
