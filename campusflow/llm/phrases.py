@@ -2,7 +2,7 @@
 
 Frequent phrases are found length by length.  Every part of a frequent phrase
 is frequent itself, so a phrase of k words can only count if its first and its
-last k-1 words are known phrases.  The known ones form a double-array trie that
+last k-1 words are known phrases.  The known ones form a trie of sorted arrays that
 every task receives: numpy walks it from all positions of a text at once, one
 word further per level, and where two neighbouring positions both arrive, the
 pair of their states names a candidate.  Tasks count candidates on their own,
@@ -26,7 +26,7 @@ from campusflow.llm.tables import write_out
 from campusflow.llm.words import blocks
 
 #: The most words, or phrases of one length, that a trie is built of.  Longer lists are counted by a shuffle instead.
-TRIE_ENTRIES = 1_000_000
+TRIE_ENTRIES = 4_000_000
 BLOCK_BYTES = 8 << 20
 #: Phrases that are ranked in one task.
 RANKED_ROWS = 100_000
@@ -41,53 +41,33 @@ _LOWER[65:91] += 32
 
 
 class Trie:
-    """A double-array trie over symbols 1 to ``symbols``; the state of a single symbol is the symbol, 0 leads nowhere.
+    """A trie over symbols 1 to ``symbols``; the state of a single symbol is the symbol, 0 leads nowhere.
 
-    The state that follows ``s`` on symbol ``c`` is ``base[s] + c``, if ``check`` names ``s`` there.
+    Longer phrases are sorted pairs of the state before and the last symbol; a
+    pair's place gives its state.  Levels are added in turn, so later ones sort last.
     """
 
     def __init__(self, symbols: int):
         self.symbols = symbols
-        self.base = np.zeros(2 * symbols + 2, np.int32)
-        self.check = np.full(2 * symbols + 2, -1, np.int32)
-        self.free = symbols + 1  # no place below is free
-
-    def _reserve(self, size: int) -> None:
-        more = max(size - len(self.check), 0)
-        if more:
-            more = max(more, len(self.check) // 2)
-            self.base = np.concatenate([self.base, np.zeros(more, np.int32)])
-            self.check = np.concatenate([self.check, np.full(more, -1, np.int32)])
-
-    def _place(self, symbols: np.ndarray) -> int:
-        """The lowest base at which the places of all ``symbols`` are free."""
-        start, width = self.free, 64
-        while True:
-            self._reserve(start + width + self.symbols + 1)
-            first = start + np.flatnonzero(self.check[start: start + width] < 0)
-            fits = (self.check[first[:, None] - symbols[0] + symbols] < 0).all(axis=1)
-            if fits.any():
-                return int(first[fits.argmax()] - symbols[0])
-            start, width = start + width, min(2 * width, 1 << 20 if len(symbols) < 64 else 4096)
+        self.pairs = np.zeros(1, np.int64)
 
     def extend(self, parents: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Add a child per pair of a childless state and a symbol; returns the new states, in the order given."""
-        order = np.lexsort((symbols, parents))
-        owners, starts, counts = np.unique(parents[order], return_index=True, return_counts=True)
-        for k in np.argsort(-counts, kind="stable"):  # the widest families first, while there is room
-            children = symbols[order[starts[k]: starts[k] + counts[k]]]
-            base = self._place(children)
-            self.base[owners[k]] = base
-            self.check[base + children] = owners[k]
-            while self.check[self.free] >= 0:
-                self.free += 1
-        self._reserve(int(self.base.max()) + self.symbols + 1)
-        return self.base[parents] + symbols
+        """Add a child per pair of a state of the last level and a symbol; returns the new states, in the order given."""
+        pairs = parents.astype(np.int64) << 32 | symbols
+        order = np.argsort(pairs)
+        states = np.empty(len(pairs), np.int32)
+        states[order] = np.arange(len(pairs)) + self.symbols + len(self.pairs)
+        self.pairs = np.concatenate([self.pairs, pairs[order]])
+        return states
 
     def step(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The states that follow ``states`` on ``symbols``, all at once."""
-        at = self.base[states] + symbols
-        return np.where(self.check[at] == states, at, 0)
+        following = np.zeros(len(states), np.int32)
+        at = np.flatnonzero((states > 0) & (symbols > 0))
+        pairs = states[at].astype(np.int64) << 32 | symbols[at]
+        places = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        following[at] = np.where(self.pairs[places] == pairs, places + self.symbols, 0)
+        return following
 
 
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
@@ -202,8 +182,9 @@ def frequent_phrases(documents: DataFrame, min_count: int = 100, longest: int =
         return counted.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("k"), "a").limit(0), counted
     encoded = _encode(documents, words)
     trie = Trie(len(words))
-    spelled = {s: (s,) for s in range(1, len(words) + 1)}  # the words of each state of the last level
-    phrases, counts = [], []
+    names, langs = words.column("word").combine_chunks(), words.column("lang").combine_chunks()
+    first, spelled = 1, np.arange(1, len(words) + 1, dtype=np.int32)[:, None]  # the last level's first state, and the words of each
+    levels = []
     for length in range(2, longest + 1):
         found = _count_candidates(encoded, trie, length, min_count)
         if found.count() > TRIE_ENTRIES:
@@ -211,16 +192,17 @@ def frequent_phrases(documents: DataFrame, min_count: int = 100, longest: int =
         table = found.toArrow()
         if not len(table):
             break
-        heads = table.column("head").to_numpy()
-        last = np.array([spelled[s][-1] for s in table.column("tail").to_pylist()], np.int32)
+        heads, tails = (table.column(c).to_numpy() for c in ("head", "tail"))
+        last = spelled[tails - first, -1]
         states = trie.extend(heads, last)
-        spelled = {s: (*spelled[h], w) for s, h, w in zip(states.tolist(), heads.tolist(), last.tolist())}
-        phrases += spelled.values()
-        counts += table.column("a").to_pylist()
-    names, langs = words.column("word").to_pylist(), words.column("lang").to_pylist()
-    table = pa.table({"lang": pa.array([langs[p[0] - 1] for p in phrases], pa.string()),
-                      "phrase": pa.array([" ".join(names[w - 1] for w in p) for p in phrases], pa.string()),
-                      "k": pa.array([len(p) for p in phrases], pa.int32()), "a": pa.array(counts, pa.int64())})
+        order = np.argsort(states)
+        spelled, first = np.column_stack([spelled[heads - first], last])[order], int(states.min())
+        phrase = pc.binary_join_element_wise(*(names.take(pa.array(w - 1)) for w in spelled.T), " ")
+        levels.append(pa.table({"lang": langs.take(pa.array(spelled[:, 0] - 1)), "phrase": phrase,
+                                "k": pa.array(np.full(len(table), length, np.int32)), "a": table.column("a").take(pa.array(order))}))
+    if not levels:
+        return counted.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("k"), "a").limit(0), counted
+    table = pa.concat_tables(levels)
     return documents.sparkSession.createDataFrame(table), counted
 
 

@@ -9,6 +9,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from campusflow.llm import phrases
 from campusflow.llm.phrases import Trie, collocations
 
@@ -92,3 +94,13 @@ def test_trie_follows_exactly_its_phrases():
         assert got.tolist() == [following.get((*p, c), 0) for p, c in at]
         level = following
     assert not trie.step(np.zeros(51, np.int32), np.arange(51)).any()
+
+
+def test_more_than_a_million_words_need_no_shuffle_of_all_phrases(spark, monkeypatch):
+    """The texts are made up: each word stands on its own line, but for one pair."""
+    monkeypatch.setattr(phrases, "_by_shuffle", None)
+    lines = F.transform(F.sequence(F.lit(0), F.lit(999)), lambda i: F.concat(F.lit("w"), F.col("id") * 1000 + i))
+    texts = spark.range(1_050).select(F.lit("en").alias("lang"), F.concat(F.array_join(lines, "\n"), F.lit("\nnew york")).alias("text"))
+    found, words = phrases.frequent_phrases(texts, min_count=1, longest=3)
+    assert [tuple(r) for r in found.collect()] == [("en", "new york", 2, 1_050)]
+    assert words.count() == 1_050_003
