@@ -73,7 +73,8 @@ def results_of_recent_terms(results: DataFrame, first_day, years: int = 4) -> Da
     """Every row of the terms that have a test on or after the Sunday of ``first_day`` less ``years``, with its date."""
     dated = results.withColumn("test_date", cal.parse_test_date("teststartdate"))
     cutoff = cal.sunday_floor(cal.add_years(cal.lit_date(first_day), -years))
-    return dated.join(dated.where(F.col("test_date") >= cutoff).select("termname").distinct(), "termname", "left_semi")
+    recent = bounded_broadcast(dated.where(F.col("test_date") >= cutoff).select("termname").distinct())  # else a term's rows would meet in one task
+    return dated.join(recent, "termname", "left_semi")
 
 
 def recent_terms(results: DataFrame, first_day, years: int = 4) -> DataFrame:

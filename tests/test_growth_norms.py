@@ -81,3 +81,17 @@ def test_growth_jobs_run(spark, small_dir):
     summary = jobs.growth_summary(spark, small_dir)
     assert summary.where("students <= 0 OR no_norm > 0").count() == 0 and summary.where("nearest_norm > 0").count() > 0
     assert jobs.growth_trend(spark, small_dir, min_n=1).count() > 0
+
+
+def test_rows_of_a_term_are_not_gathered_to_find_recent_terms(spark, capsys):
+    results = spark.createDataFrame([("Fall 2018-2019", "9/3/2018"), ("Fall 2008-2009", "9/3/2008")], "termname string, teststartdate string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large table
+    try:
+        recent = plan.results_of_recent_terms(results, "2019-01-01")
+        assert [r.termname for r in recent.collect()] == ["Fall 2018-2019"]
+        capsys.readouterr()
+        recent.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in capsys.readouterr().out
