@@ -153,12 +153,16 @@ def standard_mastery(responses: DataFrame, students: DataFrame, schools: DataFra
     standard's once.  Shares are fractions rounded to ``digits``.
     """
     keys = ["schoolid", "assessment_id"]
-    results = with_roster(unique_responses(responses), students).where("schoolid IS NOT NULL").select(*keys, F.inline("standards"))
+    # Texts stay out of the rows that are sorted and shuffled: there are few standards, each described in many responses.
+    points = F.transform("standards", lambda s: F.struct(*[s[c].alias(c) for c in ("standard_id", "mastered", "points", "points_possible")]))
+    slim = responses.select("assessment_id", "student_id", "local_student_id", points.alias("standards"))
+    results = with_roster(unique_responses(slim), students).where("schoolid IS NOT NULL").select(*keys, F.inline("standards"))
     facts = materialize(results.groupBy(*keys, "standard_id").agg(
         F.count(F.lit(1)).alias("n_students"), F.count("mastered").alias("n_judged"), F.count_if("mastered").alias("sum_mastered"),
-        F.sum("points").alias("sum_points"), F.sum("points_possible").alias("points_possible"),
-        F.max(F.struct("parent_standard_id", "level", "custom_code", "description")).alias("standard")))
-    described = facts.groupBy("standard_id").agg(F.max("standard").alias("standard")).select("standard_id", "standard.*")
+        F.sum("points").alias("sum_points"), F.sum("points_possible").alias("points_possible")))
+    texts = ["standard_id", "parent_standard_id", "level", "custom_code", "description"]
+    described = materialize(responses.select(F.inline("standards")).select(*texts).distinct().join(facts.select("standard_id").distinct(), "standard_id", "left_semi")
+                            .groupBy("standard_id").agg(F.max(F.struct(*texts[1:])).alias("standard")).select("standard_id", "standard.*"))
     branches = branch_sums(facts, keys, "standard_id", ["sum_points", "points_possible"],
                            ancestors(described, "standard_id", "parent_standard_id"))
     branches = branches.select(*keys, "standard_id", F.col("sum_points").alias("branch_points"), F.col("points_possible").alias("branch_possible"))
@@ -167,7 +171,7 @@ def standard_mastery(responses: DataFrame, students: DataFrame, schools: DataFra
     def share(part, whole):
         return F.bround(F.try_divide(F.col(part), F.col(whole)), digits)
 
-    return (branches.join(facts.drop("standard"), [*keys, "standard_id"], "left").join(bounded_broadcast(described), "standard_id", "left").join(sch, "schoolid")
+    return (branches.join(facts, [*keys, "standard_id"], "left").join(bounded_broadcast(described), "standard_id", "left").join(sch, "schoolid")
             .select("schoolid", "school", "assessment_id", "standard_id", "custom_code", "parent_standard_id", "level", "description",
                     F.coalesce("n_students", F.lit(0)).alias("n_students"), F.coalesce("sum_mastered", F.lit(0)).alias("sum_mastered"),
                     "sum_points", "points_possible", share("sum_mastered", "n_judged").alias("pct_mastered"),

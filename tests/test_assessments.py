@@ -124,3 +124,16 @@ def test_profile_and_matrix(spark, roster):
         "school string, grade_level int, curriculum string, type string, test_name string, date_taken_1 date, n_students long, pct_bm double")
     matrix = asm.assessment_matrix(summary, 5, "Eastwind", ["TA"])
     assert matrix.columns == ["school", "early test", "late test"] and rows(matrix) == [("NS", 25.0, 50.0)]
+
+
+def test_descriptions_stay_out_of_the_summed_results(spark, monkeypatch, capsys):
+    """Their texts would have to be sorted with every result."""
+    planned = []
+    monkeypatch.setattr(asm, "materialize", lambda df: planned.append(df) or df)
+    responses = spark.createDataFrame([response(1, "t", 101, standards=[standard(1, None, True, 1.0, 2.0)])] * 2, schema_of("assessment_response"))
+    students = spark.createDataFrame([(9101, "Ames, Kim", 3, 7, "A")], "student_number long, lastfirst string, grade_level int, schoolid long, home_room string")
+    mastery = asm.standard_mastery(responses, students, spark.createDataFrame([(7, "OAK")], "schoolid long, schoolabbreviation string"))
+    assert rows(mastery, "standard_id", "description", "n_students", "sum_points") == [(1, "about 1", 1, 1.0)]
+    capsys.readouterr()
+    planned[0].explain()
+    assert "max(struct" not in capsys.readouterr().out
