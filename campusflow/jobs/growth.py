@@ -153,7 +153,9 @@ def land_term_archives(spark: SparkSession, archives: str, target: str, members:
         stem = member.rsplit(".", 1)[0]
         folder = os.path.join(target, stem)
         rows = scan_zipped_csv(spark, paths, member, StructType.fromDDL(ddl))
-        sinks.overwrite_partitions(rows.join(bounded_broadcast(good), "source_path").drop("source_path"), folder, ["term"])
+        filed = rows.join(bounded_broadcast(good), "source_path").drop("source_path")
+        # Writing sorts by term; spread out, no task has to sort a whole archive.
+        sinks.overwrite_partitions(filed.repartition(F.xxhash64(*filed.columns)), folder, ["term"])
         landed = spark.read.schema(f"{ddl}, term string").parquet(folder).groupBy("term").agg(F.count(F.lit(1)).alias("rows"))
         counts.append(terms.join(landed, "term", "left").select(
             F.col("term").alias("termname"), F.lit(stem).alias("table_name"), F.coalesce("rows", F.lit(0)).alias("rows")))

@@ -76,3 +76,16 @@ def test_a_large_member_is_read_in_small_batches(scratch):
     sizes = [b.num_rows for p in reader.partitions() for b in reader.read(p)]
     assert sum(sizes) == 1_000_000 and max(sizes) <= 5000
     assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 60_000  # KB
+
+
+def test_rows_of_one_archive_are_written_by_several_tasks(spark, scratch):
+    archives, target = os.path.join(scratch, "zips"), os.path.join(scratch, "landed")
+    make(archives, "a.zip", "Fall 2018-2019", [(k, 200) for k in range(100)])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as with many rows
+    try:
+        landed = jobs.land_term_archives(spark, archives, target, MEMBERS)
+        assert rows(landed, "rows") == [(100,)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = os.listdir(os.path.join(target, "AssessmentResults", "term=Fall 2018-2019"))
+    assert len([f for f in files if f.endswith(".parquet")]) > 1
