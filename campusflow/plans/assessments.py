@@ -22,6 +22,7 @@ from campusflow.session import materialize
 
 BENCHMARK = 61  # percent correct at or above which a student meets the benchmark
 MIN_GROUP = 15
+MAX_REPEATED = 2_000_000  # repeated pairs of test and student, two numbers each, that are sent to every task
 METRICS = ["n_students", "pct_bm", "avg_pct_correct", "n_bm"]
 
 
@@ -76,9 +77,22 @@ def classify_titles(titles: DataFrame, rules: tuple[TitleRule, ...] = TITLE_RULE
         F.col("p.form").alias("subtype"), F.when(F.col("p").isNotNull(), name).alias("test_name"))
 
 
-def unique_responses(responses: DataFrame) -> DataFrame:
-    """One row per test and student."""
-    return responses.dropDuplicates(["assessment_id", "student_id"])
+def unique_responses(responses: DataFrame, max_repeated: int = MAX_REPEATED) -> DataFrame:
+    """One row per test and student.
+
+    Responses are wide, and few are landed twice.  Tests and students alone
+    are counted first; only the responses that repeat are then shuffled and
+    sorted, all others pass as they are read.  With more than
+    ``max_repeated`` repeated ones, all responses are shuffled.
+    """
+    keys = ["assessment_id", "student_id"]
+    repeated = materialize(responses.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+                           .select(*[F.col(k).alias(f"_{k}") for k in keys]))
+    if repeated.count() > max_repeated:
+        return responses.dropDuplicates(keys)
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    once, again = (responses.join(F.broadcast(repeated), same, how) for how in ("left_anti", "left_semi"))
+    return once.unionByName(again.dropDuplicates(keys))
 
 
 def with_roster(responses: DataFrame, students: DataFrame) -> DataFrame:

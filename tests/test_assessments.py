@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from campusflow.operators.hierarchy import ancestors
 from campusflow.plans import assessments as asm
@@ -137,3 +138,18 @@ def test_descriptions_stay_out_of_the_summed_results(spark, monkeypatch, capsys)
     capsys.readouterr()
     planned[0].explain()
     assert "max(struct" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("max_repeated", [10, 1])
+def test_copies_of_a_response_count_once(spark, max_repeated):
+    items = [(1, 100), (1, 101), (2, 100), (2, None), (None, 100)]
+    df = spark.createDataFrame(items + items[2:] * 2, "assessment_id long, student_id long")
+    assert rows(asm.unique_responses(df, max_repeated)) == rows(spark.createDataFrame(items, df.schema))
+
+
+def test_only_repeated_responses_leave_the_task_that_reads_them(spark):
+    read = spark.range(0, 400, 1, 4).select((F.col("id") % 7).alias("assessment_id"), F.col("id").alias("student_id"), F.spark_partition_id().alias("task"))
+    kept = asm.unique_responses(read.union(read.where("student_id = 5")))
+    tasks = kept.where("student_id <> 5").select("task", F.spark_partition_id().alias("now")).distinct()
+    assert kept.count() == 400
+    assert tasks.count() == 4 and tasks.select("now").distinct().count() == 4
