@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.functions import calendar as cal
+from campusflow.operators.joins import bounded_broadcast
 from campusflow.plans import attendance as plan
 from campusflow.session import materialize
 from campusflow.sources import sinks
@@ -99,17 +100,20 @@ def attendance_trend(spark: SparkSession, root: str, as_of=None, goal: float = 0
                      start=None, end=None, level: str = "school") -> DataFrame:
     """Recent school days in long form with the goal line and weekly goal flags, per school (or grade).
 
-    The daily calendar is small (one row per school, or grade, and day) and
-    is read by several branches, so it is computed once and checkpointed.
+    The dates of the trend are found first, from the school dates alone, so
+    that student days are built for its weeks only.  Their daily calendar is
+    small (one row per school, or grade, and day) and is read by several
+    branches, so it is computed once and checkpointed.
     """
     t = TableSource(spark, root)
     keys = plan.GRAIN_KEYS[level]
-    if level == "school":
-        calendar = _school_calendar(t)
-    else:
-        daily = plan.daily_attendance(_days(t), grains=(level,))
-        calendar = plan.attendance_calendar(plan.daily_at_grain(daily, level), t.table("terms"), keys)
-    calendar = materialize(calendar)
+    schools = bounded_broadcast(t.table("schools", ["schoolid"]))
+    dates = materialize(t.table("membership").join(schools, "schoolid", "left_semi").select("calendardate").distinct())
+    start_c, end_c = plan.trend_range(dates, as_of, start, end)
+    start, end, sunday, saturday = spark.range(1).select(
+        start_c, end_c, cal.sunday_floor(start_c), F.date_add(cal.sunday_floor(end_c), 6)).first()
+    daily = plan.daily_attendance(_days(t, start=sunday, end=saturday), grains=(level,))
+    calendar = materialize(plan.attendance_calendar(plan.daily_at_grain(daily, level), t.table("terms"), keys))
     return plan.attendance_trend(calendar, plan.weekly_ada(calendar, keys), as_of, goal, start, end, keys)
 
 

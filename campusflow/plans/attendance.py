@@ -269,25 +269,34 @@ def attendance_goal_gap(daily_school: DataFrame, goal: float = 0.98) -> DataFram
         "schoolid", "calendardate", "enrolled", "present", goal_days.alias("goal_days"), (F.col("present") - goal_days).alias("gap"))
 
 
-def attendance_trend(calendar: DataFrame, weekly: DataFrame, as_of=None, goal: float = 0.97,
-                     start=None, end=None, keys: list[str] | None = None) -> DataFrame:
-    """Recent school days in long form (enrolled, present, goal) with weekly goal flags.
+def trend_range(days: DataFrame, as_of=None, start=None, end=None) -> tuple[Column, Column]:
+    """First and last date of the recent trend over the school dates (``calendardate``) in ``days``.
 
-    ``keys`` is the reporting grain (school by default, or school and
-    grade).  ``as_of`` defaults to the latest calendar date.  The default
-    start is the later of the first school date of as_of's academic year and
-    the Monday of as_of's week minus 42 days; the default end is as_of.
+    ``as_of`` defaults to the latest school date.  The default start is the
+    later of the first school date of as_of's academic year and the Monday of
+    as_of's week minus 42 days; the default end is as_of.
     """
-    keys = keys or ["schoolid"]
-    as_of_c = (calendar.select(F.max("calendardate")).scalar() if as_of is None
+    as_of_c = (days.select(F.max("calendardate")).scalar() if as_of is None
                else cal.lit_date(as_of))
     if start is None:
-        first_day = (calendar.where(cal.year_id("calendardate") == cal.year_id(as_of_c))
+        first_day = (days.where(cal.year_id("calendardate") == cal.year_id(as_of_c))
                      .select(F.min("calendardate")).scalar())
         start_c = F.greatest(first_day, F.date_sub(cal.week_monday(as_of_c), 42))
     else:
         start_c = cal.lit_date(start)
-    end_c = as_of_c if end is None else cal.lit_date(end)
+    return start_c, as_of_c if end is None else cal.lit_date(end)
+
+
+def attendance_trend(calendar: DataFrame, weekly: DataFrame, as_of=None, goal: float = 0.97,
+                     start=None, end=None, keys: list[str] | None = None) -> DataFrame:
+    """Recent school days in long form (enrolled, present, goal) with weekly goal flags.
+
+    ``keys`` is the reporting grain (school by default, or school and
+    grade); ``trend_range`` gives the default dates.  The calendar must hold
+    every week of the range whole.
+    """
+    keys = keys or ["schoolid"]
+    start_c, end_c = trend_range(calendar, as_of, start, end)
     week_days = calendar.groupBy(*keys, "monday").agg(F.count(F.lit(1)).alias("_days"))
     flags = (weekly.select(*keys, "monday", (F.col("week_ada") >= 100.0 * goal).alias("week_meets_goal"))
              .join(week_days, [*keys, "monday"], "right")

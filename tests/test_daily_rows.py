@@ -73,3 +73,15 @@ def test_school_calendar_shuffles_no_single_membership_days(spark, small_dir):
     shown = _plan(attendance.attendance_calendar(spark, small_dir))
     assert not [line for line in shown.splitlines() if "Exchange hashpartitioning(studentid" in line and "calendardate" in line]
     assert shown.index("Generate explode") < shown.index("Join", shown.index("Generate explode"))
+
+
+def test_trend_builds_student_days_of_its_weeks_only(spark, small_dir, monkeypatch):
+    calendar = attendance.attendance_calendar(spark, small_dir)
+    want = {day: rows(plan.attendance_trend(calendar, plan.weekly_ada(calendar), start=day, end=end))
+            for day, end in ((None, None), (dt.date(2018, 10, 3), dt.date(2018, 10, 16)))}
+    read, build = [], plan.student_days
+    monkeypatch.setattr(plan, "student_days", lambda membership, *rest: read.append(membership) or build(membership, *rest))
+    assert rows(attendance.attendance_trend(spark, small_dir)) == want[None] != []
+    assert rows(attendance.attendance_trend(spark, small_dir, start="2018-10-03", end="2018-10-16")) == want[dt.date(2018, 10, 3)] != []
+    assert read[0].select("calendardate").distinct().count() <= 7 * 7
+    assert {r[0] for r in read[1].select("calendardate").distinct().collect()} <= {dt.date(2018, 9, 30) + dt.timedelta(k) for k in range(21)}
