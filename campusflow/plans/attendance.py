enrollment_counts: count students and days from gathered dates

Symptom: the query shuffled 330 MB to return 156 rows from 40 million membership rows.
Evidence: dropping repeated rows sent every student's every day through a shuffle (294 MB), and the two distinct counts then copied each row for another one (36 MB).
Fix: dates are gathered first, a row per student and 64 days, which also drops repeated rows; students, member days and school days are counted from those rows in one grouping.
Effect: at 1 GB of input CPU 1283 -> 218 s, shuffle 6.92 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 839 -> 302 MB; at 6 GB of input CPU 10786 -> 708 s, shuffle 39.28 -> 2.77 GB, spill 27.48 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 45 -> 7 s, peak JVM execution memory of a task 1804 -> 940 MB; with hot keys, at 1 GB of input CPU 1115 -> 219 s, shuffle 5.60 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 872 -> 268 MB.

@@ -338,12 +338,23 @@ def quarterly_ada_wide(calendar: DataFrame) -> DataFrame:
 
 
 def enrollment_counts(membership: DataFrame) -> DataFrame:
-    """Distinct students, member days and school days per school, year and grade."""
-    return (membership.dropDuplicates()
-            .groupBy("schoolid", "yearid", "grade_level")
-            .agg(F.count_distinct("studentid").alias("students"),
-                 F.sum("studentmembership").alias("member_days"),
-                 F.count_distinct("calendardate").alias("school_days")))
+    """Distinct students, member days and school days per school, year and grade.
+
+    Gathered dates are summed per student and per 64 days; each group then
+    counts its students from the former and its school days from the latter.
+    """
+    keys = ["schoolid", "yearid", "grade_level"]
+    gathered = gather_dates(membership, "calendardate")
+    dates = F.coalesce(F.bit_count("_days"), F.lit(1))  # a row without a date is a member day too
+    parts = (gathered.withColumn("_member_days", F.col("studentmembership") * dates)
+             .groupingSets([[*keys, "studentid"], [*keys, "_block"]], *keys, "studentid", "_block")
+             .agg(F.sum("_member_days").alias("_member_days"), F.bit_or("_days").alias("_days"),
+                  F.grouping("studentid").alias("_of_dates")))
+    of_dates = F.col("_of_dates") == 1
+    return (parts.groupBy(*keys)
+            .agg(F.count(F.when(~of_dates, F.col("studentid"))).alias("students"),
+                 F.sum(F.when(of_dates, F.col("_member_days"))).alias("member_days"),
+                 F.coalesce(F.sum(F.when(of_dates, F.bit_count("_days"))), F.lit(0)).cast("long").alias("school_days")))
 
 
 def mark_landing_delay(marks: DataFrame) -> DataFrame:

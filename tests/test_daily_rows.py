@@ -85,3 +85,14 @@ def test_trend_builds_student_days_of_its_weeks_only(spark, small_dir, monkeypat
     assert rows(attendance.attendance_trend(spark, small_dir, start="2018-10-03", end="2018-10-16")) == want[dt.date(2018, 10, 3)] != []
     assert read[0].select("calendardate").distinct().count() <= 7 * 7
     assert {r[0] for r in read[1].select("calendardate").distinct().collect()} <= {dt.date(2018, 9, 30) + dt.timedelta(k) for k in range(21)}
+
+
+def test_enrollment_counts_shuffle_gathered_dates(spark):
+    day = dt.date(2019, 3, 4)
+    members = [(1, 7, day + dt.timedelta(k), 28, 3, 1.0) for k in range(0, 200, 3)] + [
+        (2, 7, day, 28, 3, 0.5), (2, 7, day, 28, 3, 1.0), (None, 7, day + dt.timedelta(1), 28, 3, 1.0), (2, 7, None, 28, 3, 1.0), (2, 7, day, 28, 3, None),
+        (4, None, None, 28, None, 1.0), (5, 8, day, 28, 3, None), (None, 9, None, None, 3, 1.0)]
+    membership = spark.createDataFrame(members * 2, "studentid long, schoolid long, calendardate date, yearid int, grade_level int, studentmembership double")
+    counts = plan.enrollment_counts(membership)
+    assert rows(counts) == [(7, 28, 3, 2, 70.5, 68), (8, 28, 3, 1, None, 1), (9, None, 3, 0, 1.0, 0), (None, 28, None, 1, 1.0, 0)]
+    assert not [line for line in _plan(counts).splitlines() if "Exchange" in line and "calendardate" in line]
